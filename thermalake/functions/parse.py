@@ -14,9 +14,9 @@ from thermalake.functions.missing import null_if_missing
 # A plain decimal number: optional sign, digits, optional fraction. Rejects 12d, 1,5, 0x1F, 1e5.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # A day-first reading time d-m-yyyy H:m with one or two digits for day, month, hour and minute.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
 # An ISO calendar day yyyy-mm-dd.
-ISO_DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _c(col: Column | str) -> Column:
@@ -41,27 +41,46 @@ def to_decimal(col: Column | str, precision: int = 38, scale: int = 18) -> Colum
     return F.when(v.rlike(DECIMAL_PATTERN), v.try_cast(f"decimal({precision},{scale})"))
 
 
-def day_first_time(col: Column | str) -> Column:
-    """TIMESTAMP_NTZ for ``d-m-yyyy H:m`` text; null when missing, malformed or impossible.
+def _fields(text: Column, separators: str, count: int) -> list[Column]:
+    parts = F.split(text, separators, count)
+    return [F.get(parts, i).try_cast("int") for i in range(count)]
 
-    Built from the numeric fields so that 31 February, hour 24 and added seconds give null and no
-    time zone is involved.
-    """
-    v = null_if_missing(_c(col))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(v, DAY_FIRST_PATTERN, i).cast("int")
+def _calendar_ok(year: Column, month: Column, day: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (
+        F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    )
+    return month.between(1, 12) & day.between(1, days_in_month)
+
 
-    return F.when(
-        v.rlike(DAY_FIRST_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+def _day_first(col: Column | str) -> tuple[Column, Column]:
+    """(valid, timestamp) for present day-first text; both null for missing text."""
+    v = null_if_missing(_c(col))
+    day, month, year, hour, minute = _fields(v, "[- :]", 5)
+    valid = (
+        v.rlike(DAY_FIRST_PATTERN)
+        & _calendar_ok(year, month, day)
+        & hour.between(0, 23)
+        & minute.between(0, 59)
     )
+    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return valid, F.when(valid, stamp)
+
+
+def day_first_time(col: Column | str) -> Column:
+    """TIMESTAMP_NTZ for ``d-m-yyyy H:m`` text; null when missing, malformed or impossible.
+
+    The fields are range-checked (a real calendar day, hour 0-23, minute 0-59, no seconds) and the
+    time is built from them, so no time zone is involved.
+    """
+    return _day_first(col)[1]
 
 
 def day_first_time_ok(col: Column | str) -> Column:
     """True for missing text or a valid day-first reading time."""
-    v = null_if_missing(_c(col))
-    return v.isNull() | day_first_time(v).isNotNull()
+    valid, _ = _day_first(col)
+    return null_if_missing(_c(col)).isNull() | F.coalesce(valid, F.lit(False))
 
 
 def iso_day_text(ts: Column | str) -> Column:
@@ -69,17 +88,19 @@ def iso_day_text(ts: Column | str) -> Column:
     return F.date_format(F.to_date(_c(ts)), "yyyy-MM-dd")
 
 
-def iso_date(col: Column | str) -> Column:
-    """DATE for ``yyyy-mm-dd`` text; null when missing, malformed or impossible."""
+def _iso(col: Column | str) -> tuple[Column, Column]:
     v = null_if_missing(_c(col))
+    year, month, day = _fields(v, "-", 3)
+    valid = v.rlike(ISO_DAY_PATTERN) & _calendar_ok(year, month, day)
+    return valid, F.when(valid, F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(v, ISO_DAY_PATTERN, i).cast("int")
 
-    midnight = F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(v.rlike(ISO_DAY_PATTERN), midnight).cast("date")
+def iso_date(col: Column | str) -> Column:
+    """DATE for ``yyyy-mm-dd`` text; null when missing, malformed or impossible."""
+    return _iso(col)[1]
 
 
 def iso_date_ok(col: Column | str) -> Column:
-    v = null_if_missing(_c(col))
-    return v.isNull() | iso_date(v).isNotNull()
+    """True for missing text or a valid ISO day."""
+    valid, _ = _iso(col)
+    return null_if_missing(_c(col)).isNull() | F.coalesce(valid, F.lit(False))

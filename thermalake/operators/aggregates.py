@@ -2,6 +2,9 @@
 
 Every aggregate groups on compact keys (DATE, INT, label text), so Spark runs a partial hash aggregate
 before the shuffle: a day or room holding a third of all rows shrinks to one partial row per task.
+
+Means are exact DECIMAL averages of the temperatures as written (``temp_exact``); callers round and cast
+them for reporting. Counts, minima and maxima use the numeric values.
 """
 
 from __future__ import annotations
@@ -11,26 +14,30 @@ from pyspark.sql import functions as F
 
 from thermalake.operators.readings import INDOOR, OUTDOOR, room_of
 
+# Undated rows are grouped under a null day and dropped after the aggregate ("HAVING count(day) > 0"):
+# a filter on the parsed day before the aggregate would be pushed into the scan and parse every
+# reading time twice, once for the filter and once for the grouping key.
+def _dated():
+    return F.count("day").alias("_dated")
+
+
+def _dated_only(df: DataFrame) -> DataFrame:
+    return df.where(F.col("_dated") > 0).drop("_dated")
+
 
 def daily_mean(typed: DataFrame) -> DataFrame:
     """``date, temp, readings``: mean of each dated day's present temps, every label, repeats counted."""
-    return (
-        typed.where(F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(F.avg("temp_value").alias("temp"), F.count("temp_value").alias("readings"))
-        .select(F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
-    )
+    daily = typed.groupBy("day").agg(F.avg("temp_exact").alias("temp"), F.count("temp_value").alias("readings"), _dated())
+    return _dated_only(daily).select(F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
 
 
 def room_daily_mean(typed: DataFrame) -> DataFrame:
     """``room_id, date, temp, readings`` per room text (exactly as sent) and day."""
-    return (
-        typed.select(room_of().alias("room_id"), "day", "temp_value")
-        .where(F.col("room_id").isNotNull() & F.col("day").isNotNull())
-        .groupBy("room_id", "day")
-        .agg(F.avg("temp_value").alias("temp"), F.count("temp_value").alias("readings"))
-        .select("room_id", F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
+    rooms = typed.select(room_of().alias("room_id"), "day", "temp_value", "temp_exact").where(F.col("room_id").isNotNull())
+    daily = rooms.groupBy("room_id", "day").agg(
+        F.avg("temp_exact").alias("temp"), F.count("temp_value").alias("readings"), _dated()
     )
+    return _dated_only(daily).select("room_id", F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
 
 
 def room_daily_extremes(room_daily: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def hourly_profile(typed: DataFrame) -> DataFrame:
             F.col("label").isin(INDOOR, OUTDOOR) & F.col("noted_at").isNotNull() & F.col("temp_value").isNotNull()
         )
         .groupBy("label", F.hour("noted_at").alias("hour"))
-        .agg(F.count("temp_value").alias("readings"), F.avg("temp_value").alias("temp"))
+        .agg(F.count("temp_value").alias("readings"), F.avg("temp_exact").alias("temp"))
     )
 
 
@@ -73,7 +80,7 @@ def monthly_summary(typed: DataFrame) -> DataFrame:
         .groupBy(F.date_format("day", "yyyy-MM").alias("month"), "label")
         .agg(
             F.count("temp_value").alias("readings"),
-            F.avg("temp_value").alias("mean"),
+            F.avg("temp_exact").alias("mean"),
             F.min("temp_value").alias("min"),
             F.max("temp_value").alias("max"),
         )
@@ -85,14 +92,15 @@ def indoor_outdoor_daily_gap(typed: DataFrame) -> DataFrame:
     is_in = F.col("label") == INDOOR
     is_out = F.col("label") == OUTDOOR
     daily = (
-        typed.where(F.col("label").isin(INDOOR, OUTDOOR) & F.col("day").isNotNull())
+        typed.where(F.col("label").isin(INDOOR, OUTDOOR))
         .groupBy("day")
         .agg(
-            F.avg(F.when(is_in, F.col("temp_value"))).alias("indoor_mean"),
-            F.avg(F.when(is_out, F.col("temp_value"))).alias("outdoor_mean"),
+            F.avg(F.when(is_in, F.col("temp_exact"))).alias("indoor_mean"),
+            F.avg(F.when(is_out, F.col("temp_exact"))).alias("outdoor_mean"),
+            _dated(),
         )
     )
-    return daily.select(
+    return _dated_only(daily).select(
         F.date_format("day", "yyyy-MM-dd").alias("date"),
         "indoor_mean",
         "outdoor_mean",
@@ -109,7 +117,7 @@ def rolling_daily_mean(typed: DataFrame, days: int = 7) -> DataFrame:
     daily = (
         typed.where(F.col("day").isNotNull() & F.col("temp_value").isNotNull())
         .groupBy("day")
-        .agg(F.sum("temp_value").alias("s"), F.count("temp_value").alias("n"))
+        .agg(F.sum("temp_exact").alias("s"), F.count("temp_value").alias("n"))
     )
     spread = daily.select(
         F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("day"), "s", "n"

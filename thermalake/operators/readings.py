@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermalake.functions.labels import normalize_label
 from thermalake.functions.missing import null_if_missing
-from thermalake.functions.parse import day_first_time, decimal_text_ok, day_first_time_ok, to_double
+from thermalake.functions.parse import day_first_time, decimal_text_ok, day_first_time_ok, to_decimal, to_double
 
 RAW_COLUMNS = ("id", "room_id", "noted_date", "temp", "out_in")
 INDOOR = "in"
@@ -20,11 +20,18 @@ OUTDOOR = "out"
 
 
 def typed_readings(raw: DataFrame) -> DataFrame:
-    """Raw columns plus ``temp_value`` (double), ``noted_at`` (TIMESTAMP_NTZ), ``day`` (DATE) and ``label``."""
+    """Raw columns plus parsed values.
+
+    ``temp_value`` (DOUBLE) orders and compares temperatures; ``temp_exact`` (DECIMAL(38,18), the digits as
+    written) feeds means, so that a mean is exact and does not depend on row order or partitioning.
+    ``noted_at`` is the TIMESTAMP_NTZ reading time, ``day`` its DATE, ``label`` the normalised placement.
+    Unused columns cost nothing: Spark prunes them from the projection.
+    """
     noted_at = day_first_time("noted_date")
     return raw.select(
         *RAW_COLUMNS,
         to_double("temp").alias("temp_value"),
+        to_decimal("temp").alias("temp_exact"),
         noted_at.alias("noted_at"),
         F.to_date(noted_at).alias("day"),
         normalize_label("out_in").alias("label"),

@@ -34,6 +34,6 @@ def report_lines(reports: DataFrame, report: str) -> DataFrame:
     header = spark.createDataFrame([(1, "date,temp")], "line_no int, line string")
     rows = reports.where(F.col("report") == report).select(
         (F.col("rank") + 1).cast("int").alias("line_no"),
-        F.concat(F.col("date"), F.lit(","), F.coalesce(F.col("temp").cast("string"), F.lit(""))).alias("line"),
+        F.concat(F.col("date"), F.lit(","), F.coalesce(F.col("temp").cast("double").cast("string"), F.lit(""))).alias("line"),
     )
     return header.unionByName(rows)

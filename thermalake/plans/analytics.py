@@ -24,8 +24,8 @@ REPORT_DIGITS = 6
 
 
 def reported(df: DataFrame, *columns: str, digits: int = REPORT_DIGITS) -> DataFrame:
-    """Round the named mean or percentile columns to ``digits`` places for reporting."""
-    return df.withColumns({c: F.round(c, digits) for c in columns})
+    """Round the named mean or percentile columns to ``digits`` places (half up) and report them as DOUBLE."""
+    return df.withColumns({c: F.round(c, digits).cast("double") for c in columns})
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:

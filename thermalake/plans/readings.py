@@ -118,7 +118,7 @@ def daily_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The returned means are rounded to six places; the files keep full precision.
     """
     reports = run_daily_extremes(raw_readings(spark, data_dir), run_folder(spark, "daily_extremes"))
-    return reports.withColumn("temp", F.round("temp", 6))
+    return reports.withColumn("temp", F.round("temp", 6).cast("double"))
 
 
 def report_csv_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 These statements restate each query's result declaratively, straight from the raw text columns, so
 that tests can compare the Spark jobs with an independent engine. Means and percentiles are rounded
-to six places, as the jobs report them.
+to six places, as the jobs report them. Means are computed exactly, like the jobs' DECIMAL averages:
+each temperature becomes the 128-bit integer of its value times 10^18, and a ratio of such sums is
+rounded half away from zero with integer arithmetic, so summation order cannot change a digit.
 """
 
 from thermalake.functions.missing import MISSING_TOKENS
@@ -24,25 +26,47 @@ WITH raw AS (
          CASE WHEN regexp_full_match(temp_text, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(temp_text AS DOUBLE) END AS temp_value,
          try_strptime(date_text, '%d-%m-%Y %H:%M') AS noted_at,
          CAST(try_strptime(date_text, '%d-%m-%Y %H:%M') AS DATE) AS day,
-         lower(regexp_replace(label_text, '^{_WS}+|{_WS}+$', '', 'g')) AS label
+         lower(regexp_replace(label_text, '^{_WS}+|{_WS}+$', '', 'g')) AS label,
+         CASE WHEN regexp_full_match(temp_text, '[+-]?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(replace(CAST(CAST(temp_text AS DECIMAL(38,18)) AS VARCHAR), '.', '') AS HUGEINT) END AS temp_units
   FROM raw
 )
 """
 
-DAILY_MEAN_SQL = TYPED_READINGS_SQL + """
-SELECT strftime(day, '%Y-%m-%d') AS date, round(avg(temp_value), 6) AS temp, count(temp_value) AS readings
+
+def _ratio(num: str, den: str, digits: int) -> str:
+    """num / den / 10^18 rounded half away from zero to ``digits`` places, as an integer of 10^-digits."""
+    scale = f"CAST(1{'0' * (18 - digits)} AS HUGEINT)"
+    return f"(sign({num}) * ((2 * abs({num}) + ({den}) * {scale}) // (2 * ({den}) * {scale})))"
+
+
+def _mean6(units: str = "temp_units") -> str:
+    """The exact mean of ``units`` rounded to six places, as DOUBLE (null without values)."""
+    n = f"count({units})"
+    return f"CASE WHEN {n} = 0 THEN NULL ELSE CAST({_ratio(f'sum({units})', n, 6)} AS DOUBLE) / 1000000.0 END"
+
+
+def _mean_key(units: str = "temp_units") -> str:
+    """An exact ordering key for the mean (twelve places)."""
+    n = f"count({units})"
+    return f"CASE WHEN {n} = 0 THEN NULL ELSE {_ratio(f'sum({units})', n, 12)} END"
+
+
+DAILY_MEAN_SQL = TYPED_READINGS_SQL + f"""
+SELECT strftime(day, '%Y-%m-%d') AS date, {_mean6()} AS temp, count(temp_value) AS readings
 FROM typed WHERE day IS NOT NULL GROUP BY day
 """
 
-DAILY_EXTREMES_SQL = TYPED_READINGS_SQL + """
+DAILY_EXTREMES_SQL = TYPED_READINGS_SQL + f"""
 , daily AS (
-  SELECT strftime(day, '%Y-%m-%d') AS date, avg(temp_value) AS temp FROM typed WHERE day IS NOT NULL GROUP BY day
+  SELECT strftime(day, '%Y-%m-%d') AS date, {_mean_key()} AS k, {_mean6()} AS temp
+  FROM typed WHERE day IS NOT NULL GROUP BY day
 ), ranked AS (
-  SELECT 'hottest' AS report, row_number() OVER (ORDER BY temp DESC NULLS LAST, date) AS rank, date, temp FROM daily
+  SELECT 'hottest' AS report, row_number() OVER (ORDER BY k DESC NULLS LAST, date) AS rank, date, temp FROM daily
   UNION ALL
-  SELECT 'coldest', row_number() OVER (ORDER BY temp ASC NULLS LAST, date), date, temp FROM daily
+  SELECT 'coldest', row_number() OVER (ORDER BY k ASC NULLS LAST, date), date, temp FROM daily
 )
-SELECT report, CAST(rank AS INTEGER) AS rank, date, round(temp, 6) AS temp FROM ranked WHERE rank <= 5
+SELECT report, CAST(rank AS INTEGER) AS rank, date, temp FROM ranked WHERE rank <= 5
 """
 
 # Exact percentiles as quantile_cont computes them; bounds are rounded before trimming, because
@@ -90,21 +114,21 @@ PARSE_NOTED_DATES_SQL = TYPED_READINGS_SQL + """
 SELECT id, noted_date, noted_at, strftime(day, '%Y-%m-%d') AS day FROM typed
 """
 
-ROOM_DAILY_MEAN_SQL = TYPED_READINGS_SQL + """
-SELECT room_key AS room_id, strftime(day, '%Y-%m-%d') AS date, round(avg(temp_value), 6) AS temp, count(temp_value) AS readings
+ROOM_DAILY_MEAN_SQL = TYPED_READINGS_SQL + f"""
+SELECT room_key AS room_id, strftime(day, '%Y-%m-%d') AS date, {_mean6()} AS temp, count(temp_value) AS readings
 FROM typed WHERE room_key IS NOT NULL AND day IS NOT NULL GROUP BY room_key, day
 """
 
-ROOM_DAILY_EXTREMES_SQL = TYPED_READINGS_SQL + """
+ROOM_DAILY_EXTREMES_SQL = TYPED_READINGS_SQL + f"""
 , rd AS (
-  SELECT room_key AS room_id, day, avg(temp_value) AS temp
-  FROM typed WHERE room_key IS NOT NULL AND day IS NOT NULL GROUP BY room_key, day HAVING avg(temp_value) IS NOT NULL
+  SELECT room_key AS room_id, day, {_mean_key()} AS k, {_mean6()} AS temp
+  FROM typed WHERE room_key IS NOT NULL AND day IS NOT NULL GROUP BY room_key, day HAVING count(temp_units) > 0
 ), h AS (
-  SELECT room_id, day, temp, row_number() OVER (PARTITION BY room_id ORDER BY temp DESC, day) AS rh,
-         row_number() OVER (PARTITION BY room_id ORDER BY temp ASC, day) AS rc FROM rd
+  SELECT room_id, day, temp, row_number() OVER (PARTITION BY room_id ORDER BY k DESC, day) AS rh,
+         row_number() OVER (PARTITION BY room_id ORDER BY k ASC, day) AS rc FROM rd
 )
-SELECT a.room_id, strftime(a.day, '%Y-%m-%d') AS hottest_date, round(a.temp, 6) AS hottest_temp,
-       strftime(b.day, '%Y-%m-%d') AS coldest_date, round(b.temp, 6) AS coldest_temp
+SELECT a.room_id, strftime(a.day, '%Y-%m-%d') AS hottest_date, a.temp AS hottest_temp,
+       strftime(b.day, '%Y-%m-%d') AS coldest_date, b.temp AS coldest_temp
 FROM h a JOIN h b ON a.room_id = b.room_id AND a.rh = 1 AND b.rc = 1
 """
 
@@ -124,30 +148,36 @@ FROM typed t JOIN bounds b ON t.room_key = b.room_key
 WHERE t.label = 'in' AND t.temp_value BETWEEN b.lo AND b.hi
 """
 
-HOURLY_PROFILE_SQL = TYPED_READINGS_SQL + """
-SELECT label, CAST(hour(noted_at) AS INTEGER) AS hour, count(temp_value) AS readings, round(avg(temp_value), 6) AS temp
+HOURLY_PROFILE_SQL = TYPED_READINGS_SQL + f"""
+SELECT label, CAST(hour(noted_at) AS INTEGER) AS hour, count(temp_value) AS readings, {_mean6()} AS temp
 FROM typed WHERE label IN ('in', 'out') AND noted_at IS NOT NULL AND temp_value IS NOT NULL
 GROUP BY label, hour(noted_at)
 """
 
-MONTHLY_SUMMARY_SQL = TYPED_READINGS_SQL + """
-SELECT strftime(day, '%Y-%m') AS month, label, count(temp_value) AS readings, round(avg(temp_value), 6) AS mean,
+MONTHLY_SUMMARY_SQL = TYPED_READINGS_SQL + f"""
+SELECT strftime(day, '%Y-%m') AS month, label, count(temp_value) AS readings, {_mean6()} AS mean,
        min(temp_value) AS min, max(temp_value) AS max
 FROM typed WHERE label IN ('in', 'out') AND day IS NOT NULL AND temp_value IS NOT NULL
 GROUP BY strftime(day, '%Y-%m'), label
 """
 
-INDOOR_OUTDOOR_DAILY_GAP_SQL = TYPED_READINGS_SQL + """
+INDOOR_OUTDOOR_DAILY_GAP_SQL = TYPED_READINGS_SQL + f"""
 , d AS (
-  SELECT day, avg(temp_value) FILTER (WHERE label = 'in') AS i, avg(temp_value) FILTER (WHERE label = 'out') AS o
+  SELECT day,
+         sum(temp_units) FILTER (WHERE label = 'in') AS ui, count(temp_units) FILTER (WHERE label = 'in') AS ni,
+         sum(temp_units) FILTER (WHERE label = 'out') AS uo, count(temp_units) FILTER (WHERE label = 'out') AS no
   FROM typed WHERE label IN ('in', 'out') AND day IS NOT NULL GROUP BY day
 )
-SELECT strftime(day, '%Y-%m-%d') AS date, round(i, 6) AS indoor_mean, round(o, 6) AS outdoor_mean, round(i - o, 6) AS gap FROM d
+SELECT strftime(day, '%Y-%m-%d') AS date,
+       CASE WHEN ni > 0 THEN CAST({_ratio('ui', 'ni', 6)} AS DOUBLE) / 1000000.0 END AS indoor_mean,
+       CASE WHEN no > 0 THEN CAST({_ratio('uo', 'no', 6)} AS DOUBLE) / 1000000.0 END AS outdoor_mean,
+       CASE WHEN ni > 0 AND no > 0 THEN CAST({_ratio('(ui * no - uo * ni)', '(ni * no)', 6)} AS DOUBLE) / 1000000.0 END AS gap
+FROM d
 """
 
-ROLLING_DAILY_MEAN_SQL = TYPED_READINGS_SQL + """
+ROLLING_DAILY_MEAN_SQL = TYPED_READINGS_SQL + f"""
 , d AS (SELECT DISTINCT day FROM typed WHERE day IS NOT NULL AND temp_value IS NOT NULL)
-SELECT strftime(d.day, '%Y-%m-%d') AS date, count(t.temp_value) AS readings_7d, round(avg(t.temp_value), 6) AS temp_7d
+SELECT strftime(d.day, '%Y-%m-%d') AS date, count(t.temp_value) AS readings_7d, {_mean6('t.temp_units')} AS temp_7d
 FROM d JOIN typed t ON t.day BETWEEN d.day - INTERVAL 6 DAY AND d.day AND t.temp_value IS NOT NULL
 GROUP BY d.day
 """
