@@ -1,7 +1,8 @@
 """Load jobs: put clean readings into the day-partitioned target table.
 
 Each job creates the target when absent, validates its whole batch before the table changes, and is
-repeatable: running it twice leaves the same table.
+repeatable: running it twice leaves the same table. The returned DataFrame reads the table as it is
+after the job; like any Spark table read, collect it before the table is written again.
 """
 
 from __future__ import annotations
