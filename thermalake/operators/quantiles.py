@@ -1,18 +1,17 @@
 """Exact and approximate percentiles that hold at any scale.
 
 ``exact_percentiles`` returns the value at 0-based position ``(n - 1) * q`` of the sorted values,
-linearly interpolated between neighbours (the definition pandas and numpy use by default). Spark's
-``percentile`` aggregate computes the same thing, but it keeps every distinct value of a group in one
-in-memory buffer, which fails for a hot group with very many distinct values. The plan here stays
-exact and bounded:
-
-1. Compact the input to ``(group, value, count)``; the partial aggregate runs map-side.
-2. Cut each group's distinct values into ``buckets`` ranges with an approximate quantile sketch
-   (a mergeable, fixed-size sketch per group).
-3. Count rows per range and locate, from the running totals, the ranges holding the needed ranks.
-4. Sort only those ranges and read off the exact neighbours.
-
-A single sort therefore sees about ``distinct values / buckets`` values, whatever the skew.
+linearly interpolated between neighbours (the definition pandas and numpy use by default).
+
+1. The input is compacted to ``(group, value, count)`` (partial aggregation runs map-side) and written
+   once to the checkpoint folder, so the raw rows are scanned exactly once.
+2. When no group has more than ``buffer_limit`` distinct values, Spark's exact ``percentile`` with the
+   counts as frequencies finishes the job: its buffer per group holds one entry per distinct value,
+   a size just measured.
+3. Otherwise each group's distinct values are cut into ``buckets`` ranges with a mergeable quantile
+   sketch; rows are counted per range; the running totals locate the ranges holding the needed ranks;
+   only those ranges are sorted. A single sort then sees about ``distinct values / buckets`` values,
+   whatever the skew.
 """
 
 from __future__ import annotations
@@ -22,6 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermalake.session import materialize
+
+# Most distinct values one group may hold in a single aggregation buffer (about 16 bytes each).
+DISTINCT_BUFFER_LIMIT = 1_000_000
+
 def _ranks(n: Column, q: float) -> tuple[Column, Column, Column]:
     """1-based ranks of the lower and upper neighbour and the interpolation fraction for ``q``."""
     pos = (n - 1).cast("double") * F.lit(float(q))
@@ -46,6 +50,7 @@ def exact_percentiles(
     by: Sequence[str] = (),
     buckets: int = 64,
     accuracy: int = 10_000,
+    buffer_limit: int = DISTINCT_BUFFER_LIMIT,
 ) -> DataFrame:
     """Per group of ``by`` (or one row overall): ``*by, n, <names...>``.
 
@@ -55,11 +60,29 @@ def exact_percentiles(
     if len(probs) != len(names):
         raise ValueError("one name per probability is required")
     keys = list(by)
-    counts = (
+    counts = materialize(
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.count(F.lit(1)).alias("_c")),
+        "value-counts",
+    )
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= buffer_limit:
+        return _percentiles_in_buffer(counts, keys, probs, names)
+    return _percentiles_by_range(counts, keys, probs, names, buckets, accuracy)
+
+
+def _percentiles_in_buffer(counts: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    out = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"),
+        F.percentile("_v", [float(q) for q in probs], F.col("_c")).alias("_p"),
     )
+    return out.select(*keys, "n", *[F.col("_p")[i].alias(name) for i, name in enumerate(names)])
+
+
+def _percentiles_by_range(
+    counts: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str], buckets: int, accuracy: int
+) -> DataFrame:
     fracs = [i / buckets for i in range(1, buckets)]
     sketch = F.struct(F.sum("_c").alias("_n"), F.percentile_approx("_v", fracs, accuracy).alias("_edges"))
     if keys:

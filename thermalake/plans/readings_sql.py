@@ -40,6 +40,32 @@ def _ratio(num: str, den: str, digits: int) -> str:
     return f"(sign({num}) * ((2 * abs({num}) + ({den}) * {scale}) // (2 * ({den}) * {scale})))"
 
 
+def _bounds(where: str, group: str | None = None, lower: float = 0.05, upper: float = 0.95) -> str:
+    """CTEs ``ranked`` and ``bounds`` (``g, n, lo, hi``): exact percentiles at 0-based position
+    (n - 1) * q over the rows of ``typed`` matching ``where``, from the two neighbouring ranks, linearly
+    interpolated only when the neighbours differ (so a shared value is returned exactly)."""
+    g = group or "0"
+
+    def pick(q: float, offset: int) -> str:
+        rank = f"least(CAST(floor(CAST(n - 1 AS DOUBLE) * {q}) AS BIGINT) + {offset}, n)"
+        return f"max(temp_value) FILTER (WHERE r = {rank})"
+
+    def value(q: float) -> str:
+        a, b = pick(q, 1), pick(q, 2)
+        frac = f"any_value(CAST(n - 1 AS DOUBLE) * {q} - floor(CAST(n - 1 AS DOUBLE) * {q}))"
+        return f"CASE WHEN {a} = {b} THEN {a} ELSE {a} + ({b} - {a}) * {frac} END"
+
+    return f"""
+, ranked AS (
+  SELECT {g} AS g, temp_value, row_number() OVER (PARTITION BY {g} ORDER BY temp_value) AS r,
+         count(*) OVER (PARTITION BY {g}) AS n
+  FROM typed WHERE temp_value IS NOT NULL AND ({where})
+), bounds AS (
+  SELECT g, any_value(n) AS n, {value(lower)} AS lo, {value(upper)} AS hi FROM ranked GROUP BY g
+)
+"""
+
+
 def _mean6(units: str = "temp_units") -> str:
     """The exact mean of ``units`` rounded to six places, as DOUBLE (null without values)."""
     n = f"count({units})"
@@ -69,27 +95,17 @@ DAILY_EXTREMES_SQL = TYPED_READINGS_SQL + f"""
 SELECT report, CAST(rank AS INTEGER) AS rank, date, temp FROM ranked WHERE rank <= 5
 """
 
-# Exact percentiles as quantile_cont computes them; bounds are rounded before trimming, because
-# quantile_cont can miss a value shared by both neighbours by a rounding error.
-CLEAN_READINGS_SQL = TYPED_READINGS_SQL + """
-, bounds AS (
-  SELECT round(quantile_cont(temp_value, 0.05), 9) AS lo, round(quantile_cont(temp_value, 0.95), 9) AS hi
-  FROM typed WHERE label = 'in' AND temp_value IS NOT NULL
-)
+CLEAN_READINGS_SQL = TYPED_READINGS_SQL + _bounds("label = 'in'") + """
 SELECT id, room_id, strftime(day, '%Y-%m-%d') AS noted_date, temp_value AS temp, label AS out_in
 FROM typed, bounds WHERE label = 'in' AND temp_value BETWEEN lo AND hi
 """
 
-EXACT_QUANTILES_SQL = TYPED_READINGS_SQL + """
-SELECT count(temp_value) AS n, round(quantile_cont(temp_value, 0.05), 6) AS p05, round(quantile_cont(temp_value, 0.95), 6) AS p95
-FROM typed WHERE label = 'in' AND temp_value IS NOT NULL
+EXACT_QUANTILES_SQL = TYPED_READINGS_SQL + _bounds("label = 'in'") + """
+, one AS (SELECT 0 AS g)
+SELECT coalesce(n, 0) AS n, round(lo, 6) AS p05, round(hi, 6) AS p95 FROM one LEFT JOIN bounds USING (g)
 """
 
-PERCENTILE_TRIM_ALL_SQL = TYPED_READINGS_SQL + """
-, bounds AS (
-  SELECT round(quantile_cont(temp_value, 0.05), 9) AS lo, round(quantile_cont(temp_value, 0.95), 9) AS hi
-  FROM typed WHERE temp_value IS NOT NULL
-)
+PERCENTILE_TRIM_ALL_SQL = TYPED_READINGS_SQL + _bounds("true") + """
 SELECT id, room_id, noted_date, temp_value AS temp, out_in
 FROM typed, bounds WHERE temp_value BETWEEN lo AND hi
 """
@@ -132,19 +148,13 @@ SELECT a.room_id, strftime(a.day, '%Y-%m-%d') AS hottest_date, a.temp AS hottest
 FROM h a JOIN h b ON a.room_id = b.room_id AND a.rh = 1 AND b.rc = 1
 """
 
-ROOM_QUANTILES_SQL = TYPED_READINGS_SQL + """
-SELECT room_key AS room_id, count(temp_value) AS n,
-       round(quantile_cont(temp_value, 0.05), 6) AS p05, round(quantile_cont(temp_value, 0.95), 6) AS p95
-FROM typed WHERE label = 'in' AND temp_value IS NOT NULL AND room_key IS NOT NULL GROUP BY room_key
+ROOM_QUANTILES_SQL = TYPED_READINGS_SQL + _bounds("label = 'in' AND room_key IS NOT NULL", "room_key") + """
+SELECT g AS room_id, n, round(lo, 6) AS p05, round(hi, 6) AS p95 FROM bounds
 """
 
-ROOM_PERCENTILE_TRIM_SQL = TYPED_READINGS_SQL + """
-, bounds AS (
-  SELECT room_key, round(quantile_cont(temp_value, 0.05), 9) AS lo, round(quantile_cont(temp_value, 0.95), 9) AS hi
-  FROM typed WHERE label = 'in' AND temp_value IS NOT NULL AND room_key IS NOT NULL GROUP BY room_key
-)
+ROOM_PERCENTILE_TRIM_SQL = TYPED_READINGS_SQL + _bounds("label = 'in' AND room_key IS NOT NULL", "room_key") + """
 SELECT t.id, t.room_id, strftime(t.day, '%Y-%m-%d') AS noted_date, t.temp_value AS temp, t.label AS out_in
-FROM typed t JOIN bounds b ON t.room_key = b.room_key
+FROM typed t JOIN bounds b ON t.room_key = b.g
 WHERE t.label = 'in' AND t.temp_value BETWEEN b.lo AND b.hi
 """
 

@@ -49,3 +49,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def materialize(df, label: str = "table"):
+    """Write ``df`` once as Parquet in the checkpoint folder and read it back.
+
+    This cuts the lineage: later passes read the written table instead of recomputing the plan, and
+    an executor lost afterwards costs no recomputation. (A DataFrame ``checkpoint()`` computes its plan
+    twice unless it is also cached.)
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
