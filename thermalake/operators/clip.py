@@ -2,7 +2,7 @@
 
 Each pass removes the values farther than ``k`` population standard deviations from the mean of what
 remains, until a pass removes nothing. The passes run on the distinct values with their counts (the
-input compacted once and checkpointed), so a pass costs an aggregate over a small table, not a scan of
+input compacted once and written to the checkpoint folder), so a pass costs an aggregate over a small table, not a scan of
 the readings. The kept rows are then those satisfying every pass's condition.
 """
 
@@ -11,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermalake.session import checkpoint_dir
+from thermalake.session import materialize
 
 
 def sigma_clip_conditions(values: DataFrame, value: str, k: float = 3.0, max_passes: int = 10_000) -> list[tuple[float, float]]:
     """``(mean, std)`` of every pass that removed something, in order."""
-    checkpoint_dir(values.sparkSession)
-    counts = (
+    counts = materialize(
         values.where(F.col(value).isNotNull())
         .groupBy(F.col(value).cast("double").alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .checkpoint()
+        .agg(F.count(F.lit(1)).alias("c")),
+        "clip-counts",
     )
     passes: list[tuple[float, float]] = []
     keep: Column = F.lit(True)

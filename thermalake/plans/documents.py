@@ -23,7 +23,7 @@ from thermalake.operators.flatten import (
     wide_from_fields,
 )
 from thermalake.operators.sinks import csv_lines, write_csv
-from thermalake.session import checkpoint_dir, run_folder
+from thermalake.session import materialize, run_folder
 from thermalake.functions.csvtext import csv_header
 from thermalake.sources.json_documents import parse_pet_documents
 from thermalake.sources.tables import read_table
@@ -97,8 +97,7 @@ def write_flat_foods(records: DataFrame, path: str, columns: Sequence[str] | Non
 
 def parsed_food_records(docs: DataFrame) -> DataFrame:
     """Parse once and cut the lineage, so later passes read the records instead of re-parsing."""
-    checkpoint_dir(docs.sparkSession)
-    return food_records(docs).checkpoint()
+    return materialize(food_records(docs), "food-records")
 
 
 def flatten_all(pet_docs: DataFrame, food_docs: DataFrame, out_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermalake.functions.parse import day_first_time, day_first_time_ok, decimal_text_ok, to_double
-from thermalake.session import checkpoint_dir
+from thermalake.session import materialize
 from thermalake.sources.csv_lines import bind_by_header, reading_columns
 from thermalake.sources.tables import read_table
 
@@ -60,14 +60,13 @@ def ingest_files(lines: DataFrame, readings_table: str, errors_table: str) -> No
     """Append valid lines and quarantined fields of files not ingested before."""
     spark = lines.sparkSession
     ensure_ingest_tables(spark, readings_table, errors_table)
-    checkpoint_dir(spark)
     # Freeze the set of files already ingested before writing: evaluated lazily, it would change
     # between the two writes below.
-    seen = (
+    seen = materialize(
         spark.table(readings_table).select("file_name")
         .unionByName(spark.table(errors_table).select("file_name"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "ingested-files",
     )
     scanned = scan_reading_lines(lines.join(seen, "file_name", "left_anti"))
     line_errors(scanned).write.insertInto(errors_table)
