@@ -141,3 +141,40 @@ def test_xml_wide_flatten_and_column_set(spark, scratch_dir):
 def test_xml_malformed_fails(spark):
     with pytest.raises(Exception):
         food_records(docs(spark, ["<nutrition><food></nutrition>"])).collect()
+
+
+def test_align_columns_sorts_and_fills(spark):
+    from thermalake.operators.flatten import align_columns
+
+    a = spark.createDataFrame([("1",)], "b string")
+    b = spark.createDataFrame([("2", "3"), ("2", "3")], "Z string, a string")
+    out = align_columns(a, b)
+    assert out.columns == ["Z", "a", "b"]
+    assert sorted(tuple(r) for r in out.collect()) == [("", "", "1"), ("2", "3", ""), ("2", "3", "")]
+
+
+def test_written_csv_reads_back_exactly(spark, scratch_dir):
+    from thermalake.operators.sinks import write_csv
+    from thermalake.sources.csv_files import read_written_csv
+
+    # Made-up values with quotes, commas, line breaks and empty cells.
+    rows = [("a,b", 'q"x', "l\nm"), ("", " p ", None), ("id", "x", "y")]
+    df = spark.createDataFrame(rows, "x string, y string, z string").repartition(3)
+    out = os.path.join(scratch_dir, "t.csv")
+    write_csv(df, out, ["x", "y", "z"])
+    back = sorted(tuple(r) for r in read_written_csv(spark, out, ["x", "y", "z"]).collect())
+    assert back == sorted([("a,b", 'q"x', "l\nm"), ("", " p ", ""), ("id", "x", "y")])
+
+
+def test_csv_files_bound_by_their_headers(spark, scratch_dir):
+    from thermalake.plans.ingest import scan_reading_lines
+    from thermalake.sources.csv_files import read_csv_lines
+
+    folder = os.path.join(scratch_dir, "up")
+    os.makedirs(os.path.join(folder, "g1"))
+    with open(os.path.join(folder, "g1", "a.csv"), "w") as f:
+        f.write('id,temp,room_id/id,noted_date,out/in\nr1,20.5,"Room 1, east",1-7-2024 9:5,In\n')
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write("out/in,noted_date,id,temp,room_id/id,fw\nout,2-7-2024 10:10,r2,NA,Room 2,v9\n")
+    got = {(r["file_name"], r["line_no"]): (r["id"], r["room_id"], r["temp"]) for r in scan_reading_lines(read_csv_lines(spark, folder)).collect()}
+    assert got == {("g1/a.csv", 2): ("r1", "Room 1, east", "20.5"), ("b.csv", 2): ("r2", "Room 2", None)}

@@ -96,3 +96,24 @@ def test_overwrite_mode_is_restored(spark):
     table = fresh_table(spark)
     L.incremental_load(batch(spark, [("a", "r", "2024-12-30", "1", "in")]), table, dt.date(2024, 12, 31), 3)
     assert spark.conf.get(key) == before
+
+
+def test_load_from_written_clean_csv(spark, scratch_dir):
+    import os
+
+    from thermalake.operators.loads import truncate_table
+    from thermalake.operators.readings import typed_readings
+    from thermalake.plans.readings import run_clean_readings
+
+    raw = spark.createDataFrame(
+        [(f"0{i}", "Room 1", f"{i}-7-2024 9:5", str(20 + i), "In") for i in range(1, 22)],
+        "id string, room_id string, noted_date string, temp string, out_in string",
+    )
+    run_clean_readings(raw, scratch_dir)
+    table = fresh_table(spark)
+    out = L.full_load_csv(spark, os.path.join(scratch_dir, "clean.csv"), table).collect()
+    assert sorted(r["id"] for r in out) == sorted(f"0{i}" for i in range(2, 21))
+    assert {str(r["temp"]) for r in out} >= {"22.000000000000000000"}
+    truncate_table(spark, table)
+    assert spark.table(table).count() == 0
+    assert typed_readings(raw).count() == 21

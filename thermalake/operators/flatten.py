@@ -74,3 +74,17 @@ def discovered_columns(records: DataFrame, fields: str = "fields") -> list[str]:
     """Distinct column names over all records, sorted by code point (a distributed distinct)."""
     names = records.select(F.explode(F.col(fields).getField("column")).alias("c")).distinct()
     return sorted(r["c"] for r in names.collect())
+
+
+def align_columns(*frames: DataFrame, default: str = "") -> DataFrame:
+    """Rows of all frames under the union of their columns, sorted by code point; gaps are ``default``.
+
+    Rows are not deduplicated.
+    """
+    if not frames:
+        raise ValueError("at least one frame is required")
+    columns = sorted({c for f in frames for c in f.columns})
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.select(*[F.coalesce(F.col(c).cast("string"), F.lit(default)).alias(c) for c in columns])

@@ -93,6 +93,11 @@ def full_refresh(rows: DataFrame, table: str) -> None:
         _by_name(rows, spark, table).write.insertInto(table, overwrite=True)
 
 
+def truncate_table(spark: SparkSession, table: str) -> None:
+    """Remove every row and keep the table (and its definition)."""
+    spark.sql(f"TRUNCATE TABLE {table}")
+
+
 def table_days(spark: SparkSession, table: str) -> list[dt.date | None]:
     """The day partitions of ``table`` (``None`` for the partition of undated rows)."""
     days = []

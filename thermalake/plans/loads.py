@@ -107,3 +107,28 @@ def clean_then_incremental_load(raw: DataFrame, out_dir: str, table: str = DEFAU
     ensure_table(spark, table)
     replace_window(conform_clean(kept), table, cutoff)
     return read_target(spark, table)
+
+
+# Loads from the clean CSV that the readings job writes -------------------------------------------------
+
+# Header names of the clean CSV and the table columns they carry.
+CSV_TO_TABLE = {"room_id/id": "room_id", "out/in": "out_in"}
+
+
+def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The clean CSV's rows as a text batch with the table's column names; empty cells are missing."""
+    from thermalake.plans.readings import CLEAN_HEADER
+    from thermalake.sources.csv_files import read_written_csv
+
+    rows = read_written_csv(spark, path, CLEAN_HEADER, line_sep="\n")
+    return rows.withColumnsRenamed(CSV_TO_TABLE)
+
+
+def full_load_csv(spark: SparkSession, path: str, table: str = DEFAULT_TABLE) -> DataFrame:
+    """Full load of the clean CSV written by the readings job."""
+    return full_load(read_clean_csv(spark, path), table)
+
+
+def incremental_load_csv(spark: SparkSession, path: str, table: str = DEFAULT_TABLE, as_of: dt.date | None = None, days_back: int = 3) -> DataFrame:
+    """Window reload from the clean CSV written by the readings job."""
+    return incremental_load(read_clean_csv(spark, path), table, as_of, days_back)
