@@ -32,15 +32,12 @@ def split_fields(line: str, width: int) -> F.Column:
 
 
 def _width(headers: DataFrame) -> int:
-    """The largest field count of any header, from the distinct header texts (a handful of layouts)."""
-    layouts = [r["line"] for r in headers.select("line").distinct().collect()]
-    if not layouts:
-        return 1
-    spark = headers.sparkSession
-    probe = spark.createDataFrame([(x,) for x in layouts], "line string")
-    widest = max(len(x) for x in layouts) + 1
-    counts = probe.select(F.size(F.filter(split_fields("line", widest), lambda c: c.isNotNull())).alias("n"))
-    return max(r["n"] for r in counts.collect())
+    """An upper bound on the field count of any header: its commas plus one (one aggregate row).
+
+    Quoted commas only add trailing null fields, which the binding drops.
+    """
+    widest = headers.agg(F.max(F.size(F.split(F.col("line"), ",", -1)))).first()[0]
+    return max(int(widest or 1), 1)
 
 
 def bind_by_header(lines: DataFrame) -> DataFrame:
