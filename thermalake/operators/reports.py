@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermalake.functions.parse import day_first_time_ok, decimal_text_ok
 from thermalake.operators.aggregates import daily_mean
 from thermalake.operators.topk import bottom_k, top_k
+from thermalake.operators.validate import InvalidValuesError
+from thermalake.session import materialize
 
 HOTTEST = "hottest"
 COLDEST = "coldest"
@@ -18,7 +21,45 @@ def daily_extremes(typed: DataFrame, k: int = 5) -> DataFrame:
     A null mean ranks after every number in both reports; ties go to the earlier day. Both reports read
     the same daily aggregate, whose shuffle Spark reuses.
     """
-    daily = daily_mean(typed).select("date", "temp")
+    return ranked_days(daily_mean(typed).select("date", "temp"), k)
+
+
+def checked_daily(typed: DataFrame) -> DataFrame:
+    """The daily aggregate of every row, with the validation counts folded into the same pass.
+
+    Undated rows form one null-day group, so every row of the input is counted. The result (one row per
+    day) is written once; ``InvalidValuesError`` is raised when any temp or reading time is invalid.
+    Returns ``date, temp`` for the dated days.
+    """
+    bad_temp = ~decimal_text_ok("temp")
+    bad_date = ~day_first_time_ok("noted_date")
+    per_day = materialize(
+        typed.groupBy("day").agg(
+            F.avg("temp_exact").alias("temp"),
+            F.count("day").alias("_dated"),
+            F.count_if(bad_temp).alias("_bad_temp"),
+            F.min(F.when(bad_temp, F.col("temp"))).alias("_bad_temp_sample"),
+            F.count_if(bad_date).alias("_bad_date"),
+            F.min(F.when(bad_date, F.col("noted_date"))).alias("_bad_date_sample"),
+        ),
+        "daily-checked",
+    )
+    check = per_day.agg(
+        F.sum("_bad_temp").alias("t"), F.min("_bad_temp_sample").alias("ts"),
+        F.sum("_bad_date").alias("d"), F.min("_bad_date_sample").alias("ds"),
+    ).first()
+    problems = []
+    if check["t"]:
+        problems.append(f"{check['t']} invalid temp value(s), e.g. {check['ts']!r}")
+    if check["d"]:
+        problems.append(f"{check['d']} invalid noted_date value(s), e.g. {check['ds']!r}")
+    if problems:
+        raise InvalidValuesError("; ".join(problems))
+    return per_day.where(F.col("_dated") > 0).select(F.date_format("day", "yyyy-MM-dd").alias("date"), "temp")
+
+
+def ranked_days(daily: DataFrame, k: int = 5) -> DataFrame:
+    """``report, rank, date, temp`` from a ``date, temp`` table (see ``daily_extremes``)."""
     hot = top_k(daily, "temp", k, tie_break=["date"]).select(F.lit(HOTTEST).alias("report"), "rank", "date", "temp")
     cold = bottom_k(daily, "temp", k, tie_break=["date"]).select(F.lit(COLDEST).alias("report"), "rank", "date", "temp")
     return hot.unionByName(cold)

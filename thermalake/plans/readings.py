@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from thermalake.operators.quantiles import exact_percentiles
 from thermalake.operators.readings import clean_columns, indoor, typed_readings
-from thermalake.operators.reports import COLDEST, HOTTEST, daily_extremes, report_lines
+from thermalake.operators.reports import COLDEST, HOTTEST, checked_daily, daily_extremes, ranked_days, report_lines
 from thermalake.operators.sinks import write_csv, write_ordered_report
 from thermalake.operators.validate import require_valid_readings
 from thermalake.session import run_folder
@@ -54,13 +54,16 @@ def write_reports(reports: DataFrame, out_dir: str) -> None:
 def run_daily_extremes(raw: DataFrame, out_dir: str, k: int = 5, validate: bool = True) -> DataFrame:
     """Validate, then write ``hottest_5.csv`` and ``coldest_5.csv`` under ``out_dir``; returns the reports.
 
+    Validation and the daily aggregate share one pass: the per-day table (with its validation counts) is
+    written once and checked before any report is written.
+
     The reports (at most 2k rows) are computed once, so writing and returning them do not recompute
     the daily aggregate.
     """
-    if validate:
-        require_valid_readings(raw)
     spark = raw.sparkSession
-    reports = daily_extremes(typed_readings(raw), k)
+    typed = typed_readings(raw)
+    # With validation on, the checks ride in the daily aggregate's single pass over the readings.
+    reports = ranked_days(checked_daily(typed), k) if validate else daily_extremes(typed, k)
     # At most 2k rows: compute them once and reuse them for both files and the result.
     reports = spark.createDataFrame(reports.collect(), reports.schema)
     write_reports(reports, out_dir)
@@ -92,8 +95,8 @@ def run_readings_job(raw: DataFrame, out_dir: str, k: int = 5, lower: float = 0.
     Returns ``output, rows`` for the three files written.
     """
     spark = raw.sparkSession
-    require_valid_readings(raw)
-    reports = run_daily_extremes(raw, out_dir, k, validate=False)
+    # The one validation of all rows runs inside the daily aggregate, before anything is written.
+    reports = run_daily_extremes(raw, out_dir, k, validate=True)
     run_clean_readings(raw, out_dir, lower, upper, validate=False)
     counts = reports.groupBy("report").count().collect()
     by_report = {r["report"]: r["count"] for r in counts}
@@ -123,9 +126,7 @@ def daily_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_csv_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_no, line`` of the hottest-days report file, as written."""
-    raw = raw_readings(spark, data_dir)
-    require_valid_readings(raw)
-    return report_lines(daily_extremes(typed_readings(raw)), HOTTEST)
+    return report_lines(ranked_days(checked_daily(typed_readings(raw_readings(spark, data_dir)))), HOTTEST)
 
 
 def clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
