@@ -84,3 +84,15 @@ def test_readings_job_writes_nothing_when_invalid(spark, scratch_dir):
     with pytest.raises(InvalidValuesError):
         run_readings_job(df, scratch_dir)
     assert os.listdir(scratch_dir) == []
+
+
+def test_readings_job_reports_rows_and_writes_three_files(spark, scratch_dir):
+    import os
+
+    rows = [(f"i{d}", "Room 1", f"{d}-7-2024 10:00", str(20 + d), "In") for d in range(1, 4)]
+    rows += [("q", "Room, with\nbreak", "1-7-2024 11:00", "21", "in")]
+    out = {r["output"]: r["rows"] for r in run_readings_job(raw(spark, rows), scratch_dir).collect()}
+    assert out == {"hottest_5": 3, "coldest_5": 3, "clean": 3}
+    assert sorted(os.listdir(scratch_dir)) == ["clean.csv", "coldest_5.csv", "hottest_5.csv"]
+    hot = "".join(open(os.path.join(scratch_dir, "hottest_5.csv", f)).read() for f in sorted(os.listdir(os.path.join(scratch_dir, "hottest_5.csv"))) if f.startswith("part-"))
+    assert hot == "date,temp\n2024-07-03,23.0\n2024-07-02,22.0\n2024-07-01,21.0\n"

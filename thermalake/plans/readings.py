@@ -84,11 +84,6 @@ def run_clean_readings(raw: DataFrame, out_dir: str, lower: float = 0.05, upper:
     return clean_columns(run_clean_typed(raw, out_dir, lower, upper, validate))
 
 
-def count_written_rows(spark: SparkSession, path: str, header_lines: int = 1) -> int:
-    """Data lines of a CSV written by ``write_csv`` (its text lines less the header)."""
-    return spark.read.text(path).count() - header_lines
-
-
 def run_readings_job(raw: DataFrame, out_dir: str, k: int = 5, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
     """One validation of all rows, then the two day reports and the clean readings.
 
@@ -97,13 +92,14 @@ def run_readings_job(raw: DataFrame, out_dir: str, k: int = 5, lower: float = 0.
     spark = raw.sparkSession
     # The one validation of all rows runs inside the daily aggregate, before anything is written.
     reports = run_daily_extremes(raw, out_dir, k, validate=True)
-    run_clean_readings(raw, out_dir, lower, upper, validate=False)
+    clean = run_clean_readings(raw, out_dir, lower, upper, validate=False)
     counts = reports.groupBy("report").count().collect()
     by_report = {r["report"]: r["count"] for r in counts}
     rows = [
         ("hottest_5", by_report.get(HOTTEST, 0)),
         ("coldest_5", by_report.get(COLDEST, 0)),
-        ("clean", count_written_rows(spark, f"{out_dir}/clean.csv")),
+        # Counted from the rows, not the file's lines: a quoted field may hold a line break.
+        ("clean", clean.count()),
     ]
     return spark.createDataFrame(rows, "output string, rows long")
 
