@@ -1,6 +1,7 @@
 import pytest
 
 from thermalake.plans import analytics as A
+from thermalake.plans import documents as D
 from thermalake.plans import readings as R
 from thermalake.plans import readings_sql as S
 from tests.oracle import connect, difference
@@ -25,6 +26,10 @@ CASES = [
     ("rolling_daily_mean", A.rolling_daily_mean_job, S.ROLLING_DAILY_MEAN_SQL),
     ("readings_quality_report", A.readings_quality_report_job, S.READINGS_QUALITY_REPORT_SQL),
     ("duplicate_readings", A.duplicate_readings_job, S.DUPLICATE_READINGS_SQL),
+    ("readings_daily_run", R.readings_daily_run_job, S.READINGS_DAILY_RUN_SQL),
+    ("pet_records", D.pet_records_job, D.PET_RECORDS_SQL),
+    ("explode_fav_foods", D.explode_fav_foods_job, D.EXPLODE_FAV_FOODS_SQL),
+    ("flatten_pet_documents", D.flatten_pet_documents_job, D.FLATTEN_PET_DOCUMENTS_SQL),
 ]
 
 

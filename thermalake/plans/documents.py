@@ -198,3 +198,44 @@ def flatten_all_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "food_documents"),
         run_folder(spark, "flatten_all_documents"),
     )
+
+
+# Reference SQL (DuckDB) over ``pet_documents``: each pets element with its 1-based position.
+PET_RECORDS_CTE = """
+WITH docs AS (
+  SELECT doc_id, CAST(json_extract(body, '$.pets') AS JSON[]) AS pets FROM pet_documents
+), recs AS (
+  SELECT doc_id, unnest(pets) AS rec, generate_subscripts(pets, 1) AS record_no FROM docs
+), fields AS (
+  SELECT doc_id, CAST(record_no AS INTEGER) AS record_no,
+         coalesce(json_extract_string(rec, '$.name'), '') AS name,
+         coalesce(json_extract_string(rec, '$.species'), '') AS species,
+         coalesce(json_extract_string(rec, '$.birthYear'), '') AS birthYear,
+         coalesce(json_extract_string(rec, '$.photo'), '') AS photo,
+         CASE WHEN json_type(rec, '$.favFoods') = 'ARRAY'
+              THEN CAST(json_extract(rec, '$.favFoods') AS JSON[]) ELSE [] END AS foods
+  FROM recs
+)
+"""
+
+PET_RECORDS_SQL = PET_RECORDS_CTE + """
+SELECT doc_id, record_no, name, species, birthYear, photo, CAST(len(foods) AS INTEGER) AS n_fav_foods FROM fields
+"""
+
+EXPLODE_FAV_FOODS_SQL = PET_RECORDS_CTE + """
+, expanded AS (
+  SELECT doc_id, record_no, unnest(CASE WHEN len(foods) = 0 THEN [NULL::JSON] ELSE foods END) AS food,
+         unnest(CASE WHEN len(foods) = 0 THEN [NULL::INTEGER] ELSE generate_series(1, len(foods)) END) AS food_no
+  FROM fields
+)
+SELECT doc_id, record_no, CAST(food_no AS INTEGER) AS food_no, coalesce(food ->> '$', '') AS favFood FROM expanded
+"""
+
+FLATTEN_PET_DOCUMENTS_SQL = PET_RECORDS_CTE + """
+, expanded AS (
+  SELECT birthYear, name, photo, species,
+         unnest(CASE WHEN len(foods) = 0 THEN [NULL::JSON] ELSE foods END) AS food
+  FROM fields
+)
+SELECT birthYear, coalesce(food ->> '$', '') AS favFood, name, photo, species FROM expanded
+"""

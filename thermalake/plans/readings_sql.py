@@ -208,3 +208,11 @@ FROM iot_temp_raw GROUP BY ALL HAVING count(*) > 1
 APPROX_DISTINCT_IDS_PER_DAY_SQL = TYPED_READINGS_SQL + """
 SELECT strftime(day, '%Y-%m-%d') AS date, count(DISTINCT id) AS distinct_ids FROM typed WHERE day IS NOT NULL GROUP BY day
 """
+
+READINGS_DAILY_RUN_SQL = TYPED_READINGS_SQL + _bounds("label = 'in'") + """
+, days AS (SELECT count(DISTINCT day) AS d FROM typed WHERE day IS NOT NULL)
+, clean AS (SELECT count(*) AS c FROM typed, bounds WHERE label = 'in' AND temp_value BETWEEN lo AND hi)
+SELECT 'hottest_5' AS output, least(5, d) AS rows FROM days
+UNION ALL SELECT 'coldest_5', least(5, d) FROM days
+UNION ALL SELECT 'clean', c FROM clean
+"""
