@@ -4,6 +4,7 @@ from thermalake.plans import analytics as A
 from thermalake.plans import documents as D
 from thermalake.plans import readings as R
 from thermalake.plans import readings_sql as S
+from thermalake.streaming import readings as SR
 from tests.oracle import connect, difference
 
 CASES = [
@@ -30,6 +31,9 @@ CASES = [
     ("pet_records", D.pet_records_job, D.PET_RECORDS_SQL),
     ("explode_fav_foods", D.explode_fav_foods_job, D.EXPLODE_FAV_FOODS_SQL),
     ("flatten_pet_documents", D.flatten_pet_documents_job, D.FLATTEN_PET_DOCUMENTS_SQL),
+    ("stream_daily_means", SR.stream_daily_means_job, S.DAILY_MEAN_SQL),
+    ("stream_indoor_readings", SR.stream_indoor_readings_job, S.STREAM_INDOOR_READINGS_SQL),
+    ("stream_room_hourly_means", SR.stream_room_hourly_means_job, S.STREAM_ROOM_HOURLY_MEANS_SQL),
 ]
 
 

@@ -216,3 +216,13 @@ SELECT 'hottest_5' AS output, least(5, d) AS rows FROM days
 UNION ALL SELECT 'coldest_5', least(5, d) FROM days
 UNION ALL SELECT 'clean', c FROM clean
 """
+
+STREAM_INDOOR_READINGS_SQL = TYPED_READINGS_SQL + """
+SELECT id, room_id, noted_at, temp_value AS temp, label AS out_in FROM typed WHERE label = 'in'
+"""
+
+STREAM_ROOM_HOURLY_MEANS_SQL = TYPED_READINGS_SQL + f"""
+SELECT room_key AS room_id, date_trunc('hour', noted_at) AS window_start, count(temp_value) AS readings, {_mean6()} AS temp
+FROM typed WHERE room_key IS NOT NULL AND noted_at IS NOT NULL AND temp_value IS NOT NULL
+GROUP BY room_key, date_trunc('hour', noted_at)
+"""

@@ -3,6 +3,8 @@
 Raw readings arrive as Parquet files in a folder. Every job keeps its progress and state in a checkpoint
 folder, so after a stop it resumes without losing or double-counting a row:
 
+Means are exact DECIMAL averages, published rounded to six places, as the batch reports give them.
+
 * ``stream_daily_means`` keeps per-day sums in state (no watermark: a reading noted weeks late still
   updates its day) and publishes the updated days after each micro-batch;
 * ``stream_indoor_readings`` appends typed indoor readings to a Parquet table (the file sink's log makes
@@ -23,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermalake.functions.labels import normalize_label
 from thermalake.functions.missing import null_if_missing
-from thermalake.functions.parse import day_first_time, day_first_time_ok, decimal_text_ok, to_double
+from thermalake.functions.parse import day_first_time, day_first_time_ok, decimal_text_ok, to_decimal, to_double
 from thermalake.operators.readings import INDOOR
 from thermalake.operators.validate import strict_column
 
@@ -48,6 +50,7 @@ def strict_typed(raw: DataFrame) -> DataFrame:
         "id",
         "room_id",
         temp.alias("temp_value"),
+        to_decimal("temp").alias("temp_exact"),
         noted_at.alias("noted_at"),
         normalize_label("out_in").alias("label"),
     )
@@ -86,12 +89,12 @@ def stream_daily_means(raw: DataFrame, change_log: str, checkpoint: str, trigger
     """Per-day mean of present temps, every label; undated rows are not published."""
     typed = strict_typed(raw)
     daily = typed.groupBy(F.to_date("noted_at").alias("day")).agg(
-        F.avg("temp_value").alias("temp"), F.count("temp_value").alias("readings")
+        F.avg("temp_exact").alias("temp"), F.count("temp_value").alias("readings")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch.where(F.col("day").isNotNull()).select(
-            F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings"
+            F.date_format("day", "yyyy-MM-dd").alias("date"), F.round("temp", 6).cast("double").alias("temp"), "readings"
         )
         _publish_to(change_log)(out, batch_id)
 
@@ -118,17 +121,18 @@ HOURLY_SCHEMA = "room_id STRING, window_start TIMESTAMP_NTZ, readings BIGINT, te
 def stream_room_hourly_means(raw: DataFrame, change_log: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Tumbling one-hour windows per room; rows up to 31 days late still count."""
     typed = strict_typed(raw).select(
-        null_if_missing("room_id").alias("room_id"), "noted_at", "temp_value"
+        null_if_missing("room_id").alias("room_id"), "noted_at", "temp_value", "temp_exact"
     ).where(F.col("room_id").isNotNull() & F.col("noted_at").isNotNull() & F.col("temp_value").isNotNull())
     timed = typed.withColumn("event_time", event_time(F.col("noted_at"))).withWatermark("event_time", LATE_ROWS)
     hourly = timed.groupBy("room_id", F.window("event_time", "1 hour")).agg(
         F.min(F.date_trunc("hour", F.col("noted_at"))).alias("window_start"),
         F.count("temp_value").alias("readings"),
-        F.avg("temp_value").alias("temp"),
+        F.avg("temp_exact").alias("temp"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish_to(change_log)(batch.select("room_id", "window_start", "readings", "temp"), batch_id)
+        out = batch.select("room_id", "window_start", "readings", F.round("temp", 6).cast("double").alias("temp"))
+        _publish_to(change_log)(out, batch_id)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)
