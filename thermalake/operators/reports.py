@@ -29,13 +29,14 @@ def checked_daily(typed: DataFrame) -> DataFrame:
 
     Undated rows form one null-day group, so every row of the input is counted. The result (one row per
     day) is written once; ``InvalidValuesError`` is raised when any temp or reading time is invalid.
-    Returns ``date, temp`` for the dated days.
+    Returns ``date, temp, readings`` for the dated days, as ``aggregates.daily_mean`` does.
     """
     bad_temp = ~decimal_text_ok("temp")
     bad_date = ~day_first_time_ok("noted_date")
     per_day = materialize(
         typed.groupBy("day").agg(
             F.avg("temp_exact").alias("temp"),
+            F.count("temp_value").alias("readings"),
             F.count("day").alias("_dated"),
             F.count_if(bad_temp).alias("_bad_temp"),
             F.min(F.when(bad_temp, F.col("temp"))).alias("_bad_temp_sample"),
@@ -55,11 +56,13 @@ def checked_daily(typed: DataFrame) -> DataFrame:
         problems.append(f"{check['d']} invalid noted_date value(s), e.g. {check['ds']!r}")
     if problems:
         raise InvalidValuesError("; ".join(problems))
-    return per_day.where(F.col("_dated") > 0).select(F.date_format("day", "yyyy-MM-dd").alias("date"), "temp")
+    dated = per_day.where(F.col("_dated") > 0)
+    return dated.select(F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
 
 
 def ranked_days(daily: DataFrame, k: int = 5) -> DataFrame:
     """``report, rank, date, temp`` from a ``date, temp`` table (see ``daily_extremes``)."""
+    daily = daily.select("date", "temp")
     hot = top_k(daily, "temp", k, tie_break=["date"]).select(F.lit(HOTTEST).alias("report"), "rank", "date", "temp")
     cold = bottom_k(daily, "temp", k, tie_break=["date"]).select(F.lit(COLDEST).alias("report"), "rank", "date", "temp")
     return hot.unionByName(cold)

@@ -15,6 +15,7 @@ from thermalake.operators import aggregates as agg
 from thermalake.operators.clip import sigma_clip_conditions, within_passes
 from thermalake.operators.quality import duplicate_rows, label_variants, quality_report
 from thermalake.operators.quantiles import approx_percentiles, exact_percentiles
+from thermalake.operators.reports import checked_daily
 from thermalake.operators.readings import clean_columns, indoor, room_of, typed_readings
 from thermalake.operators.validate import require_valid_readings, strict_column
 from thermalake.plans.readings import percentile_bounds, raw_readings
@@ -73,7 +74,8 @@ def indoor_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reported(agg.daily_mean(_checked(spark, data_dir)), "temp")
+    """Mean temperature per calendar day; the validation rides in the aggregate's single pass."""
+    return reported(checked_daily(_typed(spark, data_dir)), "temp")
 
 
 def room_daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
