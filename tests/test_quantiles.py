@@ -1,6 +1,8 @@
 import random
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,40 @@ def test_range_plan_has_no_python_and_no_single_buffer_percentile(spark):
     plan = exact_percentiles(df, "v", [0.05], ["p"], buffer_limit=0)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "percentile(" not in plan.replace("percentile_approx", "")
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60),
+    st.sampled_from([0.0, 0.05, 0.5, 0.95, 1.0]),
+    st.sampled_from([0, 1_000_000]),
+)
+def test_percentiles_match_numpy(spark, ints, q, limit):
+    values = [i / 4 for i in ints]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    row = exact_percentiles(df, "v", [q], ["p"], buckets=3, buffer_limit=limit).first()
+    assert row["p"] == pytest.approx(brute(values, q), rel=1e-12, abs=1e-12)
+
+
+def test_room_trim_with_shuffle_join_and_a_hot_room(spark):
+    from thermalake.operators.readings import clean_columns, indoor, room_of, typed_readings
+
+    rnd = random.Random(5)
+    rows = [(f"h{i}", "Hot", "1-7-2024 0:0", str(rnd.randint(0, 400) / 4), "in") for i in range(3000)]
+    rows += [(f"c{i}", f"R{i % 7}", "1-7-2024 0:0", str(rnd.randint(0, 40)), "In") for i in range(300)]
+    raw = spark.createDataFrame(rows, "id string, room_id string, noted_date string, temp string, out_in string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inside = indoor(typed_readings(raw)).withColumn("room_key", room_of())
+        bounds = exact_percentiles(inside, "temp_value", [0.05, 0.95], ["lo", "hi"], by=["room_key"])
+        kept = clean_columns(inside.join(bounds, "room_key").where(F.col("temp_value").between(F.col("lo"), F.col("hi"))))
+        got = sorted(r["id"] for r in kept.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    expected = []
+    for room in {r[1] for r in rows}:
+        vals = [float(r[3]) for r in rows if r[1] == room]
+        lo, hi = brute(vals, 0.05), brute(vals, 0.95)
+        expected += [r[0] for r in rows if r[1] == room and lo <= float(r[3]) <= hi]
+    assert got == sorted(expected)
