@@ -2,6 +2,7 @@ import pytest
 
 from thermalake.plans import analytics as A
 from thermalake.plans import documents as D
+from thermalake.plans import ingest as I
 from thermalake.plans import readings as R
 from thermalake.plans import readings_sql as S
 from thermalake.streaming import readings as SR
@@ -31,6 +32,9 @@ CASES = [
     ("pet_records", D.pet_records_job, D.PET_RECORDS_SQL),
     ("explode_fav_foods", D.explode_fav_foods_job, D.EXPLODE_FAV_FOODS_SQL),
     ("flatten_pet_documents", D.flatten_pet_documents_job, D.FLATTEN_PET_DOCUMENTS_SQL),
+    ("csv_scan_readings", I.csv_scan_readings_job, I.CSV_SCAN_READINGS_SQL),
+    ("reading_file_errors", I.reading_file_errors_job, I.READING_FILE_ERRORS_SQL),
+    ("ingest_reading_files", I.ingest_reading_files_lines, I.INGEST_READING_FILES_SQL),
     ("stream_daily_means", SR.stream_daily_means_job, S.DAILY_MEAN_SQL),
     ("stream_indoor_readings", SR.stream_indoor_readings_job, S.STREAM_INDOOR_READINGS_SQL),
     ("stream_room_hourly_means", SR.stream_room_hourly_means_job, S.STREAM_ROOM_HOURLY_MEANS_SQL),

@@ -85,3 +85,54 @@ def reading_file_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reading_files_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows an ingest writes to the readings table, without writing them."""
     return typed_lines(scan_reading_lines(read_table(spark, data_dir, "reading_files")))
+
+
+# Reference SQL (DuckDB) over ``reading_files``: each line split into fields by a quote-aware pattern,
+# fields unquoted, and bound through the file's header list; missing tokens become null.
+def _field(name: str) -> str:
+    from thermalake.functions.missing import MISSING_TOKENS
+
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    raw = f"fields[list_position(names, '{name}')]"
+    return f"CASE WHEN {raw} IN ({tokens}) THEN NULL ELSE {raw} END"
+
+
+_SPLIT = (
+    "list_transform(regexp_extract_all(line || ',', '(\"(?:[^\"]|\"\")*\"|[^,\"]*),', 1), "
+    "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(f[2:-2], '\"\"', '\"') ELSE f END)"
+)
+
+SCANNED_LINES_CTE = f"""
+WITH split AS (
+  SELECT file_name, line_no, {_SPLIT} AS fields FROM reading_files
+), heads AS (
+  SELECT file_name, fields AS names FROM split WHERE line_no = 1
+), scanned AS (
+  SELECT s.file_name, s.line_no,
+         {_field('id')} AS id, {_field('room_id/id')} AS room_id, {_field('noted_date')} AS noted_date,
+         {_field('temp')} AS temp, {_field('out/in')} AS out_in
+  FROM split s JOIN heads h USING (file_name) WHERE s.line_no > 1
+), checked AS (
+  SELECT *,
+         temp IS NULL OR regexp_full_match(temp, '[+-]?[0-9]+(\\.[0-9]+)?') AS temp_ok,
+         noted_date IS NULL OR (regexp_full_match(noted_date, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}')
+                                AND try_strptime(noted_date, '%d-%m-%Y %H:%M') IS NOT NULL) AS date_ok
+  FROM scanned
+)
+"""
+
+CSV_SCAN_READINGS_SQL = SCANNED_LINES_CTE + """
+SELECT file_name, line_no, id, room_id, noted_date, temp, out_in FROM scanned
+"""
+
+READING_FILE_ERRORS_SQL = SCANNED_LINES_CTE + """
+SELECT file_name, line_no, 'temp' AS field, temp AS value FROM checked WHERE NOT temp_ok
+UNION ALL
+SELECT file_name, line_no, 'noted_date', noted_date FROM checked WHERE NOT date_ok
+"""
+
+INGEST_READING_FILES_SQL = SCANNED_LINES_CTE + """
+SELECT file_name, line_no, id, room_id, try_strptime(noted_date, '%d-%m-%Y %H:%M') AS noted_at,
+       CAST(temp AS DOUBLE) AS temp, out_in
+FROM checked WHERE temp_ok AND date_ok
+"""
