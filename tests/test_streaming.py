@@ -75,3 +75,34 @@ def test_invalid_value_stops_the_stream(spark, scratch_dir):
     land(spark, src, [[("a", "R1", "1-7-2024 9:5", "12d", "out")]])
     with pytest.raises(Exception):
         stream_daily_means(read_raw_stream(spark, src + "/*"), out, ckpt).awaitTermination()
+
+
+def test_reading_files_stream_matches_batch_ingest(spark, scratch_dir):
+    from thermalake.plans.ingest import line_errors, scan_reading_lines, typed_lines
+    from thermalake.streaming.files import ingested_readings, quarantined_fields, read_landed_files, stream_reading_files
+
+    # Made-up uploads; the second round repeats a file under a retry name.
+    first = {
+        "gw/a.csv": 'id,temp,room_id/id,noted_date,out/in\nr1,20.5,"Room 1, east",1-7-2024 9:5,In\nr2,12d,R,1-7-2024 9:6,in\n',
+        "gw/b.csv": "out/in,noted_date,id,temp,room_id/id\nout,31-02-2024 07:15,r3,7,R\n",
+    }
+    second = {"gw/a_retry.csv": first["gw/a.csv"]}
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+
+    def land(files):
+        for name, text in files.items():
+            os.makedirs(os.path.dirname(os.path.join(landing, name)), exist_ok=True)
+            with open(os.path.join(landing, name), "w") as f:
+                f.write(text)
+
+    land(first)
+    stream_reading_files(read_landed_files(spark, landing, files_per_batch=1), out, ckpt).awaitTermination()
+    land(second)
+    stream_reading_files(read_landed_files(spark, landing, files_per_batch=1), out, ckpt).awaitTermination()
+
+    rows = [(n, i + 1, line) for n, t in {**first, **second}.items() for i, line in enumerate(t.rstrip("\n").split("\n"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    scanned = scan_reading_lines(lines)
+    assert as_set(ingested_readings(spark, out)) == as_set(typed_lines(scanned))
+    assert as_set(quarantined_fields(spark, out)) == as_set(line_errors(scanned))
+    assert ingested_readings(spark, out).count() == 2

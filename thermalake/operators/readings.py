@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermalake.functions.labels import normalize_label
 from thermalake.functions.missing import null_if_missing
-from thermalake.functions.parse import day_first_time, decimal_text_ok, day_first_time_ok, to_decimal, to_double
+from thermalake.functions.parse import day_first_time, to_decimal, to_double
 
 RAW_COLUMNS = ("id", "room_id", "noted_date", "temp", "out_in")
 INDOOR = "in"
@@ -38,14 +38,6 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def reading_checks(raw: DataFrame) -> list:
-    """Per-row validity flags of the two strictly parsed columns."""
-    return [
-        (~decimal_text_ok("temp")).alias("bad_temp"),
-        (~day_first_time_ok("noted_date")).alias("bad_noted_date"),
-    ]
-
-
 def indoor(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("label") == INDOOR)
 

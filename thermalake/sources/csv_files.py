@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.functions.csvtext import csv_header
 
 
 def _relative(path_col, root: str):
@@ -56,7 +55,3 @@ def read_written_csv(spark: SparkSession, path: str, header: Sequence[str], line
         is_header = is_header & (F.col(f"c{i}") == F.lit(name))
     data = rows.where(~F.coalesce(is_header, F.lit(False)))
     return data.select(*[F.coalesce(F.col(f"c{i}"), F.lit("")).alias(name) for i, name in enumerate(header)])
-
-
-def header_line(header: Sequence[str]) -> str:
-    return csv_header(list(header))
