@@ -96,3 +96,14 @@ def test_readings_job_reports_rows_and_writes_three_files(spark, scratch_dir):
     assert sorted(os.listdir(scratch_dir)) == ["clean.csv", "coldest_5.csv", "hottest_5.csv"]
     hot = "".join(open(os.path.join(scratch_dir, "hottest_5.csv", f)).read() for f in sorted(os.listdir(os.path.join(scratch_dir, "hottest_5.csv"))) if f.startswith("part-"))
     assert hot == "date,temp\n2024-07-03,23.0\n2024-07-02,22.0\n2024-07-01,21.0\n"
+
+
+def test_clean_job_validates_outdoor_rows_before_writing(spark, scratch_dir):
+    import os
+
+    from thermalake.plans.readings import run_clean_readings
+
+    df = raw(spark, [("a", "r", "1-7-2024 0:0", "20", "in"), ("b", "r", "1-7-2024 0:1", "0x1F", "Out")])
+    with pytest.raises(InvalidValuesError):
+        run_clean_readings(df, scratch_dir)
+    assert os.listdir(scratch_dir) == []

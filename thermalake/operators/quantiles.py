@@ -59,13 +59,31 @@ def exact_percentiles(
     """
     if len(probs) != len(names):
         raise ValueError("one name per probability is required")
-    keys = list(by)
-    counts = materialize(
+    counts = materialize(value_counts(df, value, by), "value-counts")
+    return percentiles_of_counts(counts, probs, names, by, buckets, accuracy, buffer_limit)
+
+
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, _v, _c``: each group's distinct non-null values with their counts (map-side combined)."""
+    return (
         df.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c")),
-        "value-counts",
+        .groupBy(*by, F.col(value).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
+
+
+def percentiles_of_counts(
+    counts: DataFrame,
+    probs: Sequence[float],
+    names: Sequence[str],
+    by: Sequence[str] = (),
+    buckets: int = 64,
+    accuracy: int = 10_000,
+    buffer_limit: int = DISTINCT_BUFFER_LIMIT,
+) -> DataFrame:
+    """Exact percentiles from a written ``*by, _v, _c`` table (see ``value_counts``)."""
+    keys = list(by)
+    counts = counts.select(*keys, "_v", "_c")
     widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if widest <= buffer_limit:
         return _percentiles_in_buffer(counts, keys, probs, names)

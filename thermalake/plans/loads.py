@@ -26,7 +26,6 @@ from thermalake.operators.loads import (
     replace_window,
     validated_batch,
 )
-from thermalake.operators.validate import require_valid_readings
 from thermalake.plans.readings import run_clean_typed
 
 DEFAULT_TABLE = "iot_temp_clean"
@@ -91,8 +90,8 @@ def conform_clean(kept: DataFrame) -> DataFrame:
 def clean_then_full_load(raw: DataFrame, out_dir: str, table: str = DEFAULT_TABLE) -> DataFrame:
     """The readings cleaning (writing ``clean.csv``) followed by a full load of the clean rows."""
     spark = raw.sparkSession
-    require_valid_readings(raw)
-    kept = run_clean_typed(raw, out_dir, validate=False)
+    # Every raw row is validated inside the cleaning's percentile pass, before any file or table changes.
+    kept = run_clean_typed(raw, out_dir, validate=True)
     ensure_table(spark, table)
     full_refresh(conform_clean(kept), table)
     return read_target(spark, table)
@@ -102,8 +101,7 @@ def clean_then_incremental_load(raw: DataFrame, out_dir: str, table: str = DEFAU
     """The readings cleaning followed by a window reload of the clean rows from the cutoff on."""
     spark = raw.sparkSession
     cutoff = cutoff_date(as_of, days_back)
-    require_valid_readings(raw)
-    kept = run_clean_typed(raw, out_dir, validate=False)
+    kept = run_clean_typed(raw, out_dir, validate=True)
     ensure_table(spark, table)
     replace_window(conform_clean(kept), table, cutoff)
     return read_target(spark, table)

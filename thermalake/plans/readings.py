@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.operators.quantiles import exact_percentiles
-from thermalake.operators.readings import clean_columns, indoor, typed_readings
+from thermalake.functions.parse import day_first_time_ok, decimal_text_ok
+from thermalake.operators.quantiles import exact_percentiles, percentiles_of_counts
+from thermalake.operators.readings import INDOOR, clean_columns, indoor, typed_readings
 from thermalake.operators.reports import COLDEST, HOTTEST, checked_daily, daily_extremes, ranked_days, report_lines
 from thermalake.operators.sinks import write_csv, write_ordered_report
-from thermalake.operators.validate import require_valid_readings
-from thermalake.session import run_folder
+from thermalake.operators.validate import InvalidValuesError
+from thermalake.session import materialize, run_folder
 from thermalake.sources.tables import read_table
 
 CLEAN_COLUMNS = ("id", "room_id", "noted_date", "temp", "out_in")
@@ -70,11 +71,44 @@ def run_daily_extremes(raw: DataFrame, out_dir: str, k: int = 5, validate: bool
     return reports
 
 
+def checked_clean_typed(typed: DataFrame, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
+    """``clean_typed`` with the validation of every row folded into the percentile pass.
+
+    All rows are compacted by their indoor temperature (non-indoor rows under a null key) together with
+    the counts of invalid temps and reading times, so one scan both validates and sizes the bounds.
+    """
+    bad_temp = ~decimal_text_ok("temp")
+    bad_date = ~day_first_time_ok("noted_date")
+    indoor_value = F.when(F.col("label") == INDOOR, F.col("temp_value"))
+    counts = materialize(
+        typed.groupBy(indoor_value.alias("_v")).agg(
+            F.count(F.lit(1)).alias("_c"),
+            F.count_if(bad_temp).alias("_bt"),
+            F.min(F.when(bad_temp, F.col("temp"))).alias("_bts"),
+            F.count_if(bad_date).alias("_bd"),
+            F.min(F.when(bad_date, F.col("noted_date"))).alias("_bds"),
+        ),
+        "indoor-counts",
+    )
+    check = counts.agg(F.sum("_bt"), F.min("_bts"), F.sum("_bd"), F.min("_bds")).first()
+    problems = []
+    if check[0]:
+        problems.append(f"{check[0]} invalid temp value(s), e.g. {check[1]!r}")
+    if check[2]:
+        problems.append(f"{check[2]} invalid noted_date value(s), e.g. {check[3]!r}")
+    if problems:
+        raise InvalidValuesError("; ".join(problems))
+    row = percentiles_of_counts(counts.where(F.col("_v").isNotNull()), [lower, upper], ["lo", "hi"]).first()
+    inside = indoor(typed)
+    if row["lo"] is None:
+        return inside.where(F.lit(False))
+    return inside.where(F.col("temp_value").between(F.lit(row["lo"]), F.lit(row["hi"])))
+
+
 def run_clean_typed(raw: DataFrame, out_dir: str, lower: float = 0.05, upper: float = 0.95, validate: bool = True) -> DataFrame:
     """Validate, then write ``clean.csv`` under ``out_dir``; returns the kept typed rows."""
-    if validate:
-        require_valid_readings(raw)
-    kept = clean_typed(typed_readings(raw), lower, upper)
+    typed = typed_readings(raw)
+    kept = checked_clean_typed(typed, lower, upper) if validate else clean_typed(typed, lower, upper)
     write_csv(clean_columns(kept), f"{out_dir}/clean.csv", CLEAN_COLUMNS, CLEAN_HEADER, line_sep="\n")
     return kept
 
