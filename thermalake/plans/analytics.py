@@ -14,11 +14,11 @@ from thermalake.functions.parse import day_first_time, day_first_time_ok, decima
 from thermalake.operators import aggregates as agg
 from thermalake.operators.clip import sigma_clip_conditions, within_passes
 from thermalake.operators.quality import duplicate_rows, label_variants, quality_report
-from thermalake.operators.quantiles import approx_percentiles, exact_percentiles
+from thermalake.operators.quantiles import approx_percentiles, exact_percentiles, percentiles_of_counts
 from thermalake.operators.reports import checked_daily
 from thermalake.operators.readings import clean_columns, indoor, room_of, typed_readings
 from thermalake.operators.validate import require_valid_readings, strict_column
-from thermalake.plans.readings import percentile_bounds, raw_readings
+from thermalake.plans.readings import checked_indoor_counts, percentile_bounds, raw_readings
 
 
 REPORT_DIGITS = 6
@@ -146,9 +146,11 @@ def room_percentile_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The bounds table has one row per room; the join is left to adaptive execution, which broadcasts it
     when its measured size is small and otherwise splits a hot room's partition (skew join).
     """
-    typed = _checked(spark, data_dir)
+    typed = _typed(spark, data_dir)
+    # Validation of every row rides in the per-room counting pass.
+    counts = checked_indoor_counts(typed, {"room_key": room_of()})
+    bounds = percentiles_of_counts(counts, [0.05, 0.95], ["lo", "hi"], by=["room_key"])
     inside = indoor(typed).withColumn("room_key", room_of()).where(F.col("room_key").isNotNull())
-    bounds = exact_percentiles(inside, "temp_value", [0.05, 0.95], ["lo", "hi"], by=["room_key"])
     kept = inside.join(bounds, "room_key").where(F.col("temp_value").between(F.col("lo"), F.col("hi")))
     return clean_columns(kept)
 

@@ -71,17 +71,20 @@ def run_daily_extremes(raw: DataFrame, out_dir: str, k: int = 5, validate: bool
     return reports
 
 
-def checked_clean_typed(typed: DataFrame, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
-    """``clean_typed`` with the validation of every row folded into the percentile pass.
+def checked_indoor_counts(typed: DataFrame, by: dict | None = None) -> DataFrame:
+    """Written ``*by, _v, _c`` counts of indoor temperatures, with every row validated in the same pass.
 
-    All rows are compacted by their indoor temperature (non-indoor rows under a null key) together with
-    the counts of invalid temps and reading times, so one scan both validates and sizes the bounds.
+    All rows are grouped: rows that are not indoor (or lack a ``by`` key) fall under null keys, so the
+    counts of invalid temps and reading times cover the whole input. Raises ``InvalidValuesError``
+    before anything else happens; returns only the indoor groups.
     """
+    by = by or {}
+    is_indoor = F.col("label") == INDOOR
+    keys = {name: F.when(is_indoor, col) for name, col in by.items()}
     bad_temp = ~decimal_text_ok("temp")
     bad_date = ~day_first_time_ok("noted_date")
-    indoor_value = F.when(F.col("label") == INDOOR, F.col("temp_value"))
     counts = materialize(
-        typed.groupBy(indoor_value.alias("_v")).agg(
+        typed.groupBy(*[c.alias(n) for n, c in keys.items()], F.when(is_indoor, F.col("temp_value")).alias("_v")).agg(
             F.count(F.lit(1)).alias("_c"),
             F.count_if(bad_temp).alias("_bt"),
             F.min(F.when(bad_temp, F.col("temp"))).alias("_bts"),
@@ -98,7 +101,15 @@ def checked_clean_typed(typed: DataFrame, lower: float = 0.05, upper: float = 0.
         problems.append(f"{check[2]} invalid noted_date value(s), e.g. {check[3]!r}")
     if problems:
         raise InvalidValuesError("; ".join(problems))
-    row = percentiles_of_counts(counts.where(F.col("_v").isNotNull()), [lower, upper], ["lo", "hi"]).first()
+    present = F.col("_v").isNotNull()
+    for name in keys:
+        present = present & F.col(name).isNotNull()
+    return counts.where(present).select(*keys, "_v", "_c")
+
+
+def checked_clean_typed(typed: DataFrame, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
+    """``clean_typed`` with the validation of every row folded into the percentile pass."""
+    row = percentiles_of_counts(checked_indoor_counts(typed), [lower, upper], ["lo", "hi"]).first()
     inside = indoor(typed)
     if row["lo"] is None:
         return inside.where(F.lit(False))
