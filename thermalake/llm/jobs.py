@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.llm import mixing, quality_rules, secret_scan, sharding, token_counts
+from thermalake.llm import mixing, near_duplicates, quality_rules, secret_scan, sharding, token_counts, token_files
 from thermalake.llm.words import text_of, word_count
 from thermalake.session import checkpoint_dir
 
+#: The id that ends each document in the token files.
+END_ID = 2
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -42,6 +45,11 @@ def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document at a similarity of 0.85 or more."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
 def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document; the run starts a ledger of its own in the checkpoint folder."""
     ledger = f"{checkpoint_dir(spark)}/secret-ledger-{uuid.uuid4().hex[:12]}"
@@ -56,3 +64,16 @@ def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and the verdict on every document."""
     return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents and read the files back: each document's place and a checksum."""
+    return written_tokens(_table(spark, data_dir, "documents"))
+
+
+def written_tokens(docs: DataFrame) -> DataFrame:
+    """The place, length and checksum of every document, read from token files written to the checkpoint folder."""
+    path = f"{checkpoint_dir(docs.sparkSession)}/token-files-{uuid.uuid4().hex[:12]}"
+    token_files.write_token_files(docs, path, byte_bpe_path(), END_ID)
+    stored = token_files.read_token_files(docs.sparkSession, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
