@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.llm import mixing, near_duplicates, quality_rules, secret_scan, sharding, token_counts, token_files
+from thermalake.llm import decontamination, mixing, near_duplicates, quality_rules, secret_scan, sharding, token_counts, token_files
 from thermalake.llm.words import text_of, word_count
 from thermalake.session import checkpoint_dir
 
@@ -50,6 +50,12 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item found in a document, with its place and similarity."""
+    leaks = decontamination.benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.drop("text_key")
+
+
 def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document; the run starts a ledger of its own in the checkpoint folder."""
     ledger = f"{checkpoint_dir(spark)}/secret-ledger-{uuid.uuid4().hex[:12]}"
