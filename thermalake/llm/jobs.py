@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.llm import decontamination, mixing, near_duplicates, quality_rules, secret_scan, sharding, token_counts, token_files
+from thermalake.llm import decontamination, mixing, near_duplicates, quality_rules, secret_scan, sharding, token_counts, token_files, toxicity
 from thermalake.llm.words import text_of, word_count
 from thermalake.session import checkpoint_dir
 
@@ -50,6 +50,11 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def judge_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, from a chain trained on the labelled ones, and whether it is kept."""
+    return toxicity.judge_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")).drop("text_key")
+
+
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item found in a document, with its place and similarity."""
     leaks = decontamination.benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
