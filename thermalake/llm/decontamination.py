@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermalake.llm.joins import small_side
 from thermalake.llm.words import let, text_of
 from thermalake.session import materialize
 
@@ -50,11 +51,6 @@ def _numbered(hashes: Column) -> Column:
     return F.transform(hashes, lambda h, i: F.struct(h.alias("h"), F.size(F.filter(F.slice(hashes, 1, i), lambda x: x == h)).alias("n")))
 
 
-def _if_small(side: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``side``, a written table, if it has no more than ``rows`` rows; else Spark shuffles both sides."""
-    return F.broadcast(side) if side.count() <= rows else side
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_percent: int = 80, broadcast_rows: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``text_key``, ``word_start``, ``n_words`` and ``similarity`` for each item in a document.
 
@@ -69,11 +65,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_percent: int =
     keyed = docs.select("doc_id", F.xxhash64(text_of()).alias("text_key"), text_of().alias("text"))
     texts = keyed.select("text_key", plain_words(F.col("text")).alias("words"))
     shingles = texts.select("text_key", F.posexplode(shingle_hashes(F.col("words"))).alias("at", "shingle"))
-    hits = shingles.join(_if_small(materialize(places, "item-shingles"), broadcast_rows), "shingle")
+    hits = shingles.join(small_side(materialize(places, "item-shingles"), broadcast_rows), "shingle")
     starts = hits.select("text_key", "length", F.greatest(F.col("at") - F.col("at_item"), F.lit(0)).alias("word_start")).distinct()
     starts = materialize(starts.groupBy("text_key").agg(F.collect_list(F.struct("word_start", "length")).alias("windows")), "windows")
 
-    found = keyed.select("text_key", "text").join(_if_small(starts, broadcast_rows), "text_key").distinct()
+    found = keyed.select("text_key", "text").join(small_side(starts, broadcast_rows), "text_key").distinct()
     windows = found.select("text_key", plain_words(F.col("text")).alias("words"), "windows").select("text_key", "words", F.explode("windows").alias("w"))
     windows = windows.select("text_key", "w.word_start", "w.length", F.slice("words", F.col("w.word_start") + 1, F.col("w.length")).alias("part"))
     windows = materialize(windows.select("text_key", "word_start", "length", fingerprint(F.col("part")).alias("print"), shingle_hashes(F.col("part")).alias("shingles")), "prints")
@@ -91,11 +87,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_percent: int =
     best = F.max(F.struct((F.col("shared") / F.col("either")).alias("similarity"), (-F.col("word_start")).alias("back"), "length"))
     leaks = sized.where(100 * F.col("shared") >= least_percent * F.col("either")).groupBy("text_key", "item_id").agg(best.alias("best"))
     leaks = materialize(leaks, "leaks")
-    named = keyed.select("doc_id", "text_key").join(_if_small(leaks, broadcast_rows), "text_key")
+    named = keyed.select("doc_id", "text_key").join(small_side(leaks, broadcast_rows), "text_key")
     return named.select("doc_id", "item_id", "text_key", (-F.col("best.back")).alias("word_start"), F.col("best.length").alias("n_words"), "best.similarity")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
     leaks = materialize(benchmark_leaks(docs, benchmark, **options).select(F.col("text_key").alias("_leak")).distinct(), "leaking-texts")
-    return docs.join(_if_small(leaks, 1_000_000), F.xxhash64(text_of(docs["text"])) == F.col("_leak"), "left_anti")
+    return docs.join(small_side(leaks), F.xxhash64(text_of(docs["text"])) == F.col("_leak"), "left_anti")

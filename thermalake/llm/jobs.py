@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.llm import decontamination, mixing, near_duplicates, quality_rules, secret_scan, sharding, token_counts, token_files, toxicity
+from thermalake.llm import decontamination, mixing, near_duplicates, personal_data, quality_rules, secret_scan, sharding, token_counts, token_files, toxicity
 from thermalake.llm.words import text_of, word_count
 from thermalake.session import checkpoint_dir
 
@@ -72,6 +72,15 @@ def scan_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(base, rules), 256).alias("base_sha256"), secret_scan.span_text(F.col("findings"), rules).alias("spans"))
 
 
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it lies."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    kinds = F.col("base.kind_no")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
+    every = F.array_sort(F.concat("base", "added"))
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"), personal_data.span_text(every).alias("spans"))
+
+
 def judge_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and the verdict on every document."""
     return quality_rules.judge_quality(_table(spark, data_dir, "documents"))

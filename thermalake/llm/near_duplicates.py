@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermalake.llm.components import connected_components
+from thermalake.llm.joins import small_side
 from thermalake.llm.shingles import overlaps, shingle_sets
 from thermalake.llm.spans import mix
 from thermalake.llm.words import text_of
@@ -95,13 +96,16 @@ def _in_blocks(members: DataFrame, block_sets: int, block_shingles: int) -> Data
     return members.withColumn("n_blocks", n).withColumn("own", own).withColumn("task", F.explode(pairs))
 
 
-def near_duplicates(docs: DataFrame, least_percent: int = 85, block_sets: int = 1024, block_shingles: int = 1_000_000) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, least_percent: int = 85, block_sets: int = 1024, block_shingles: int = 1_000_000, broadcast_keys: int = 4_000_000
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
     Documents are linked when 100 * shared >= ``least_percent`` * all shingles of both; ``component_id`` is the
     smallest ``doc_id`` that links lead to, and ``kept`` marks the document with that id. Texts without words
     are linked with nothing. Null ids never name a component: such a document has its group's smallest id, or
-    null if there is none, and isn't kept. Repeated rows keep a row each.
+    null if there is none, and isn't kept. Repeated rows keep a row each. Up to ``broadcast_keys`` candidate
+    texts are picked by a broadcast of their 8-byte keys; more are picked by a shuffle.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     given = docs.select("doc_id", F.xxhash64(text_of()).alias("text_key"), "text")
@@ -117,7 +121,8 @@ def near_duplicates(docs: DataFrame, least_percent: int = 85, block_sets: int =
     buckets = buckets.groupBy("who_0", "who_1", "n", "total").agg(F.min("bucket").alias("bucket")).select("bucket", "n", "total")
     work = _in_blocks(members.join(buckets, "bucket"), block_sets, block_shingles).select("bucket", "task", "node", "text_key")
     work = materialize(work, "buckets")
-    texts = docs.select(F.xxhash64(text_of()).alias("text_key"), text_of().alias("text")).join(work, "text_key", "left_semi").distinct()
+    wanted = small_side(materialize(work.select("text_key").distinct(), "wanted-texts"), broadcast_keys)
+    texts = docs.select(F.xxhash64(text_of()).alias("text_key"), text_of().alias("text")).join(wanted, "text_key", "left_semi").distinct()
     links = work.join(texts, "text_key").select("bucket", "task", "node", "text").groupBy("bucket", "task").applyInArrow(_links(least_percent), "a long, b long")
     groups = connected_components(materialize(links.distinct(), "links"))
 
@@ -127,3 +132,16 @@ def near_duplicates(docs: DataFrame, least_percent: int = 85, block_sets: int =
     joined = sketches.select("doc_id", *same).join(named, same, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """One row of each group of near duplicates, with its own columns.
+
+    Rows are numbered first, so that one stays even where ids repeat or are null. Texts without words are in no
+    group and all stay.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*columns).alias("_doc")), "numbered-documents")
+    judged = near_duplicates(rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text")), **options)
+    gone = materialize(judged.where(~F.col("kept") & (F.col("n_shingles") > 0)).select(F.col("doc_id").alias("_row")), "near-copies")
+    return rows.join(small_side(gone), "_row", "left_anti").select("_doc.*")

@@ -73,7 +73,7 @@ def write_token_files(
     """Write the dataset of ``docs`` to ``path``, which must not exist.
 
     ``tokenizer`` is a tokenizers JSON file that every executor can read. The dictionary alone is fitted on a
-    sample: the first ``sample_chars`` characters of ``sample_docs`` documents taken by a hash. Null texts are
+    sample: the first ``sample_chars`` characters of about ``sample_docs`` documents taken by a hash. Null texts are
     empty and consist of the end id; repeated rows are stored each.
     """
     spark = docs.sparkSession
@@ -83,8 +83,9 @@ def write_token_files(
         data = train_dictionary(serialised, dictionary_bytes)
         yield pa.RecordBatch.from_pydict({"hash": [hashlib.sha256(data).hexdigest()], "bytes": [data]})
 
-    picked = docs.select(F.xxhash64("doc_id", text_of()).alias("pick"), F.substring(text_of(), 1, sample_chars).alias("text"))
-    sample = picked.orderBy("pick", "text").limit(sample_docs).select("text")
+    one_in = max(1, docs.count() // sample_docs)
+    picked = docs.where(F.pmod(F.xxhash64("doc_id", text_of()), F.lit(one_in)) == 0).limit(2 * sample_docs)
+    sample = picked.select(F.substring(text_of(), 1, sample_chars).alias("text"))
     sample.coalesce(1).mapInArrow(train, "hash string, bytes binary").write.parquet(f"{path}/dictionary")
     trained = _dictionary(spark, path)
 
