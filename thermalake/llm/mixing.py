@@ -61,6 +61,8 @@ def split_quotas(quotas: np.ndarray, n_shards: int, rng: np.random.Generator) ->
 
 def _partial_pass(sizes: np.ndarray, order: np.ndarray, wanted: float) -> list[int]:
     """Blocks, in permuted order, whose sizes come closest to ``wanted`` without a search."""
+    if wanted < 1:
+        return []
     chosen, left = [], wanted
     for b in order:
         if sizes[b] <= left:

@@ -93,7 +93,8 @@ def train_tagger(texts: DataFrame, most_windows: int = 6000) -> bytes:
         x, y = (np.concatenate([np.zeros((0, width), np.int64), *a])[:most_windows] for a in (seen, labels))
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(tagger.train(x, y, len(KINDS) + 1))]})
 
-    return bytes(texts.coalesce(1).mapInArrow(fit, "model binary").first().model)
+    trained = texts.coalesce(1).mapInArrow(fit, "model binary").first()
+    return bytes(trained.model) if trained else pickle.dumps(tagger.new_weights(len(KINDS) + 1))
 
 
 def _joined(text: str, starts: np.ndarray, labels: np.ndarray, base: list[Span]) -> list[Span]:
@@ -125,7 +126,9 @@ def find_personal_data(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     tagger is trained on up to ``sample_docs`` documents that hold a digit or at-sign; all texts are searched
     whole. Null texts hold nothing; repeated rows keep a row each.
     """
-    telling = docs.select(text_of().alias("text")).where(F.regexp_like("text", F.lit("[0-9@]")))
+    one_in = max(1, docs.count() // (10 * sample_docs))  # about one text in ten holds such a sign
+    picked = docs.where(F.pmod(F.xxhash64("doc_id", text_of()), F.lit(one_in)) == 0)
+    telling = picked.select(text_of().alias("text")).where(F.regexp_like("text", F.lit("[0-9@]")))
     model = train_tagger(telling.where(F.char_length("text") <= 20_000).limit(sample_docs))
     spans = pa.list_(pa.struct({"kind_no": pa.int32(), "start": pa.int64(), "end": pa.int64()}))
 

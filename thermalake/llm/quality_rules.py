@@ -20,10 +20,10 @@ from thermalake.session import materialize
 
 @dataclass(frozen=True)
 class Measure:
-    """A share of a text; values up to ``tolerance`` are never held against a document."""
+    """A share of a text (an SQL expression); values up to ``tolerance`` are never held against a document."""
 
     name: str
-    value: Column
+    share: str
     tolerance: float
 
 
@@ -69,10 +69,10 @@ def repeated_words(words: Column, width: int = 3) -> Column:
 
 
 MEASURES = (
-    Measure("symbols", F.col("n_symbols") / F.col("n_words"), 0.1),
-    Measure("word_length", F.col("word_chars") / F.col("n_words"), 12.0),
-    Measure("dup_lines", F.col("n_dup_lines") / F.col("n_words"), 0.05),
-    Measure("repeats", F.col("n_repeat_words") / F.col("n_words"), 0.2),
+    Measure("symbols", "n_symbols / n_words", 0.1),
+    Measure("word_length", "word_chars / n_words", 12.0),
+    Measure("dup_lines", "n_dup_lines / n_words", 0.05),
+    Measure("repeats", "n_repeat_words / n_words", 0.2),
 )
 
 _STEP = math.log(1.04)
@@ -93,7 +93,7 @@ def sketch_limits(features: DataFrame, least_docs: int = 200, spread: float = 4.
     Returns ``lang``, ``source`` and a column for each measure. A group with under ``least_docs`` documents
     takes the limits of its language, and a language with so few those of all documents.
     """
-    pairs = F.array(*[F.struct(F.lit(i).alias("measure"), _bucket(m.value).alias("bucket")) for i, m in enumerate(MEASURES)])
+    pairs = F.array(*[F.struct(F.lit(i).alias("measure"), _bucket(F.expr(m.share)).alias("bucket")) for i, m in enumerate(MEASURES)])
     sketches = features.where("n_words > 0").select("lang", "source", F.explode(pairs).alias("x")).groupBy("lang", "source", "x.measure", "x.bucket").count()
     sketches = materialize(sketches, "quality-sketches")
 
@@ -133,7 +133,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     within = F.lit(True)
     for m in MEASURES:
-        within &= m.value <= F.col("limits")[m.name]
+        within &= F.expr(m.share) <= F.col("limits")[m.name]
     joined = features.join(limits, features["lang"].eqNullSafe(limits["_lang"]) & features["source"].eqNullSafe(limits["_source"]), "left")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return joined.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept"))

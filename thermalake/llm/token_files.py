@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -140,7 +140,8 @@ def write_token_files(
 
 
 def _dictionary(spark: SparkSession, path: str):
-    return spark.read.parquet(f"{path}/dictionary").first()
+    # Without documents nothing is trained, and nothing will be decompressed.
+    return spark.read.schema("hash string, bytes binary").parquet(f"{path}/dictionary").first() or Row(hash="", bytes=bytes(64))
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:

@@ -147,7 +147,11 @@ def train_chain(labelled: DataFrame, categories: list[str], n_features: int = 25
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(chain)]})
 
     given = labelled.select(F.lower(text_of()).alias("text"), fold.alias("fold"), *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in categories])
-    return bytes(given.coalesce(1).mapInArrow(train, "model binary").first().model)
+    trained = given.coalesce(1).mapInArrow(train, "model binary").first()
+    if trained is None:
+        none = np.zeros(0, np.int64)
+        return pickle.dumps(fit_chain(none, none, np.zeros((0, len(categories)), bool), none, n_features))
+    return bytes(trained.model)
 
 
 def score_documents(docs: DataFrame, model: bytes, categories: list[str]) -> DataFrame:
