@@ -10,7 +10,7 @@ from thermalake.operators.quantiles import approx_percentiles, exact_percentiles
 
 
 # Every case runs both ways: the in-buffer percentile and the range-bucket plan for very many distinct values.
-PATHS = pytest.mark.parametrize("limit", [0, 1_000_000], ids=["ranges", "buffer"])
+PATHS = pytest.mark.parametrize("limit", [1, 3, 100_000])
 
 
 def brute(values, q):
@@ -30,7 +30,7 @@ def brute(values, q):
 )
 def test_known_percentiles(spark, values, lo, hi, limit):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    row = exact_percentiles(df, "v", [0.05, 0.95], ["lo", "hi"], buckets=4, buffer_limit=limit).first()
+    row = exact_percentiles(df, "v", [0.05, 0.95], ["lo", "hi"], range_values=limit).first()
     assert row["n"] == len(values)
     assert row["lo"] == pytest.approx(lo, abs=1e-12)
     assert row["hi"] == pytest.approx(hi, abs=1e-12)
@@ -40,14 +40,14 @@ def test_known_percentiles(spark, values, lo, hi, limit):
 def test_equal_neighbours_give_the_exact_value(spark, limit):
     values = [1.1] * 50 + [2.2] * 50
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    row = exact_percentiles(df, "v", [0.05, 0.95, 0.5], ["a", "b", "c"], buckets=8, buffer_limit=limit).first()
+    row = exact_percentiles(df, "v", [0.05, 0.95, 0.5], ["a", "b", "c"], range_values=limit).first()
     assert row["a"] == 1.1 and row["b"] == 2.2
 
 
 @PATHS
 def test_empty_input(spark, limit):
     df = spark.createDataFrame([(None,)], "v double")
-    row = exact_percentiles(df, "v", [0.05, 0.95], ["lo", "hi"], buffer_limit=limit).collect()
+    row = exact_percentiles(df, "v", [0.05, 0.95], ["lo", "hi"], range_values=limit).collect()
     assert len(row) == 1 and row[0]["n"] == 0 and row[0]["lo"] is None and row[0]["hi"] is None
 
 
@@ -60,7 +60,7 @@ def test_grouped_matches_brute_force_with_a_hot_group(spark, limit):
             rows.append((g, round(rnd.gauss(20, 5), rnd.choice([0, 1, 2]))))
     rows += [("a", None), (None, 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_percentiles(df, "v", [0.05, 0.5, 0.95], ["p05", "p50", "p95"], by=["g"], buckets=16, buffer_limit=limit).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, "v", [0.05, 0.5, 0.95], ["p05", "p50", "p95"], by=["g"], range_values=limit).collect()}
     for g in ("hot", "a", "b", "c", None):
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g]["n"] == len(vals)
@@ -73,7 +73,7 @@ def test_result_does_not_depend_on_partitioning(spark):
     rows = [(rnd.randint(0, 500) / 4,) for _ in range(2000)]
     df = spark.createDataFrame(rows, "v double")
     a = exact_percentiles(df.repartition(1), "v", [0.05, 0.95], ["lo", "hi"]).first()
-    b = exact_percentiles(df.repartition(13), "v", [0.05, 0.95], ["lo", "hi"], buckets=5, buffer_limit=0).first()
+    b = exact_percentiles(df.repartition(13), "v", [0.05, 0.95], ["lo", "hi"], range_values=2).first()
     assert (a["lo"], a["hi"]) == (b["lo"], b["hi"])
 
 
@@ -89,7 +89,7 @@ def test_approx_within_rank_error(spark):
 
 def test_range_plan_has_no_python_and_no_single_buffer_percentile(spark):
     df = spark.range(100).select((F.col("id") % 7).cast("double").alias("v"))
-    plan = exact_percentiles(df, "v", [0.05], ["p"], buffer_limit=0)._jdf.queryExecution().executedPlan().toString()
+    plan = exact_percentiles(df, "v", [0.05], ["p"], range_values=2)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "percentile(" not in plan.replace("percentile_approx", "")
 
@@ -103,7 +103,7 @@ def test_range_plan_has_no_python_and_no_single_buffer_percentile(spark):
 def test_percentiles_match_numpy(spark, ints, q, limit):
     values = [i / 4 for i in ints]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    row = exact_percentiles(df, "v", [q], ["p"], buckets=3, buffer_limit=limit).first()
+    row = exact_percentiles(df, "v", [q], ["p"], range_values=limit).first()
     assert row["p"] == pytest.approx(brute(values, q), rel=1e-12, abs=1e-12)
 
 

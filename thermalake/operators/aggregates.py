@@ -119,11 +119,12 @@ def rolling_daily_mean(typed: DataFrame, days: int = 7) -> DataFrame:
         .groupBy("day")
         .agg(F.sum("temp_exact").alias("s"), F.count("temp_value").alias("n"))
     )
-    spread = daily.select(
-        F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("day"), "s", "n"
+    spread = daily.select("day", "s", "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("after"))
+    rolled = spread.groupBy(F.date_add("day", F.col("after")).alias("day")).agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.min("after").alias("nearest")
     )
-    rolled = spread.groupBy("day").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    return rolled.join(daily.select("day"), "day", "left_semi").select(
+    # Days without readings of their own only received those of earlier days.
+    return rolled.where("nearest = 0").select(
         F.date_format("day", "yyyy-MM-dd").alias("date"),
         F.col("n").alias("readings_7d"),
         (F.col("s") / F.col("n")).alias("temp_7d"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from thermalake.session import materialize
 
 
-def sigma_clip_conditions(values: DataFrame, value: str, k: float = 3.0, max_passes: int = 10_000) -> list[tuple[float, float]]:
+def sigma_clip_conditions(values: DataFrame, value: str, k: float = 3.0) -> list[tuple[float, float]]:
     """``(mean, std)`` of every pass that removed something, in order."""
     counts = materialize(
         values.where(F.col(value).isNotNull())
@@ -24,7 +24,7 @@ def sigma_clip_conditions(values: DataFrame, value: str, k: float = 3.0, max_pas
     )
     passes: list[tuple[float, float]] = []
     keep: Column = F.lit(True)
-    for _ in range(max_passes):
+    while True:
         remaining = counts.where(keep)
         stats = remaining.agg(F.sum("c").alias("n"), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("m")).first()
         if not stats["n"]:

@@ -5,13 +5,10 @@ linearly interpolated between neighbours (the definition pandas and numpy use by
 
 1. The input is compacted to ``(group, value, count)`` (partial aggregation runs map-side) and written
    once to the checkpoint folder, so the raw rows are scanned exactly once.
-2. When no group has more than ``buffer_limit`` distinct values, Spark's exact ``percentile`` with the
-   counts as frequencies finishes the job: its buffer per group holds one entry per distinct value,
-   a size just measured.
-3. Otherwise each group's distinct values are cut into ``buckets`` ranges with a mergeable quantile
-   sketch; rows are counted per range; the running totals locate the ranges holding the needed ranks;
-   only those ranges are sorted. A single sort then sees about ``distinct values / buckets`` values,
-   whatever the skew.
+2. Each group's distinct values are cut into ranges with a mergeable quantile sketch; rows are counted per
+   range; the running totals locate the ranges holding the needed ranks; only those ranges are sorted. The
+   number of ranges grows with the distinct values, so that a single sort sees about ``range_values`` of
+   them, and doesn't affect the result.
 """
 
 from __future__ import annotations
@@ -23,8 +20,6 @@ from pyspark.sql import functions as F
 
 from thermalake.session import materialize
 
-# Most distinct values one group may hold in a single aggregation buffer (about 16 bytes each).
-DISTINCT_BUFFER_LIMIT = 1_000_000
 
 def _ranks(n: Column, q: float) -> tuple[Column, Column, Column]:
     """1-based ranks of the lower and upper neighbour and the interpolation fraction for ``q``."""
@@ -48,9 +43,8 @@ def exact_percentiles(
     probs: Sequence[float],
     names: Sequence[str],
     by: Sequence[str] = (),
-    buckets: int = 64,
+    range_values: int = 100_000,
     accuracy: int = 10_000,
-    buffer_limit: int = DISTINCT_BUFFER_LIMIT,
 ) -> DataFrame:
     """Per group of ``by`` (or one row overall): ``*by, n, <names...>``.
 
@@ -60,7 +54,7 @@ def exact_percentiles(
     if len(probs) != len(names):
         raise ValueError("one name per probability is required")
     counts = materialize(value_counts(df, value, by), "value-counts")
-    return percentiles_of_counts(counts, probs, names, by, buckets, accuracy, buffer_limit)
+    return percentiles_of_counts(counts, probs, names, by, range_values, accuracy)
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -77,25 +71,14 @@ def percentiles_of_counts(
     probs: Sequence[float],
     names: Sequence[str],
     by: Sequence[str] = (),
-    buckets: int = 64,
+    range_values: int = 100_000,
     accuracy: int = 10_000,
-    buffer_limit: int = DISTINCT_BUFFER_LIMIT,
 ) -> DataFrame:
     """Exact percentiles from a written ``*by, _v, _c`` table (see ``value_counts``)."""
     keys = list(by)
     counts = counts.select(*keys, "_v", "_c")
     widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= buffer_limit:
-        return _percentiles_in_buffer(counts, keys, probs, names)
-    return _percentiles_by_range(counts, keys, probs, names, buckets, accuracy)
-
-
-def _percentiles_in_buffer(counts: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    out = counts.groupBy(*keys).agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"),
-        F.percentile("_v", [float(q) for q in probs], F.col("_c")).alias("_p"),
-    )
-    return out.select(*keys, "n", *[F.col("_p")[i].alias(name) for i, name in enumerate(names)])
+    return _percentiles_by_range(counts, keys, probs, names, 2 + widest // range_values, accuracy)
 
 
 def _percentiles_by_range(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermalake.functions.parse import day_first_time_ok, decimal_text_ok
 from thermalake.operators.aggregates import daily_mean
 from thermalake.operators.topk import bottom_k, top_k
-from thermalake.operators.validate import InvalidValuesError
+from thermalake.operators.validate import raise_if_bad
 from thermalake.session import materialize
 
 HOTTEST = "hottest"
@@ -39,23 +39,12 @@ def checked_daily(typed: DataFrame) -> DataFrame:
             F.count("temp_value").alias("readings"),
             F.count("day").alias("_dated"),
             F.count_if(bad_temp).alias("_bad_temp"),
-            F.min(F.when(bad_temp, F.col("temp"))).alias("_bad_temp_sample"),
             F.count_if(bad_date).alias("_bad_date"),
-            F.min(F.when(bad_date, F.col("noted_date"))).alias("_bad_date_sample"),
         ),
         "daily-checked",
     )
-    check = per_day.agg(
-        F.sum("_bad_temp").alias("t"), F.min("_bad_temp_sample").alias("ts"),
-        F.sum("_bad_date").alias("d"), F.min("_bad_date_sample").alias("ds"),
-    ).first()
-    problems = []
-    if check["t"]:
-        problems.append(f"{check['t']} invalid temp value(s), e.g. {check['ts']!r}")
-    if check["d"]:
-        problems.append(f"{check['d']} invalid noted_date value(s), e.g. {check['ds']!r}")
-    if problems:
-        raise InvalidValuesError("; ".join(problems))
+    check = per_day.agg(F.sum("_bad_temp"), F.sum("_bad_date")).first()
+    raise_if_bad(typed, {"temp": (check[0], bad_temp), "noted_date": (check[1], bad_date)})
     dated = per_day.where(F.col("_dated") > 0)
     return dated.select(F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
 

@@ -22,38 +22,30 @@ class InvalidValuesError(ValueError):
     """Raised when a batch holds values that the strict parsers reject."""
 
 
-def _raise_if_bad(row, checks: dict[str, tuple[str, str]]) -> None:
+def raise_if_bad(rows: DataFrame, bad: dict[str, tuple[int | None, Column]]) -> None:
+    """Fail if any count of ``bad`` (column name -> count of invalid values, their condition) isn't 0.
+
+    Only then is an example looked up in ``rows``: a text kept as an example would turn the counting hash
+    aggregate into a sort of all rows.
+    """
     problems = []
-    for name, (count_col, sample_col) in checks.items():
-        n = row[count_col] or 0
+    for name, (n, condition) in bad.items():
         if n:
-            problems.append(f"{n} invalid {name} value(s), e.g. {row[sample_col]!r}")
+            example = rows.where(condition).select(name).first()[0]
+            problems.append(f"{n} invalid {name} value(s), e.g. {example!r}")
     if problems:
         raise InvalidValuesError("; ".join(problems))
 
 
-def reading_problems(raw: DataFrame, temp: str = "temp", noted_date: str = "noted_date") -> DataFrame:
-    """One row: how many temp and noted_date values are invalid, with one example of each."""
-    bad_temp = ~decimal_text_ok(temp)
-    bad_date = ~day_first_time_ok(noted_date)
-    return raw.select(
-        F.count_if(bad_temp).alias("bad_temp"),
-        F.min(F.when(bad_temp, F.col(temp))).alias("bad_temp_sample"),
-        F.count_if(bad_date).alias("bad_noted_date"),
-        F.min(F.when(bad_date, F.col(noted_date))).alias("bad_noted_date_sample"),
-    )
-
-
 def require_valid_readings(raw: DataFrame, temp: str = "temp", noted_date: str = "noted_date") -> None:
     """Fail with InvalidValuesError when any temp or noted_date of any row is invalid."""
-    row = reading_problems(raw, temp, noted_date).first()
-    _raise_if_bad(
-        row,
-        {
-            "temp": ("bad_temp", "bad_temp_sample"),
-            "noted_date": ("bad_noted_date", "bad_noted_date_sample"),
-        },
-    )
+    require_valid(raw, {temp: ~decimal_text_ok(temp), noted_date: ~day_first_time_ok(noted_date)})
+
+
+def require_valid(rows: DataFrame, invalid: dict[str, Column]) -> None:
+    """Fail when any row meets the condition given for a column."""
+    counts = rows.select(*[F.count_if(condition) for condition in invalid.values()]).first()
+    raise_if_bad(rows, {name: (n, condition) for (name, condition), n in zip(invalid.items(), counts)})
 
 
 def require_valid_batch(batch: DataFrame, columns=("id", "room_id", "noted_date", "temp", "out_in")) -> None:
@@ -65,21 +57,7 @@ def require_valid_batch(batch: DataFrame, columns=("id", "room_id", "noted_date"
     missing_cols = [c for c in columns if c not in batch.columns]
     if missing_cols:
         raise InvalidValuesError(f"batch lacks column(s) {missing_cols}")
-    bad_temp = ~decimal_text_ok("temp")
-    bad_date = ~iso_date_ok("noted_date")
-    row = batch.select(
-        F.count_if(bad_temp).alias("bad_temp"),
-        F.min(F.when(bad_temp, F.col("temp"))).alias("bad_temp_sample"),
-        F.count_if(bad_date).alias("bad_noted_date"),
-        F.min(F.when(bad_date, F.col("noted_date"))).alias("bad_noted_date_sample"),
-    ).first()
-    _raise_if_bad(
-        row,
-        {
-            "temp": ("bad_temp", "bad_temp_sample"),
-            "noted_date": ("bad_noted_date", "bad_noted_date_sample"),
-        },
-    )
+    require_valid(batch, {"temp": ~decimal_text_ok("temp"), "noted_date": ~iso_date_ok("noted_date")})
 
 
 def strict_column(value: Column, ok: Column, what: str, text: Column) -> Column:

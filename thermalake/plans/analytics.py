@@ -17,7 +17,7 @@ from thermalake.operators.quality import duplicate_rows, label_variants, quality
 from thermalake.operators.quantiles import approx_percentiles, exact_percentiles, percentiles_of_counts
 from thermalake.operators.reports import checked_daily
 from thermalake.operators.readings import clean_columns, indoor, room_of, typed_readings
-from thermalake.operators.validate import require_valid_readings, strict_column
+from thermalake.operators.validate import require_valid, require_valid_readings
 from thermalake.plans.readings import checked_indoor_counts, percentile_bounds, raw_readings
 
 
@@ -45,17 +45,15 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_temp_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, temp_text, temp``; any temp that is neither missing nor a decimal number fails the run."""
     raw = raw_readings(spark, data_dir)
-    temp = strict_column(to_double("temp"), decimal_text_ok("temp"), "temp", F.col("temp"))
-    return raw.select("id", F.col("temp").alias("temp_text"), temp.alias("temp"))
+    require_valid(raw, {"temp": ~decimal_text_ok("temp")})
+    return raw.select("id", F.col("temp").alias("temp_text"), to_double("temp").alias("temp"))
 
 
 def parse_noted_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, noted_date, noted_at, day``; any invalid reading time fails the run."""
     raw = raw_readings(spark, data_dir)
-    noted_at = strict_column(
-        day_first_time("noted_date"), day_first_time_ok("noted_date"), "noted_date", F.col("noted_date")
-    )
-    return raw.select("id", "noted_date", noted_at.alias("noted_at")).withColumn(
+    require_valid(raw, {"noted_date": ~day_first_time_ok("noted_date")})
+    return raw.select("id", "noted_date", day_first_time("noted_date").alias("noted_at")).withColumn(
         "day", F.date_format(F.to_date("noted_at"), "yyyy-MM-dd")
     )
 

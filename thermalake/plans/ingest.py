@@ -7,6 +7,8 @@ are left out of the readings. A rerun over files already ingested adds nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,25 +54,31 @@ def typed_lines(scanned: DataFrame) -> DataFrame:
 
 
 def ensure_ingest_tables(spark: SparkSession, readings_table: str, errors_table: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {readings_table} ({READINGS_DDL}) USING parquet")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {errors_table} ({ERRORS_DDL}) USING parquet")
+    for table, columns in ((readings_table, READINGS_DDL), (errors_table, ERRORS_DDL)):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, run STRING) USING parquet PARTITIONED BY (run)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {readings_table}_files (file_name STRING, run STRING) USING parquet")
 
 
 def ingest_files(lines: DataFrame, readings_table: str, errors_table: str) -> None:
-    """Append valid lines and quarantined fields of files not ingested before."""
+    """Append valid lines and quarantined fields of files not ingested before.
+
+    Both tables are partitioned by ``run``. A file counts as ingested once it stands in
+    ``<readings_table>_files``, which is written last; what a run left without getting there is dropped by
+    the next one, which ingests its files anew.
+    """
     spark = lines.sparkSession
     ensure_ingest_tables(spark, readings_table, errors_table)
-    # Freeze the set of files already ingested before writing: evaluated lazily, it would change
-    # between the two writes below.
-    seen = materialize(
-        spark.table(readings_table).select("file_name")
-        .unionByName(spark.table(errors_table).select("file_name"))
-        .distinct(),
-        "ingested-files",
-    )
-    scanned = scan_reading_lines(lines.join(seen, "file_name", "left_anti"))
-    line_errors(scanned).write.insertInto(errors_table)
-    typed_lines(scanned).write.insertInto(readings_table)
+    # Frozen before the writes below: read lazily, it would change between them.
+    done = materialize(spark.table(f"{readings_table}_files"), "ingested-files")
+    for table in (readings_table, errors_table):
+        for left in spark.table(table).select("run").distinct().join(done.select("run").distinct(), "run", "left_anti").collect():
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (run='{left.run}')")
+    run = F.lit(uuid.uuid4().hex)
+    new = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
+    scanned = scan_reading_lines(new)
+    line_errors(scanned).withColumn("run", run).write.insertInto(errors_table)
+    typed_lines(scanned).withColumn("run", run).write.insertInto(readings_table)
+    new.select("file_name").distinct().withColumn("run", run).write.insertInto(f"{readings_table}_files")
 
 
 def csv_scan_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

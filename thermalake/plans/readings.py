@@ -14,7 +14,7 @@ from thermalake.operators.quantiles import exact_percentiles, percentiles_of_cou
 from thermalake.operators.readings import INDOOR, clean_columns, indoor, typed_readings
 from thermalake.operators.reports import COLDEST, HOTTEST, checked_daily, daily_extremes, ranked_days, report_lines
 from thermalake.operators.sinks import write_csv, write_ordered_report
-from thermalake.operators.validate import InvalidValuesError
+from thermalake.operators.validate import raise_if_bad
 from thermalake.session import materialize, run_folder
 from thermalake.sources.tables import read_table
 
@@ -87,20 +87,12 @@ def checked_indoor_counts(typed: DataFrame, by: dict | None = None) -> DataFrame
         typed.groupBy(*[c.alias(n) for n, c in keys.items()], F.when(is_indoor, F.col("temp_value")).alias("_v")).agg(
             F.count(F.lit(1)).alias("_c"),
             F.count_if(bad_temp).alias("_bt"),
-            F.min(F.when(bad_temp, F.col("temp"))).alias("_bts"),
             F.count_if(bad_date).alias("_bd"),
-            F.min(F.when(bad_date, F.col("noted_date"))).alias("_bds"),
         ),
         "indoor-counts",
     )
-    check = counts.agg(F.sum("_bt"), F.min("_bts"), F.sum("_bd"), F.min("_bds")).first()
-    problems = []
-    if check[0]:
-        problems.append(f"{check[0]} invalid temp value(s), e.g. {check[1]!r}")
-    if check[2]:
-        problems.append(f"{check[2]} invalid noted_date value(s), e.g. {check[3]!r}")
-    if problems:
-        raise InvalidValuesError("; ".join(problems))
+    check = counts.agg(F.sum("_bt"), F.sum("_bd")).first()
+    raise_if_bad(typed, {"temp": (check[0], bad_temp), "noted_date": (check[1], bad_date)})
     present = F.col("_v").isNotNull()
     for name in keys:
         present = present & F.col(name).isNotNull()

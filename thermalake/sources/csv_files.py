@@ -12,11 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 
+def decoded_path(path: Column) -> Column:
+    """A file's path as it is on disk; file metadata gives it as a URI, with a space as ``%20``."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _relative(path_col, root: str):
     plain = F.regexp_replace(path_col, "^file:(//)?", "")
     base = root.rstrip("/") + "/"
@@ -31,7 +36,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     files = (
         spark.read.option("recursiveFileLookup", True)
         .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_path"), "value")
+        .select(decoded_path(F.col("_metadata.file_path")).alias("_path"), "value")
     )
     lines = files.select(
         _relative(F.col("_path"), folder).alias("file_name"),

@@ -2,50 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from thermalake.session import checkpoint_dir
-
-# Rebalanced copies of small-split sources, keyed by (session, path, length, modification time).
-_STAGED: dict[tuple, str] = {}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _signature(spark: SparkSession, path: str) -> tuple:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    status = p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p)
-    return (id(spark), path, status.getLen(), status.getModificationTime())
-
-
-def spread(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read ``path``, rebalanced when its scan yields fewer tasks than the cluster has cores.
-
-    A Parquet row group is the smallest unit a scan can split, so a table stored as one large row group
-    would parse, validate or flatten on one core; and Catalyst pushes row filters below a plain
-    ``repartition``, back into that single scan task. Such a source is staged once as a rebalanced
-    Parquet copy in the session's checkpoint folder and read from there, where filters and column
-    pruning reach every part. Tables made of many files or row groups pass through unchanged.
-    """
-    df = spark.read.parquet(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    key = _signature(spark, path)
-    staged = _STAGED.get(key)
-    if staged is None:
-        staged = f"{checkpoint_dir(spark)}/staged/{uuid.uuid4().hex}"
-        df.repartition(want).write.parquet(staged)
-        _STAGED[key] = staged
-    return spark.read.parquet(staged)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, rebalance: bool = True) -> DataFrame:
-    """Read one table; Spark prunes columns and pushes filters into the Parquet scan."""
-    path = table_path(data_dir, name)
-    return spread(spark, path) if rebalance else spark.read.parquet(path)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table in place; Spark prunes columns and pushes filters into the Parquet scan."""
+    return spark.read.parquet(table_path(data_dir, name))

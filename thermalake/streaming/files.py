@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermalake.plans.ingest import ERRORS_DDL, READINGS_DDL, line_errors, scan_reading_lines, typed_lines
+from thermalake.sources.csv_files import decoded_path
 
 
 def read_landed_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,7 +23,7 @@ def read_landed_files(spark: SparkSession, folder: str, files_per_batch: int | N
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "value")
+    files = reader.load(folder).select(decoded_path(F.col("_metadata.file_path")).alias("path"), "value")
     root = _local(folder).rstrip("/") + "/"
     path = F.regexp_replace("path", "^file:(//)?", "")
     relative = F.when(F.col("path_").startswith(root), F.expr(f"substring(path_, {len(root) + 1})")).otherwise(F.col("path_"))

@@ -64,6 +64,11 @@ def event_time(noted_at: Column) -> Column:
     )
 
 
+def _hour(noted_at: str) -> Column:
+    """The start of a reading's hour, from its own fields, so that no session time zone is involved."""
+    return F.make_timestamp_ntz(F.year(noted_at), F.month(noted_at), F.dayofmonth(noted_at), F.hour(noted_at), F.lit(0), F.lit(0))
+
+
 def _publish_to(change_log: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{change_log}/batch={batch_id}")
@@ -125,7 +130,7 @@ def stream_room_hourly_means(raw: DataFrame, change_log: str, checkpoint: str, t
     ).where(F.col("room_id").isNotNull() & F.col("noted_at").isNotNull() & F.col("temp_value").isNotNull())
     timed = typed.withColumn("event_time", event_time(F.col("noted_at"))).withWatermark("event_time", LATE_ROWS)
     hourly = timed.groupBy("room_id", F.window("event_time", "1 hour")).agg(
-        F.min(F.date_trunc("hour", F.col("noted_at"))).alias("window_start"),
+        F.min(_hour("noted_at")).alias("window_start"),
         F.count("temp_value").alias("readings"),
         F.avg("temp_exact").alias("temp"),
     )
@@ -155,7 +160,8 @@ def _run_folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _raw_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_stream(spark, data_dir, file_glob="iot_temp_raw.parquet")
+    # The pattern lets the file source take a table that is one file as well as a folder of part files.
+    return read_raw_stream(spark, f"{data_dir.rstrip('/')}/iot_temp_raw.parque[t]")
 
 
 def stream_daily_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
