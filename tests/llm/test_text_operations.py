@@ -43,15 +43,17 @@ def tokenizer():
 def test_mix_meets_targets(spark, docs, rows):
     taken = mixing.assign_shards(docs.select("doc_id", "text", "source"), mixing.plan_mix(docs, n_shards=5)).collect()
     assert len(taken) == len(rows)
-    sizes, got, target = collections.Counter(), collections.Counter(), {}
+    sizes, got, target, largest = collections.Counter(), collections.Counter(), {}, collections.Counter()
     for r in taken:
         n = len(WORD.findall(r.text or ""))
         sizes[r.source] += n
+        largest[r.source] = max(largest[r.source], n)
         got[r.source] += n * len(r.mix.shards)
         target[r.source] = r.mix.target
         assert len(r.mix.shards) <= 3
     assert sum(target.values()) == pytest.approx(sum(sizes.values()))
-    assert all(abs(got[s] - target[s]) <= 0.1 * target[s] for s in sizes)
+    # A source comes as near as its documents, which are taken whole, let it.
+    assert all(abs(got[s] - target[s]) <= max(0.1 * target[s], largest[s] / 2) for s in sizes)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.mix.shards) for r in taken)
 
