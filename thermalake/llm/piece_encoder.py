@@ -35,7 +35,7 @@ class EncodedRun:
 class PieceEncoder:
     """Encodes string columns with one tokenizer file; ``keep`` bounds the remembered pre-tokens."""
 
-    def __init__(self, path: str, keep: int = 1_500_000, run_bytes: int = 1 << 20):
+    def __init__(self, path: str, keep: int = 1_000_000, run_bytes: int = 1 << 19):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

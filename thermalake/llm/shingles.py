@@ -34,7 +34,7 @@ def _shingles(words: np.ndarray, owner: np.ndarray, per_text: np.ndarray) -> tup
     return mix(np.concatenate(parts)), np.concatenate(whose)
 
 
-def shingle_sets(column: pa.Array, run_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, run_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Distinct shingles of each text, for runs of texts ``first`` to ``last``: their hashes and sizes.
 
     Hashes come in the order of the texts; ``sizes`` has one entry for each text, 0 without words. ASCII

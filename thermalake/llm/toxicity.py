@@ -20,6 +20,8 @@ from thermalake.llm.spans import batches_of, mix, piece_hashes, utf8_buffer
 from thermalake.llm.words import text_of
 
 FEATURE_BITS = 20
+#: A feature must occur in so many of the documents it is chosen from.
+LEAST_DOCS = 5
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
@@ -31,7 +33,7 @@ def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, list
     """
     data, offsets = utf8_buffer(column)
     shift = np.uint64(64 - FEATURE_BITS)
-    for first, last in batches_of(offsets, 1 << 20):
+    for first, last in batches_of(offsets, 1 << 18):
         raw, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         wide, found = raw.astype(np.uint64), []
         for width in (3, 6):
@@ -73,7 +75,7 @@ def _select(owner: np.ndarray, feature: np.ndarray, label: np.ndarray, rows: np.
     hits = np.bincount(feature[used & label[owner]], minlength=1 << FEATURE_BITS)
     n, share = rows.sum(), label[rows].mean()
     spread = seen * (1 - seen / n) * share * (1 - share)
-    score = np.where(seen >= 5, (hits - seen * share) ** 2 / np.maximum(spread, 1e-9), 0)
+    score = np.where(seen >= LEAST_DOCS, (hits - seen * share) ** 2 / np.maximum(spread, 1e-9), 0)
     best = np.argsort(-score, kind="stable")[:n_features]
     return np.sort(best[score[best] > 10])
 
@@ -135,7 +137,7 @@ def train_chain(labelled: DataFrame, categories: list[str], n_features: int = 25
     fold = F.pmod(F.xxhash64(text_of()), F.lit(n_folds)).cast("int")
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, features, labels, folds, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, len(categories)), bool)], [np.zeros(0, np.int32)], 0
+        owners, features, labels, folds, n = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros((0, len(categories)), bool)], [np.zeros(0, np.int32)], 0
         for batch in batches:
             for first, _, owner, feature in _present(batch["text"]):
                 owners.append((owner + n + first).astype(np.int32))
@@ -143,7 +145,16 @@ def train_chain(labelled: DataFrame, categories: list[str], n_features: int = 25
             labels.append(np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in categories]).astype(bool))
             folds.append(batch["fold"].to_numpy())
             n += len(batch)
-        chain = fit_chain(np.concatenate(owners), np.concatenate(features), np.concatenate(labels), np.concatenate(folds), n_features)
+        seen = np.zeros(1 << FEATURE_BITS, np.int64)
+        for feature in features:
+            seen += np.bincount(feature, minlength=len(seen))
+        for i, feature in enumerate(features):  # rare features are never chosen; dropping them here saves memory
+            often = seen[feature] >= LEAST_DOCS
+            owners[i], features[i] = owners[i][often], feature[often]
+        owner, feature = np.concatenate(owners), np.concatenate(features)
+        owners.clear()
+        features.clear()
+        chain = fit_chain(owner, feature, np.concatenate(labels), np.concatenate(folds), n_features)
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(chain)]})
 
     given = labelled.select(F.lower(text_of()).alias("text"), fold.alias("fold"), *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in categories])
