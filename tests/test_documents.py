@@ -4,18 +4,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from thermalake.operators.flatten import explode_fav_foods, flatten_pets, pet_records, pet_rows_count
+from thermalake.operators.flatten import explode_fav_foods, flatten_pets, pet_records
+from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags
 from thermalake.plans.documents import (
-    attribute_columns,
     column_positions,
     flatten_foods,
-    food_long,
     pet_csv_lines,
     write_flat_foods,
     write_flat_pets,
 )
 from thermalake.sources.json_documents import parse_pet_documents
-from thermalake.sources.xml_documents import food_records, food_records_of
+from thermalake.sources.xml_documents import food_records
 
 
 def docs(spark, bodies):
@@ -47,7 +46,6 @@ def test_json_missing_fields_and_lists(spark):
             ("1.50", "", "c", "", ""),
         ]
     )
-    assert pet_rows_count(parsed).first()["rows"] == 6
     recs = {r["record_no"]: r for r in pet_records(parsed).collect()}
     assert recs[1]["name"] == "" and recs[1]["n_fav_foods"] == 0 and recs[4]["n_fav_foods"] == 3
     foods = sorted((r["record_no"], r["food_no"], r["favFood"]) for r in explode_fav_foods(parsed).collect())
@@ -55,9 +53,18 @@ def test_json_missing_fields_and_lists(spark):
     assert foods[3:] == [(4, 1, "x"), (4, 2, "x"), (4, 3, "")]
 
 
-def test_json_keeps_text_of_integers_and_strings(spark):
-    parsed = parse_pet_documents(docs(spark, ['{"pets": [{"birthYear": 2016}, {"birthYear": "2016"}, {"birthYear": "0x7"}]}']))
-    assert [r["birthYear"] for r in flatten_pets(parsed).collect()] == ["2016", "2016", "0x7"]
+def test_json_keeps_text_of_scalars(spark):
+    given = ["2016", '"2016"', '"0x7"', "1.50", "1e3", "-0.0", "true", '"a \\" 1.50, [7]"', '"\\\\"']
+    body = '{"pets": [' + ", ".join('{"birthYear": %s}' % g for g in given) + "]}"
+    parsed = parse_pet_documents(docs(spark, [body]))
+    assert [r["birthYear"] for r in flatten_pets(parsed).collect()] == ["2016", "2016", "0x7", "1.50", "1e3", "-0.0", "true", 'a " 1.50, [7]', "\\"]
+
+
+def test_json_long_body(spark):
+    name = 'x1 \\" ' * 80_000
+    parsed = parse_pet_documents(docs(spark, ['{"pets": [{"name": "%s", "birthYear": 2.50}]}' % name]))
+    row = flatten_pets(parsed).first()
+    assert row["name"] == name.replace("\\", "") and row["birthYear"] == "2.50"
 
 
 @pytest.mark.parametrize("body", ['{"pets": [{"name": "a"}', '{"pets": [{"favFoods": "xy"}]}', "{'pets': []}"])
@@ -66,6 +73,27 @@ def test_json_malformed_fails(spark, body):
         flatten_pets(parse_pet_documents(docs(spark, [body]))).collect()
 
 
+@pytest.mark.parametrize("body", ["", "{} x", "{}, {}", "{} {}", "7", '{"a": 01}'])
+def test_json_other_than_one_object_fails_even_a_count(spark, body):
+    with pytest.raises(Exception):
+        parse_pet_documents(docs(spark, [body])).count()
+
+
+def test_failed_run_keeps_the_previous_csv(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "pets.csv")
+
+    def text():
+        return b"".join(open(f, "rb").read() for f in sorted(glob.glob(os.path.join(out, "part-*"))))
+
+    assert write_flat_pets(parse_pet_documents(docs(spark, ['{"pets": [{"name": "a"}]}'])), out) == 1
+    before = text()
+    with pytest.raises(Exception):
+        write_flat_pets(parse_pet_documents(docs(spark, ['{"pets": [{"name": "b"}]}', "{"])), out)
+    assert text() == before
+    write_flat_pets(parse_pet_documents(docs(spark, ['{"pets": [{"name": "c"}]}'])), out)
+    assert b",c," in text() and b",a," not in text()
+
+
 def test_pet_csv_exact_dialect(spark, scratch_dir):
     # Made-up pet names holding markup, commas, quotes and a line break.
     body = '{"pets": [{"name": "<b>Rex</b>, jr", "species": "dog \\"x\\"", "favFoods": ["a\\nb", ""], "photo": " p "}]}'
@@ -85,57 +113,77 @@ def test_pet_csv_exact_dialect(spark, scratch_dir):
 
 XML = """<?xml version="1.0"?>
 <nutrition>
-  <daily-values><total-fat units="g">65</total-fat></daily-values>
+  <daily-values><fiber units="g">28</fiber></daily-values>
   <food>
-    <name> Avocado Dip </name><mfr>old</mfr><mfr>Sunnydale</mfr>
-    <serving units="g"> 007 </serving>
-    <calories total="110"/>
+    <name> Plum Jam </name><mfr>first</mfr><mfr>Hill &amp; Dale</mfr>
+    <serving units="spoon"> 007 </serving>
+    <calories total="48"/>
     <vitamins><a>0</a><c>2</c></vitamins><vitamins><a>3</a></vitamins>
     <minerals/>
     <note/>
-    <origin>farm<kind>organic</kind><lot>1<code>9</code>tail</lot></origin>
+    <origin>farm<kind>wild</kind><lot>1<code>9</code>tail</lot></origin>
   </food>
-  <section name="s"><food><name>Bagels &amp; Co</name><n>o</n></food></section>
+  <section name="s"><food><name>Rye</name><n>o</n></food></section>
   <food/>
 </nutrition>"""
 
 
-def test_xml_record_rules():
-    records = food_records_of(XML)
-    assert [(r[0], r[1], r[2]) for r in records] == [(1, 1, 10), (2, 2, 2), (3, 1, 0)]
-    fields = {e["column"]: e["value"] for e in records[0][3]}
-    assert fields == {
-        "name": "Avocado Dip",
-        "mfr": "Sunnydale",
-        "serving": "007",
-        "calories_total": "110",
-        "calories_fat": "",
-        "vitamins_a": "3",
-        "vitamins_c": "2",
-        "note": "",
-        "origin_kind": "organic",
-        "origin_lot": "1",
+def test_xml_record_rules(spark):
+    records = food_records(docs(spark, [XML]))
+    shape = [(r["record_no"], r["depth"], len(r["children"])) for r in records.orderBy("record_no").collect()]
+    assert shape == [(1, 1, 10), (2, 2, 2), (3, 1, 0)]
+    cells = {(r["record_no"], r["column"]): (r["value"], r["kind"], r["grp"]) for r in food_cells(records).collect()}
+    assert cells == {
+        (1, "name"): ("Plum Jam", "leaf", None),
+        (1, "mfr"): ("Hill & Dale", "leaf", None),
+        (1, "serving"): ("007", "leaf", None),
+        (1, "calories_total"): ("48", "attribute", None),
+        (1, "calories_fat"): ("", "attribute", None),
+        (1, "vitamins_a"): ("3", "group", "vitamins"),
+        (1, "vitamins_c"): ("2", "group", "vitamins"),
+        (1, "note"): ("", "leaf", None),
+        (1, "origin_kind"): ("wild", "group", "origin"),
+        (1, "origin_lot"): ("1", "group", "origin"),
+        (2, "name"): ("Rye", "leaf", None),
+        (2, "n"): ("o", "leaf", None),
     }
-    assert {r["tag"]: r["occurrences"] for r in records[0][4]} == {"mfr": 2, "vitamins": 2}
-    assert {e["column"]: e["value"] for e in records[1][3]} == {"name": "Bagels & Co", "n": "o"}
+    assert {(r["record_no"], r["tag"], r["occurrences"]) for r in repeated_tags(records).collect()} == {(1, "mfr", 2), (1, "vitamins", 2)}
+
+
+def test_xml_attributes_are_not_leaves(spark):
+    food = '<food><calories total="1"/><calories total="5" fat=" 2"/><calories_total>9</calories_total></food>'
+    records = food_records(docs(spark, [f"<nutrition>{food}<food/></nutrition>"]))
+    found = energy_attributes(records).orderBy("record_no").collect()
+    assert [tuple(r)[2:] for r in found] == [("5", " 2"), ("", "")]
+    assert {r["column"]: r["value"] for r in food_cells(records).collect()} == {"calories_total": "9", "calories_fat": " 2"}
 
 
 def test_xml_wide_flatten_and_column_set(spark, scratch_dir):
-    other = "<nutrition><food><n><k>1</k></n><Z>z</Z></food></nutrition>"
+    # Tags that differ only by case, and a tag with a dot.
+    other = "<nutrition><food><n><k>1</k></n><Z>z</Z><z>y</z><a.b>x</a.b></food></nutrition>"
     recs = food_records(docs(spark, [XML, other]))
     cols = [r["column"] for r in column_positions(recs).orderBy("position").collect()]
-    assert cols == sorted(cols) and cols[0] == "Z" and "n" in cols and "n_k" in cols
+    assert cols == sorted(cols) == column_names(recs) and {"Z", "z", "a.b", "n", "n_k"} < set(cols)
     wide = flatten_foods(recs)
-    assert wide.columns == cols and wide.count() == 4
-    row = wide.where(F.col("n_k") == "1").first()
-    assert row["n"] == "" and row["name"] == ""
-    attrs = {(r["doc_id"], r["record_no"]): (r["calories_total"], r["calories_fat"]) for r in attribute_columns(recs).collect()}
-    assert attrs[(1, 1)] == ("110", "") and attrs[(1, 3)] == ("", "")
+    assert wide.columns == cols
+    rows = [dict(zip(cols, r)) for r in wide.collect()]
+    assert len(rows) == 4
+    assert [{k: v for k, v in r.items() if v} for r in rows if r["n_k"]] == [{"n_k": "1", "Z": "z", "z": "y", "a.b": "x"}]
     out = os.path.join(scratch_dir, "nutrition.csv")
-    write_flat_foods(recs, out)
-    first = open(sorted(glob.glob(os.path.join(out, "part-*")))[0], "rb").read()
-    assert first == (",".join(cols) + "\r\n").encode()
-    assert food_long(recs).where("column = 'serving'").first()["value"] == "007"
+    assert write_flat_foods(recs, out, cols) == 4
+    parts = [open(f, "rb").read() for f in sorted(glob.glob(os.path.join(out, "part-*")))]
+    assert parts[0] == (",".join(cols) + "\r\n").encode()
+    expected = [",".join(r.values()) for r in rows]
+    assert sorted(b"".join(parts[1:]).decode().split("\r\n")[:-1]) == sorted(expected)
+
+
+def test_flatten_all_reports_written_rows(spark, scratch_dir):
+    from thermalake.plans.documents import flatten_all
+
+    pets = docs(spark, ['{"pets": [{"favFoods": ["x", "y"]}, {}]}', "{}"])
+    found = flatten_all(pets, docs(spark, [XML]), scratch_dir)
+    assert {tuple(r) for r in found.collect()} == {("pets", 3), ("nutrition", 3)}
+    assert sorted(os.listdir(scratch_dir)) == ["nutrition_flat.csv", "pets_flat.csv"]
 
 
 def test_xml_malformed_fails(spark):

@@ -23,6 +23,11 @@ def csv_line(*cols: Column | str) -> Column:
     return F.concat_ws(",", *[csv_field(c) for c in cols])
 
 
+def csv_line_of(values: Column) -> Column:
+    """One CSV line from an array of texts."""
+    return F.array_join(F.transform(values, csv_field), ",")
+
+
 def csv_header(names: list[str]) -> str:
     """The header line for the given column names, quoted by the same rule as the data."""
     out = []

@@ -1,14 +1,11 @@
-"""Flattening of nested documents into text tables.
+"""Flattening of pet documents into text tables.
 
-JSON: one row per pet record and favourite food (``explode_outer`` keeps records without foods as one
-row). XML: one row per food record with columns named from tags. Neither flatten shuffles: each
-document is expanded where it is read.
+One row per pet record and favourite food (``explode_outer`` keeps records without foods as one row). Each
+document is expanded where it is read, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,26 +53,6 @@ def flatten_pets(parsed: DataFrame) -> DataFrame:
     return rows.select(*[_text(c).alias(c) for c in PET_CSV_COLUMNS])
 
 
-def pet_rows_count(parsed: DataFrame) -> DataFrame:
-    """One row, ``rows``: how many rows ``flatten_pets`` yields, without expanding the foods."""
-    rec = parsed.select(F.explode("pets").alias("p"))
-    foods = F.col("p.favFoods")
-    per_record = F.when(foods.isNull(), F.lit(1)).otherwise(F.greatest(F.size(foods), F.lit(1)))
-    return rec.select(F.coalesce(F.sum(per_record), F.lit(0)).cast("long").alias("rows"))
-
-
-def wide_from_fields(records: DataFrame, columns: Sequence[str], fields: str = "fields") -> DataFrame:
-    """One text column per name in ``columns`` from an array of (column, value) entries; gaps are ""."""
-    m = F.map_from_entries(F.transform(F.col(fields), lambda e: F.struct(e["column"], e["value"])))
-    return records.select(*[F.coalesce(m[c], F.lit("")).alias(c) for c in columns])
-
-
-def discovered_columns(records: DataFrame, fields: str = "fields") -> list[str]:
-    """Distinct column names over all records, sorted by code point (a distributed distinct)."""
-    names = records.select(F.explode(F.col(fields).getField("column")).alias("c")).distinct()
-    return sorted(r["c"] for r in names.collect())
-
-
 def align_columns(*frames: DataFrame, default: str = "") -> DataFrame:
     """Rows of all frames under the union of their columns, sorted by code point; gaps are ``default``.
 

@@ -1,8 +1,7 @@
 """Document flattening jobs: JSON pet documents and XML nutrition documents to CSV tables.
 
-Both flatteners expand each document where it is read (no shuffle). The XML flatten discovers its column
-set with one distributed distinct over the parsed records, which are checkpointed so that the Python
-parse runs once.
+Both flatteners expand each document where it is read (no shuffle). The XML flatten finds its column set with
+one distributed distinct over the parsed records, which are written once so that the parser runs once.
 """
 
 from __future__ import annotations
@@ -13,18 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermalake.operators.flatten import (
-    PET_CSV_COLUMNS,
-    discovered_columns,
-    explode_fav_foods,
-    flatten_pets,
-    pet_records,
-    pet_rows_count,
-    wide_from_fields,
-)
-from thermalake.operators.sinks import csv_lines, write_csv
-from thermalake.session import materialize, run_folder
-from thermalake.functions.csvtext import csv_header
+from thermalake.functions.csvtext import csv_header, csv_line_of
+from thermalake.operators.flatten import PET_CSV_COLUMNS, explode_fav_foods, flatten_pets, pet_records
+from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags, wide_rows, wide_values
+from thermalake.operators.sinks import csv_lines, write_csv, write_csv_lines
+from thermalake.session import materialize, output_folder
 from thermalake.sources.json_documents import parse_pet_documents
 from thermalake.sources.tables import read_table
 from thermalake.sources.xml_documents import food_records
@@ -36,11 +28,9 @@ NUTRITION_CSV = "nutrition_flat.csv"
 # JSON -------------------------------------------------------------------------------------------
 
 
-def write_flat_pets(parsed: DataFrame, path: str) -> DataFrame:
-    """Write the flat pet CSV (sorted header, CRLF line ends) and return its rows."""
-    flat = flatten_pets(parsed)
-    write_csv(flat, path, PET_CSV_COLUMNS, line_sep="\r\n")
-    return flat
+def write_flat_pets(parsed: DataFrame, path: str) -> int:
+    """Write the flat pet CSV (sorted header, CRLF line ends) and return its number of rows."""
+    return write_csv(flatten_pets(parsed), path, PET_CSV_COLUMNS)
 
 
 def pet_csv_lines(parsed: DataFrame) -> DataFrame:
@@ -54,45 +44,20 @@ def pet_csv_lines(parsed: DataFrame) -> DataFrame:
 # XML --------------------------------------------------------------------------------------------
 
 
-def food_long(records: DataFrame) -> DataFrame:
-    """``doc_id, record_no, column, value, kind, grp``: one row per column a record sets."""
-    e = records.select("doc_id", "record_no", F.explode("fields").alias("e"))
-    return e.select("doc_id", "record_no", "e.column", "e.value", "e.kind", "e.grp")
-
-
 def column_positions(records: DataFrame) -> DataFrame:
     """``column, position``: the wide CSV header, names in code-point order (binary string order)."""
-    names = food_long(records).select("column").distinct()
+    names = food_cells(records).select("column").distinct()
     return names.select("column", F.row_number().over(Window.orderBy("column")).cast("int").alias("position"))
 
 
-def attribute_columns(records: DataFrame) -> DataFrame:
-    """``doc_id, record_no, calories_total, calories_fat`` ("" when absent)."""
-    attrs = F.map_from_entries(
-        F.transform(
-            F.filter("fields", lambda e: e["kind"] == "attribute"),
-            lambda e: F.struct(e["column"], e["value"]),
-        )
-    )
-    return records.select(
-        "doc_id",
-        "record_no",
-        F.coalesce(attrs["calories_total"], F.lit("")).alias("calories_total"),
-        F.coalesce(attrs["calories_fat"], F.lit("")).alias("calories_fat"),
-    )
-
-
 def flatten_foods(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One text row per record, one column per discovered (or given) name in code-point order."""
-    cols = sorted(columns) if columns is not None else discovered_columns(records)
-    return wide_from_fields(records, cols)
+    return wide_rows(records, column_names(records) if columns is None else sorted(columns))
 
 
-def write_flat_foods(records: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    cols = sorted(columns) if columns is not None else discovered_columns(records)
-    wide = wide_from_fields(records, cols)
-    write_csv(wide, path, cols, line_sep="\r\n")
-    return wide
+def write_flat_foods(records: DataFrame, path: str, columns: Sequence[str]) -> int:
+    """Write the wide food CSV with the given header and return its number of rows."""
+    return write_csv_lines(wide_values(records, columns).select(csv_line_of(F.col("values"))), path, columns)
 
 
 def parsed_food_records(docs: DataFrame) -> DataFrame:
@@ -105,14 +70,11 @@ def flatten_all(pet_docs: DataFrame, food_docs: DataFrame, out_dir: str) -> Data
     spark = pet_docs.sparkSession
 
     def pets() -> int:
-        parsed = parse_pet_documents(pet_docs)
-        write_flat_pets(parsed, f"{out_dir}/{PETS_CSV}")
-        return pet_rows_count(parsed).first()["rows"]
+        return write_flat_pets(parse_pet_documents(pet_docs), f"{out_dir}/{PETS_CSV}")
 
     def nutrition() -> int:
         records = parsed_food_records(food_docs)
-        write_flat_foods(records, f"{out_dir}/{NUTRITION_CSV}")
-        return records.count()
+        return write_flat_foods(records, f"{out_dir}/{NUTRITION_CSV}", column_names(records))
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         pets_rows, food_rows = pool.submit(pets), pool.submit(nutrition)
@@ -146,7 +108,9 @@ def explode_fav_foods_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_pet_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all pet documents and write the pet CSV; returns the flat rows."""
-    return write_flat_pets(_pets(spark, data_dir), f"{run_folder(spark, 'flatten_pet_documents')}/{PETS_CSV}")
+    parsed = _pets(spark, data_dir)
+    write_flat_pets(parsed, f"{output_folder(spark, 'flatten_pet_documents')}/{PETS_CSV}")
+    return flatten_pets(parsed)
 
 
 def pet_csv_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,11 +118,11 @@ def pet_csv_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_record_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _foods(spark, data_dir).select("doc_id", "record_no", "depth", "n_children")
+    return _foods(spark, data_dir).select("doc_id", "record_no", "depth", F.size("children").alias("n_children"))
 
 
 def food_documents_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return food_long(_foods(spark, data_dir)).select("doc_id", "record_no", "column", "value")
+    return food_cells(_foods(spark, data_dir)).select("doc_id", "record_no", "column", "value")
 
 
 def food_column_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,37 +130,38 @@ def food_column_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def food_attribute_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribute_columns(_foods(spark, data_dir))
+    return energy_attributes(_foods(spark, data_dir))
 
 
 def food_group_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = food_long(_foods(spark, data_dir))
+    long = food_cells(_foods(spark, data_dir))
     return long.where(F.col("kind") == "group").select(
         "doc_id", "record_no", F.col("grp").alias("group"), "column", "value"
     )
 
 
 def food_leaf_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = food_long(_foods(spark, data_dir))
+    long = food_cells(_foods(spark, data_dir))
     return long.where(F.col("kind") == "leaf").select("doc_id", "record_no", "column", "value")
 
 
 def food_repeated_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rep = _foods(spark, data_dir).select("doc_id", "record_no", F.explode("repeats").alias("r"))
-    return rep.select("doc_id", "record_no", F.col("r.tag").alias("tag"), F.col("r.occurrences").alias("occurrences"))
+    return repeated_tags(_foods(spark, data_dir))
 
 
 def flatten_food_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all nutrition documents and write the wide CSV; returns the wide rows."""
     records = parsed_food_records(read_table(spark, data_dir, "food_documents"))
-    return write_flat_foods(records, f"{run_folder(spark, 'flatten_food_documents')}/{NUTRITION_CSV}")
+    names = column_names(records)
+    write_flat_foods(records, f"{output_folder(spark, 'flatten_food_documents')}/{NUTRITION_CSV}", names)
+    return wide_rows(records, names)
 
 
 def flatten_all_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_all(
         read_table(spark, data_dir, "pet_documents"),
         read_table(spark, data_dir, "food_documents"),
-        run_folder(spark, "flatten_all_documents"),
+        output_folder(spark, "flatten_all_documents"),
     )
 
 

@@ -42,6 +42,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """The folder under the warehouse where a job leaves its files; each run replaces those of the last."""
+    return f"{warehouse_dir(spark)}/thermalake_output/{job}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the warehouse for one run of a job's file outputs."""
     return f"{warehouse_dir(spark)}/thermalake_runs/{job}/{uuid.uuid4().hex[:12]}"

@@ -1,30 +1,18 @@
 """XML nutrition documents held one per row in a text column.
 
-Spark's XML reader works on files with a fixed row tag and coerces repeated or mixed elements into
-arrays and ``_VALUE`` fields, which loses the document order that decides which repeated value wins.
-So each body is parsed by a small per-document helper (the standard library's ElementTree) inside
-``mapInPandas``: Spark partitions the documents, and every task turns its documents into one row per
-``food`` record with the record's (column, value) entries already resolved.
-
-Rules for a record's direct children, in document order:
-
-* ``calories`` sets ``calories_total`` and ``calories_fat`` from its attributes ("" when absent);
-* each child ``c`` of ``vitamins`` or ``minerals`` sets ``<group>_<c>`` to ``c``'s text;
-* another child without child elements sets its own tag to its text, attributes ignored;
-* another child with child elements sets ``<tag>_<c>`` for each child ``c``, one level deep only.
-
-A text is the element's text before its first child, entities decoded, with surrounding white space
-removed. When a column is set twice in a record, the last setting wins.
+Spark's XML reader gathers repeated elements into arrays and so loses the order in which a record's children
+come, which decides what value a column keeps. Here each task reads its documents with a streaming parser and
+gives every ``food`` element as a row with its direct children in order; what columns those children make is
+left to Spark expressions (``thermalake.operators.foods``).
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, XMLPullParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -32,73 +20,46 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORD_TAG = "food"
-# Groups whose children always become <group>_<child> columns, even when the group looks like a leaf.
-NAMED_GROUPS = ("vitamins", "minerals")
-ATTRIBUTE_ELEMENT = "calories"
-ATTRIBUTE_COLUMNS = (("calories_total", "total"), ("calories_fat", "fat"))
 
 RECORD_SCHEMA = (
-    "doc_id long, record_no int, depth int, n_children int, "
-    "fields array<struct<column:string, value:string, kind:string, grp:string>>, "
-    "repeats array<struct<tag:string, occurrences:int>>"
+    "doc_id long, record_no int, depth int, "
+    "children array<struct<tag:string, text:string, attributes:map<string,string>, parts:array<struct<tag:string, text:string>>>>"
 )
+_PART = pa.struct({"tag": pa.string(), "text": pa.string()})
+_CHILD = pa.struct({"tag": pa.string(), "text": pa.string(), "attributes": pa.map_(pa.string(), pa.string()), "parts": pa.list_(_PART)})
+_RECORD = pa.schema({"doc_id": pa.int64(), "record_no": pa.int32(), "depth": pa.int32(), "children": pa.list_(_CHILD)})
+
+
+def _named_text(el: Element) -> dict:
+    """An element's tag and the text before its first child, without surrounding white space."""
+    return {"tag": el.tag, "text": (el.text or "").strip()}
+
+
+def food_records_of(body: str) -> list[dict]:
+    """The records below the root in document order, each with its ``depth`` and its ``children``."""
+    parser = XMLPullParser(("start", "end"))
+    parser.feed(body)
+    parser.close()
+    records, depth = [], -1
+    for event, el in parser.read_events():
+        depth += 1 if event == "start" else -1
+        if event == "start" and depth > 0 and el.tag == RECORD_TAG:
+            children = [_named_text(c) | {"attributes": list(c.attrib.items()), "parts": [_named_text(p) for p in c]} for c in el]
+            records.append({"record_no": len(records) + 1, "depth": depth, "children": children})
+    return records
 
 
-def _text(el) -> str:
-    return (el.text or "").strip()
-
-
-def record_fields(record) -> list[dict]:
-    """The resolved (column, value, kind, grp) entries of one record, last setting winning."""
-    entries: dict[str, dict] = {}
-
-    def put(column: str, value: str, kind: str, grp: str | None) -> None:
-        entries.pop(column, None)
-        entries[column] = {"column": column, "value": value, "kind": kind, "grp": grp}
-
-    for child in record:
-        tag = child.tag
-        if tag == ATTRIBUTE_ELEMENT:
-            for column, attribute in ATTRIBUTE_COLUMNS:
-                put(column, child.attrib.get(attribute, ""), "attribute", tag)
-        elif tag in NAMED_GROUPS or len(child) > 0:
-            for sub in child:
-                put(f"{tag}_{sub.tag}", _text(sub), "group", tag)
-        else:
-            put(tag, _text(child), "leaf", None)
-    return list(entries.values())
-
-
-def food_records_of(body: str, record_tag: str = RECORD_TAG) -> list[tuple]:
-    """``(record_no, depth, n_children, fields, repeats)`` for each record element below the root."""
-    root = ElementTree.fromstring(body)
-    found = []
-    stack = [(child, 1) for child in reversed(list(root))]
-    while stack:
-        el, depth = stack.pop()
-        if el.tag == record_tag:
-            found.append((el, depth))
-        stack.extend((child, depth + 1) for child in reversed(list(el)))
-    out = []
-    for i, (el, depth) in enumerate(found, start=1):
-        counts = Counter(child.tag for child in el)
-        repeats = [{"tag": t, "occurrences": n} for t, n in counts.items() if n > 1]
-        out.append((i, depth, len(el), record_fields(el), repeats))
-    return out
-
-
-def _records_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for doc_id, body in zip(pdf["doc_id"], pdf["body"]):
-            for record_no, depth, n_children, fields, repeats in food_records_of(body):
-                rows.append((doc_id, record_no, depth, n_children, fields, repeats))
-        yield pd.DataFrame(rows, columns=["doc_id", "record_no", "depth", "n_children", "fields", "repeats"])
+def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, body in zip(batch["doc_id"], batch["body"]):
+            rows = [{"doc_id": doc_id.as_py()} | record for record in food_records_of(body.as_py())]
+            yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
 
 
 def food_records(docs: DataFrame) -> DataFrame:
-    """One row per food record: ``doc_id, record_no, depth, n_children, fields, repeats``.
+    """One row per food record: ``doc_id, record_no, depth, children``.
 
-    A body that is not well-formed XML fails the job.
+    Each document leaves the parser before the next one enters it. A body that is null or not well-formed XML
+    fails the job.
     """
-    return docs.select("doc_id", "body").mapInPandas(_records_batches, RECORD_SCHEMA)
+    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "body").mapInArrow(_read_documents, RECORD_SCHEMA)
