@@ -117,3 +117,20 @@ def test_load_from_written_clean_csv(spark, scratch_dir):
     truncate_table(spark, table)
     assert spark.table(table).count() == 0
     assert typed_readings(raw).count() == 21
+
+
+def test_clean_csv_binds_columns_by_their_names(spark, scratch_dir):
+    import os
+
+    from thermalake.operators.sinks import write_csv
+
+    rows = spark.createDataFrame([("in", "2024-07-01", " a,b ", "007", "20.5")], "o string, d string, r string, i string, t string")
+    path, table = os.path.join(scratch_dir, "clean.csv"), fresh_table(spark)
+    header = ["out/in", "noted_date", "room_id/id", "id", "temp"]
+    write_csv(rows, path, rows.columns, header, line_sep="\n")
+    loaded = L.full_load_csv(spark, path, table).first()
+    assert (loaded["id"], loaded["room_id"], str(loaded["noted_date"]), loaded["out_in"]) == ("007", " a,b ", "2024-07-01", "in")
+    write_csv(rows, path, rows.columns[:4], header[:4], line_sep="\n")
+    with pytest.raises(InvalidValuesError):
+        L.full_load_csv(spark, path, table)
+    assert spark.table(table).count() == 1

@@ -24,6 +24,7 @@ def brute(values, q):
         (list(range(1, 22)), 2.0, 20.0),
         (list(range(1, 21)), 1.95, 19.05),
         ([7.5] * 9, 7.5, 7.5),
+        ([27.250000000000004] * 5, 27.250000000000004, 27.250000000000004),
         ([1, 2], 1.05, 1.95),
         ([1, 2, 3, 10], 1.15, 8.95),
     ],

@@ -21,12 +21,9 @@ from thermalake.operators.validate import require_valid, require_valid_readings
 from thermalake.plans.readings import checked_indoor_counts, percentile_bounds, raw_readings
 
 
-REPORT_DIGITS = 6
-
-
-def reported(df: DataFrame, *columns: str, digits: int = REPORT_DIGITS) -> DataFrame:
-    """Round the named mean or percentile columns to ``digits`` places (half up) and report them as DOUBLE."""
-    return df.withColumns({c: F.round(c, digits).cast("double") for c in columns})
+def as_doubles(df: DataFrame, *columns: str) -> DataFrame:
+    """The named exact means as DOUBLE."""
+    return df.withColumns({c: F.col(c).cast("double") for c in columns})
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,33 +70,33 @@ def indoor_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per calendar day; the validation rides in the aggregate's single pass."""
-    return reported(checked_daily(_typed(spark, data_dir)), "temp")
+    return as_doubles(checked_daily(_typed(spark, data_dir)), "temp")
 
 
 def room_daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reported(agg.room_daily_mean(_checked(spark, data_dir)), "temp")
+    return as_doubles(agg.room_daily_mean(_checked(spark, data_dir)), "temp")
 
 
 def room_daily_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     extremes = agg.room_daily_extremes(agg.room_daily_mean(_checked(spark, data_dir)))
-    return reported(extremes, "hottest_temp", "coldest_temp")
+    return as_doubles(extremes, "hottest_temp", "coldest_temp")
 
 
 def hourly_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reported(agg.hourly_profile(_checked(spark, data_dir)), "temp")
+    return as_doubles(agg.hourly_profile(_checked(spark, data_dir)), "temp")
 
 
 def monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reported(agg.monthly_summary(_checked(spark, data_dir)), "mean")
+    return as_doubles(agg.monthly_summary(_checked(spark, data_dir)), "mean")
 
 
 def indoor_outdoor_daily_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     gap = agg.indoor_outdoor_daily_gap(_checked(spark, data_dir))
-    return reported(gap, "indoor_mean", "outdoor_mean", "gap")
+    return as_doubles(gap, "indoor_mean", "outdoor_mean", "gap")
 
 
 def rolling_daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reported(agg.rolling_daily_mean(_checked(spark, data_dir)), "temp_7d")
+    return as_doubles(agg.rolling_daily_mean(_checked(spark, data_dir)), "temp_7d")
 
 
 def approx_distinct_ids_per_day_job(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -118,8 +115,7 @@ def approx_distinct_ids_per_day_job(spark: SparkSession, data_dir: str, rsd: flo
 
 def exact_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n, p05, p95`` of indoor temperatures, exact."""
-    q = exact_percentiles(indoor(_typed(spark, data_dir)), "temp_value", [0.05, 0.95], ["p05", "p95"])
-    return reported(q, "p05", "p95")
+    return exact_percentiles(indoor(_typed(spark, data_dir)), "temp_value", [0.05, 0.95], ["p05", "p95"])
 
 
 def percentile_trim_all_job(spark: SparkSession, data_dir: str, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
@@ -134,8 +130,7 @@ def room_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``room_id, n, p05, p95`` of indoor temperatures per room, exact even for the busiest room."""
     inside = indoor(_typed(spark, data_dir)).withColumn("room_id", room_of())
     rooms = inside.where(F.col("room_id").isNotNull())
-    q = exact_percentiles(rooms, "temp_value", [0.05, 0.95], ["p05", "p95"], by=["room_id"])
-    return reported(q, "p05", "p95")
+    return exact_percentiles(rooms, "temp_value", [0.05, 0.95], ["p05", "p95"], by=["room_id"])
 
 
 def room_percentile_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:

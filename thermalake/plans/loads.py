@@ -114,11 +114,13 @@ CSV_TO_TABLE = {"room_id/id": "room_id", "out/in": "out_in"}
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The clean CSV's rows as a text batch with the table's column names; empty cells are missing."""
-    from thermalake.plans.readings import CLEAN_HEADER
-    from thermalake.sources.csv_files import read_written_csv
+    """The clean CSV's rows as a text batch with the table's column names, in whatever order the file has them.
 
-    rows = read_written_csv(spark, path, CLEAN_HEADER, line_sep="\n")
+    Empty cells are missing.
+    """
+    from thermalake.sources.csv_files import read_written_csv, written_header
+
+    rows = read_written_csv(spark, path, written_header(spark, path, line_sep="\n"), line_sep="\n")
     return rows.withColumnsRenamed(CSV_TO_TABLE)
 
 

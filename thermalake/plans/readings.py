@@ -15,7 +15,7 @@ from thermalake.operators.readings import INDOOR, clean_columns, indoor, typed_r
 from thermalake.operators.reports import COLDEST, HOTTEST, checked_daily, daily_extremes, ranked_days, report_lines
 from thermalake.operators.sinks import write_csv, write_ordered_report
 from thermalake.operators.validate import raise_if_bad
-from thermalake.session import materialize, run_folder
+from thermalake.session import materialize, output_folder
 from thermalake.sources.tables import read_table
 
 CLEAN_COLUMNS = ("id", "room_id", "noted_date", "temp", "out_in")
@@ -108,11 +108,16 @@ def checked_clean_typed(typed: DataFrame, lower: float = 0.05, upper: float = 0.
     return inside.where(F.col("temp_value").between(F.lit(row["lo"]), F.lit(row["hi"])))
 
 
+def write_clean(kept: DataFrame, out_dir: str) -> int:
+    """Write typed readings as ``clean.csv`` under ``out_dir``; returns their number."""
+    return write_csv(clean_columns(kept), f"{out_dir}/clean.csv", CLEAN_COLUMNS, CLEAN_HEADER, line_sep="\n")
+
+
 def run_clean_typed(raw: DataFrame, out_dir: str, lower: float = 0.05, upper: float = 0.95, validate: bool = True) -> DataFrame:
     """Validate, then write ``clean.csv`` under ``out_dir``; returns the kept typed rows."""
     typed = typed_readings(raw)
     kept = checked_clean_typed(typed, lower, upper) if validate else clean_typed(typed, lower, upper)
-    write_csv(clean_columns(kept), f"{out_dir}/clean.csv", CLEAN_COLUMNS, CLEAN_HEADER, line_sep="\n")
+    write_clean(kept, out_dir)
     return kept
 
 
@@ -129,14 +134,13 @@ def run_readings_job(raw: DataFrame, out_dir: str, k: int = 5, lower: float = 0.
     spark = raw.sparkSession
     # The one validation of all rows runs inside the daily aggregate, before anything is written.
     reports = run_daily_extremes(raw, out_dir, k, validate=True)
-    clean = run_clean_readings(raw, out_dir, lower, upper, validate=False)
+    clean_rows = write_clean(clean_typed(typed_readings(raw), lower, upper), out_dir)
     counts = reports.groupBy("report").count().collect()
     by_report = {r["report"]: r["count"] for r in counts}
     rows = [
         ("hottest_5", by_report.get(HOTTEST, 0)),
         ("coldest_5", by_report.get(COLDEST, 0)),
-        # Counted from the rows, not the file's lines: a quoted field may hold a line break.
-        ("clean", clean.count()),
+        ("clean", clean_rows),
     ]
     return spark.createDataFrame(rows, "output string, rows long")
 
@@ -149,12 +153,9 @@ def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five hottest and coldest days over all raw readings, written as two small CSV reports.
-
-    The returned means are rounded to six places; the files keep full precision.
-    """
-    reports = run_daily_extremes(raw_readings(spark, data_dir), run_folder(spark, "daily_extremes"))
-    return reports.withColumn("temp", F.round("temp", 6).cast("double"))
+    """Five hottest and coldest days over all raw readings, written as two small CSV reports."""
+    reports = run_daily_extremes(raw_readings(spark, data_dir), output_folder(spark, "daily_extremes"))
+    return reports.withColumn("temp", F.col("temp").cast("double"))
 
 
 def report_csv_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +165,9 @@ def report_csv_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indoor readings trimmed to the indoor 5th..95th percentile, written as the clean CSV."""
-    return run_clean_readings(raw_readings(spark, data_dir), run_folder(spark, "clean_readings"))
+    return run_clean_readings(raw_readings(spark, data_dir), output_folder(spark, "clean_readings"))
 
 
 def readings_daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: one validation, both day reports and the clean readings."""
-    return run_readings_job(raw_readings(spark, data_dir), run_folder(spark, "readings_daily_run"))
+    return run_readings_job(raw_readings(spark, data_dir), output_folder(spark, "readings_daily_run"))

@@ -102,7 +102,7 @@ FROM typed, bounds WHERE label = 'in' AND temp_value BETWEEN lo AND hi
 
 EXACT_QUANTILES_SQL = TYPED_READINGS_SQL + _bounds("label = 'in'") + """
 , one AS (SELECT 0 AS g)
-SELECT coalesce(n, 0) AS n, round(lo, 6) AS p05, round(hi, 6) AS p95 FROM one LEFT JOIN bounds USING (g)
+SELECT coalesce(n, 0) AS n, lo AS p05, hi AS p95 FROM one LEFT JOIN bounds USING (g)
 """
 
 PERCENTILE_TRIM_ALL_SQL = TYPED_READINGS_SQL + _bounds("true") + """
@@ -149,7 +149,7 @@ FROM h a JOIN h b ON a.room_id = b.room_id AND a.rh = 1 AND b.rc = 1
 """
 
 ROOM_QUANTILES_SQL = TYPED_READINGS_SQL + _bounds("label = 'in' AND room_key IS NOT NULL", "room_key") + """
-SELECT g AS room_id, n, round(lo, 6) AS p05, round(hi, 6) AS p95 FROM bounds
+SELECT g AS room_id, n, lo AS p05, hi AS p95 FROM bounds
 """
 
 ROOM_PERCENTILE_TRIM_SQL = TYPED_READINGS_SQL + _bounds("label = 'in' AND room_key IS NOT NULL", "room_key") + """

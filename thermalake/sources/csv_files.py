@@ -5,7 +5,7 @@
   may name their columns in any order.
 * ``read_written_csv`` reads back a CSV directory written by ``operators.sinks.write_csv`` (the header
   line alone in the first part): fields are parsed by Spark's CSV reader with the known column names,
-  quoted line breaks included, and the header row is dropped.
+  quoted line breaks included, and the header row is dropped. ``written_header`` gives its column names.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+WRITTEN_DIALECT = dict(header=False, quote='"', escape='"', multiLine=True, nullValue="\u0000", emptyValue="")
 
 
 def decoded_path(path: Column) -> Column:
@@ -45,12 +46,17 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def written_header(spark: SparkSession, path: str, line_sep: str = "\r\n") -> list[str]:
+    """The column names of a CSV directory written by ``operators.sinks.write_csv``."""
+    return list(spark.read.options(**WRITTEN_DIALECT, lineSep=line_sep).csv(f"{path}/part-00000*").first())
+
+
 def read_written_csv(spark: SparkSession, path: str, header: Sequence[str], line_sep: str = "\r\n") -> DataFrame:
     """The rows of a CSV directory written with ``header``; every field is text, empty fields are ""."""
     schema = ", ".join(f"c{i} STRING" for i in range(len(header)))
     rows = (
         spark.read.schema(schema)
-        .options(header=False, quote='"', escape='"', multiLine=True, lineSep=line_sep, nullValue="\u0000", emptyValue="")
+        .options(**WRITTEN_DIALECT, lineSep=line_sep)
         .csv(path)
     )
     # The header is the one line of the first part file.
