@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from thermalake.llm.components import connected_components
 from thermalake.llm.joins import small_side
+from thermalake.llm.memory import tidy
 from thermalake.llm.shingles import overlaps, shingle_sets
 from thermalake.llm.spans import mix
 from thermalake.llm.words import text_of
@@ -110,7 +111,7 @@ def near_duplicates(
     id_type = docs.schema["doc_id"].dataType.simpleString()
     given = docs.select("doc_id", F.xxhash64(text_of()).alias("text_key"), "text")
     schema = f"doc_id {id_type}, text_key long, n_shingles long, set_1 long, set_2 long, " + ", ".join(f"{b} long" for b in BAND_COLUMNS)
-    sketches = materialize(given.mapInArrow(_sketch, schema), "sketches")
+    sketches = materialize(given.mapInArrow(tidy(_sketch), schema), "sketches")
     same = ["set_1", "set_2", "n_shingles"]
     nodes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), *[F.min(b).alias(b) for b in BAND_COLUMNS])
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from thermalake.llm.memory import tidy
 from thermalake.llm.piece_encoder import encoder
 from thermalake.llm.words import text_of
 from thermalake.session import materialize
@@ -86,7 +87,7 @@ def write_token_files(
     one_in = max(1, docs.count() // sample_docs)
     picked = docs.where(F.pmod(F.xxhash64("doc_id", text_of()), F.lit(one_in)) == 0).limit(2 * sample_docs)
     sample = picked.select(F.substring(text_of(), 1, sample_chars).alias("text"))
-    sample.coalesce(1).mapInArrow(train, "hash string, bytes binary").write.parquet(f"{path}/dictionary")
+    sample.coalesce(1).mapInArrow(tidy(train), "hash string, bytes binary").write.parquet(f"{path}/dictionary")
     trained = _dictionary(spark, path)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def write_token_files(
 
     id_kind = docs.schema["doc_id"].dataType
     id_type, id_arrow = id_kind.simpleString(), to_arrow_type(id_kind)
-    frames = materialize(docs.select("doc_id", "text").mapInArrow(compress, f"doc_id {id_type}, n_tokens long, frame binary"), "token-frames")
+    frames = materialize(docs.select("doc_id", "text").mapInArrow(tidy(compress), f"doc_id {id_type}, n_tokens long, frame binary"), "token-frames")
     in_order = frames.withColumn("tie", F.xxhash64("frame")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
 
     lists = {"doc_ids": pa.list_(id_arrow), "starts": pa.list_(pa.int64()), "n_tokens": pa.list_(pa.int64()), "offsets": pa.list_(pa.int64())}

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermalake.llm.memory import tidy
 from thermalake.llm.spans import batches_of, mix, piece_hashes, utf8_buffer
 from thermalake.llm.words import text_of
 
@@ -158,7 +159,7 @@ def train_chain(labelled: DataFrame, categories: list[str], n_features: int = 25
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(chain)]})
 
     given = labelled.select(F.lower(text_of()).alias("text"), fold.alias("fold"), *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in categories])
-    trained = given.coalesce(1).mapInArrow(train, "model binary").first()
+    trained = given.coalesce(1).mapInArrow(tidy(train), "model binary").first()
     if trained is None:
         none = np.zeros(0, np.int64)
         return pickle.dumps(fit_chain(none, none, np.zeros((0, len(categories)), bool), none, n_features))
@@ -183,7 +184,7 @@ def score_documents(docs: DataFrame, model: bytes, categories: list[str]) -> Dat
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     given = docs.select("doc_id", F.xxhash64(text_of()).alias("text_key"), F.lower(text_of()).alias("text"))
-    return given.mapInArrow(score, f"doc_id {kind}, text_key long, " + ", ".join(f"{c} double" for c in categories))
+    return given.mapInArrow(tidy(score), f"doc_id {kind}, text_key long, " + ", ".join(f"{c} double" for c in categories))
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 6000, threshold: float = 0.5) -> DataFrame:
