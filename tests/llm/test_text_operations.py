@@ -161,6 +161,16 @@ def test_quality_counts_against_brute_force(docs, rows):
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words)) and not (r.kept and r.base_failed)
 
 
+def test_quality_limits_follow_each_source(spark):
+    """Made-up texts: words of 6 signs and no symbols in one source, of 9 signs and many symbols in the other."""
+    text = lambda i, length, symbols: " ".join(("#" if k < symbols else "0") + f"{i * 100 + k:0{length - 1}d}" for k in range(60))
+    usual = {"short": (6, 0), "long": (9, 20)}
+    texts = [(1000 * s + i, text(i, *usual[source]), "en", source) for s, source in enumerate(usual) for i in range(220)]
+    odd = [(5000, text(1, 9, 0), "en", "short"), (5001, text(1, 6, 4), "en", "short"), (5002, text(1, 9, 4), "en", "long")]
+    judged = quality_rules.judge_quality(spark.createDataFrame(texts + odd, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {5000, 5001}
+
+
 def test_tokens_match_the_library_and_survive_the_files(spark, docs, tokenizer, scratch_dir):
     from tokenizers import Tokenizer
 

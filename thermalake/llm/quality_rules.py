@@ -2,7 +2,7 @@
 
 Four measures of a text are compared with limits taken from quantile sketches of its language and source. A
 sketch counts values by logarithmic buckets: sketches merge by adding counts, do not depend on row order, and
-give any quantile within about 2 %. Groups with few documents use the sketch of their language, or of all
+give any quantile within 4 %. Groups with few documents use the sketch of their language, or of all
 documents, by merging.
 """
 
@@ -20,11 +20,10 @@ from thermalake.session import materialize
 
 @dataclass(frozen=True)
 class Measure:
-    """A share of a text (an SQL expression); values up to ``tolerance`` are never held against a document."""
+    """A share of a text (an SQL expression)."""
 
     name: str
     share: str
-    tolerance: float
 
 
 def text_features(text: Column, words: Column) -> dict[str, Column]:
@@ -69,10 +68,10 @@ def repeated_words(words: Column, width: int = 3) -> Column:
 
 
 MEASURES = (
-    Measure("symbols", "n_symbols / n_words", 0.1),
-    Measure("word_length", "word_chars / n_words", 12.0),
-    Measure("dup_lines", "n_dup_lines / n_words", 0.05),
-    Measure("repeats", "n_repeat_words / n_words", 0.2),
+    Measure("symbols", "n_symbols / n_words"),
+    Measure("word_length", "word_chars / n_words"),
+    Measure("dup_lines", "n_dup_lines / n_words"),
+    Measure("repeats", "n_repeat_words / n_words"),
 )
 
 _STEP = math.log(1.04)
@@ -84,11 +83,16 @@ def _bucket(value: Column) -> Column:
 
 
 def _bucket_value(bucket: Column) -> Column:
-    return F.when(bucket > 0, 1e-4 * F.exp((bucket - 0.5) * _STEP)).otherwise(0.0)
+    """The upper end of a bucket, so that a limit never cuts through the bucket it comes from."""
+    return F.when(bucket > 0, 1e-4 * F.exp(bucket * _STEP)).otherwise(0.0)
 
 
 def sketch_limits(features: DataFrame, least_docs: int = 200, spread: float = 4.0) -> DataFrame:
-    """Limits for each language and source: the upper quartile plus ``spread`` times the quartile range.
+    """Limits for each language and source: the upper quartile plus ``spread`` times the group's usual distance.
+
+    That is the quartile range or the mean distance from the median, whichever is larger: most texts have no
+    symbols or repeated lines at all, which makes both quartiles 0. With a spread of 4, equal outliers lie above
+    the limit as long as they are under a quarter of the group.
 
     Returns ``lang``, ``source`` and a column for each measure. A group with under ``least_docs`` documents
     takes the limits of its language, and a language with so few those of all documents.
@@ -101,10 +105,12 @@ def sketch_limits(features: DataFrame, least_docs: int = 200, spread: float = 4.
         merged = sketches.groupBy(*by, "measure", "bucket").agg(F.sum("count").alias("n"))
         group = Window.partitionBy(*by, "measure")
         ranked = merged.select("*", F.sum("n").over(group.orderBy("bucket")).alias("upto"), F.sum("n").over(group).alias("total"))
-        quartile = lambda q: _bucket_value(F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("bucket"))))
-        found = ranked.groupBy(*by, "measure").agg(quartile(0.25).alias("low"), quartile(0.75).alias("high"), F.first("total").alias("docs"))
-        limit = F.col("high") + spread * (F.col("high") - F.col("low"))
-        columns = [F.max(F.when(F.col("measure") == i, F.greatest(limit, F.lit(m.tolerance)))).alias(m.name) for i, m in enumerate(MEASURES)]
+        quartile = lambda k: _bucket_value(F.min(F.when(4 * F.col("upto") >= k * F.col("total"), F.col("bucket"))).over(group))
+        ranked = ranked.select("*", *[quartile(k).alias(name) for k, name in enumerate(("low", "middle", "high"), 1)])
+        distance = F.sum(F.col("n") * F.abs(_bucket_value(F.col("bucket")) - F.col("middle"))) / F.first("total")
+        found = ranked.groupBy(*by, "measure", "low", "high").agg(distance.alias("distance"), F.first("total").alias("docs"))
+        limit = F.col("high") + spread * F.greatest(F.col("high") - F.col("low"), F.col("distance"))
+        columns = [F.max(F.when(F.col("measure") == i, limit)).alias(m.name) for i, m in enumerate(MEASURES)]
         return found.where(F.col("docs") >= (least_docs if by else 0)).groupBy(*by).agg(F.struct(*columns).alias("limits_" + str(len(by))))
 
     keys = sketches.select("lang", "source").distinct()
