@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the first of the table."""
-    return near_duplicates.without_near_duplicates(docs)
+    """Keep one document of each group of near duplicates (similarity of 0.8 or more): the first of the table."""
+    return near_duplicates.without_near_duplicates(docs, least_percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

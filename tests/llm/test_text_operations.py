@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from thermalake.llm import decontamination, mixing, near_duplicates, personal_data, quality_rules, secret_scan, sharding, tagger, token_counts, token_files, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,6 +124,15 @@ def test_one_row_of_each_group_stays(docs):
     assert texts.count(None) == 2 and texts.count("") == 1
 
 
+def test_corpus_drops_near_copies_from_80_percent(spark):
+    words = [f"word{i}" for i in range(204)]
+    edited = [f"edit{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+    first, second = " ".join(words), " ".join(edited)
+    assert 0.81 < len(shingles(first) & shingles(second)) / len(shingles(first) | shingles(second)) < 0.83
+    docs = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 1
+
+
 def test_leaks_are_found_and_clean_texts_stay(spark, docs):
     items = [(1, prose(500, 30)), (2, prose(501, 12)), (3, None), (4, "too short"), (5, prose(500, 30))]
     near = items[0][1].split()

@@ -24,7 +24,7 @@ from thermalake.llm.spans import mix
 from thermalake.llm.words import text_of
 from thermalake.session import materialize
 
-#: At a similarity of 0.85 a link shares none of 20 bands of 4 coordinates once in 2.5 million times.
+#: At a similarity of 0.85 a link shares none of 20 bands of 4 coordinates once in 2.5 million times, at 0.8 once in 38,000.
 BANDS, ROWS = 20, 4
 BAND_COLUMNS = [f"band_{b}" for b in range(BANDS)]
 
