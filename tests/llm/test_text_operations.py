@@ -146,6 +146,18 @@ def test_leaks_are_found_and_clean_texts_stay(spark, docs):
     assert decontamination.without_leaks(texts, benchmark).count() == texts.count() - 3
 
 
+def test_leaks_with_changed_ends_against_brute_force(spark):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(24 + i % 30))) for i in range(150)]
+    texts = []
+    for i, item in items:
+        words = item.split()
+        for front, back in ((0, 2), (1, 1), (2, 0), (2, 2), (0, 4)):
+            texts.append((10 * i + len(texts) % 5, " ".join(["new"] * front + words[front : len(words) - back] + ["end"] * back)))
+    wanted = {(d, d // 10) for d, text in texts if 100 * len(shingles(text) & shingles(items[d // 10][1])) >= 80 * len(shingles(text) | shingles(items[d // 10][1]))}
+    found = decontamination.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == wanted
+
+
 def test_secrets_and_ledger(spark, scratch_dir):
     """All credentials here are made up."""
     texts = ['é Password: "hunter22" x', "token=abc", "AKIA" + "Q7" * 9 + " " + "0af3" * 7, None, "plain", "token: token: abcdef", 'é Password: "hunter22" x']

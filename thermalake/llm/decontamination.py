@@ -2,9 +2,9 @@
 
 A window as long as an item slides to every place where the text shares a five-word shingle with an item of
 that length; elsewhere no window could be similar. Windows and items get 64-bit SimHash fingerprints of their
-words. A multi-index over four 16-bit blocks finds every pair within 11 bits: two such fingerprints differ by at
-most two bits in one block at least, so each item is entered under all values that near. Pairs found are then
-verified by the exact similarity of their shingles, each weighted by how often it occurs.
+words. A multi-index over eight 8-bit blocks finds every pair within 23 bits: two such fingerprints differ by at
+most two bits in one block at least, so each item is entered under all values that near. Short items with changed
+ends can lie over 11 bits away at a similarity of 0.8, hence the wide radius. Pairs found are then verified by the exact similarity of their shingles, each weighted by how often it occurs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from thermalake.llm.words import let, text_of
 from thermalake.session import materialize
 
 WIDTH = 5
-BLOCKS, BLOCK_BITS, RADIUS = 4, 16, 11
+BLOCKS, BLOCK_BITS, RADIUS = 8, 8, 23
 
 
 def plain_words(text: Column) -> Column:
