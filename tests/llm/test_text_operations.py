@@ -211,6 +211,17 @@ def test_tokens_match_the_library_and_survive_the_files(spark, docs, tokenizer,
     assert zlib.crc32(one.ids) == zlib.crc32(np.array([*library.encode("'''").ids, 2], "<u4").tobytes())
 
 
+def test_token_dictionary_learns_from_all_of_a_text(spark, tokenizer, scratch_dir):
+    """Two sets of texts that differ only after their first 300 characters."""
+    hashes = set()
+    for tail in (1, 2):
+        texts = [(i, prose(i, 100)[:300] + prose(1000 * tail + i, 600)) for i in range(40)]
+        path = f"{scratch_dir}/tail-{tail}"
+        token_files.write_token_files(spark.createDataFrame(texts, "doc_id long, text string"), path, tokenizer, end_id=2, sample_chars=300)
+        hashes.add(spark.read.parquet(f"{path}/dictionary").first().hash)
+    assert len(hashes) == 2
+
+
 def test_toxicity_on_held_out_documents(spark, docs):
     """Made-up insults: words that only the texts labelled toxic hold."""
     rng = random.Random(9)

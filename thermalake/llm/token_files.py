@@ -74,8 +74,8 @@ def write_token_files(
     """Write the dataset of ``docs`` to ``path``, which must not exist.
 
     ``tokenizer`` is a tokenizers JSON file that every executor can read. The dictionary alone is fitted on a
-    sample: the first ``sample_chars`` characters of about ``sample_docs`` documents taken by a hash. Null texts are
-    empty and consist of the end id; repeated rows are stored each.
+    sample: ``sample_chars`` characters from anywhere in about ``sample_docs`` documents, both taken by a hash. Null
+    texts are empty and consist of the end id; repeated rows are stored each.
     """
     spark = docs.sparkSession
 
@@ -86,7 +86,9 @@ def write_token_files(
 
     one_in = max(1, docs.count() // sample_docs)
     picked = docs.where(F.pmod(F.xxhash64("doc_id", text_of()), F.lit(one_in)) == 0).limit(2 * sample_docs)
-    sample = picked.select(F.substring(text_of(), 1, sample_chars).alias("text"))
+    places = F.greatest(F.char_length(text_of()) - sample_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", text_of(), F.lit("start")), places) + 1
+    sample = picked.select(F.substring(text_of(), start.cast("int"), F.lit(sample_chars)).alias("text"))
     sample.coalesce(1).mapInArrow(tidy(train), "hash string, bytes binary").write.parquet(f"{path}/dictionary")
     trained = _dictionary(spark, path)
 
