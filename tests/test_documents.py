@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermalake.operators.flatten import explode_fav_foods, flatten_pets, pet_records
-from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags
+from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags, with_cells
 from thermalake.plans.documents import (
     column_positions,
     flatten_foods,
@@ -163,14 +163,14 @@ def test_xml_wide_flatten_and_column_set(spark, scratch_dir):
     other = "<nutrition><food><n><k>1</k></n><Z>z</Z><z>y</z><a.b>x</a.b></food></nutrition>"
     recs = food_records(docs(spark, [XML, other]))
     cols = [r["column"] for r in column_positions(recs).orderBy("position").collect()]
-    assert cols == sorted(cols) == column_names(recs) and {"Z", "z", "a.b", "n", "n_k"} < set(cols)
+    assert cols == sorted(cols) == column_names(with_cells(recs)) and {"Z", "z", "a.b", "n", "n_k"} < set(cols)
     wide = flatten_foods(recs)
     assert wide.columns == cols
     rows = [dict(zip(cols, r)) for r in wide.collect()]
     assert len(rows) == 4
     assert [{k: v for k, v in r.items() if v} for r in rows if r["n_k"]] == [{"n_k": "1", "Z": "z", "z": "y", "a.b": "x"}]
     out = os.path.join(scratch_dir, "nutrition.csv")
-    assert write_flat_foods(recs, out, cols) == 4
+    assert write_flat_foods(with_cells(recs), out, cols) == 4
     parts = [open(f, "rb").read() for f in sorted(glob.glob(os.path.join(out, "part-*")))]
     assert parts[0] == (",".join(cols) + "\r\n").encode()
     expected = [",".join(r.values()) for r in rows]

@@ -9,6 +9,7 @@ from thermalake.functions import (
     day_first_time_ok,
     decimal_text_ok,
     iso_date,
+    iso_date_ok,
     normalize_label,
     null_if_missing,
     to_decimal,
@@ -40,6 +41,7 @@ def test_missing_tokens_become_null(spark):
         ("0x1F", False, None),
         ("1e5", False, None),
         (" 12", False, None),
+        ("28\n", False, None),
     ],
 )
 def test_decimal_text(spark, text, ok, value):
@@ -104,3 +106,10 @@ def test_functions_stay_in_the_jvm(spark):
     df = one_col(spark, ["1-7-2024 9:5"]).select(day_first_time("s"), to_double(F.lit("1.5")), normalize_label("s"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_a_trailing_line_break_is_invalid(spark):
+    row = one_col(spark, ["1-7-2024 0:0\n"]).select(day_first_time_ok("s"), day_first_time("s")).first()
+    assert tuple(row) == (False, None)
+    row = one_col(spark, ["2024-07-01\n"]).select(iso_date_ok("s"), iso_date("s")).first()
+    assert tuple(row) == (False, None)

@@ -48,6 +48,8 @@ def test_failed_validation_leaves_target_unchanged(spark):
         L.full_load(batch(spark, [("a", "r", "2024-02-30", "1", "in")]), table)
     with pytest.raises(InvalidValuesError):
         L.full_load(batch(spark, [("a", "r", "2024-02-03", "1,5", "in")]), table)
+    with pytest.raises(InvalidValuesError):
+        L.full_load(batch(spark, [("a", "r", "2024-02-03", "1" * 22, "in")]), table)
     with pytest.raises(InvalidValuesError):
         L.full_load(batch(spark, [("a", "r", "2024-02-03", "1", "in")]).drop("temp"), table)
     assert rows_of(read_target(spark, table)) == [("old", dt.date(2024, 1, 1), "1.000000000000000000")]

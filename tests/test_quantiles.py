@@ -99,7 +99,7 @@ def test_range_plan_has_no_python_and_no_single_buffer_percentile(spark):
 @given(
     st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60),
     st.sampled_from([0.0, 0.05, 0.5, 0.95, 1.0]),
-    st.sampled_from([0, 1_000_000]),
+    st.sampled_from([1, 1_000_000]),
 )
 def test_percentiles_match_numpy(spark, ints, q, limit):
     values = [i / 4 for i in ints]
@@ -130,3 +130,8 @@ def test_room_trim_with_shuffle_join_and_a_hot_room(spark):
         lo, hi = brute(vals, 0.05), brute(vals, 0.95)
         expected += [r[0] for r in rows if r[1] == room and lo <= float(r[3]) <= hi]
     assert got == sorted(expected)
+
+
+def test_empty_value_ranges_are_refused(spark):
+    with pytest.raises(ValueError, match="range_values"):
+        exact_percentiles(spark.createDataFrame([(1.0,)], "v double"), "v", [0.5], ["p"], range_values=0)

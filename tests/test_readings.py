@@ -107,3 +107,13 @@ def test_clean_job_validates_outdoor_rows_before_writing(spark, scratch_dir):
     with pytest.raises(InvalidValuesError):
         run_clean_readings(df, scratch_dir)
     assert os.listdir(scratch_dir) == []
+
+
+def test_means_of_very_large_temps(spark):
+    """Values of 22 digits, which no DECIMAL(38,18) holds, count in the mean as they count in the readings."""
+    rows = [("a", "R", "1-7-2024 0:0", "1" + "0" * 21, "in"), ("b", "R", "1-7-2024 0:0", "0", "in"), ("c", "R", "2-7-2024 0:0", "7.5", "in")]
+    typed = typed_readings(spark.createDataFrame(rows, RAW))
+    got = {r["date"]: (r["temp"], r["readings"]) for r in daily_mean(typed).collect()}
+    assert got == {"2024-07-01": (5e20, 2), "2024-07-02": (7.5, 1)}
+    rolled = {r["date"]: r["temp_7d"] for r in rolling_daily_mean(typed).collect()}
+    assert rolled == {"2024-07-01": 5e20, "2024-07-02": pytest.approx(1e21 / 3)}

@@ -45,7 +45,7 @@ def test_daily_means_survive_restart(spark, scratch_dir):
     land(spark, src, PARTS[2:], first=2)
     stream_daily_means(read_raw_stream(spark, src + "/*", files_per_batch=1), out, ckpt).awaitTermination()
     got = latest(spark, out, ["date"], DAILY_SCHEMA)
-    expected = daily_mean(typed_readings(batch_rows(spark, PARTS))).selectExpr("date", "cast(round(temp, 6) as double) temp", "readings")
+    expected = daily_mean(typed_readings(batch_rows(spark, PARTS)))
     assert as_set(got) == as_set(expected)
 
 
@@ -64,7 +64,7 @@ def test_room_hourly_windows(spark, scratch_dir):
     stream_room_hourly_means(read_raw_stream(spark, src + "/*", files_per_batch=1), out, ckpt).awaitTermination()
     got = {(r["room_id"], str(r["window_start"])): (r["readings"], r["temp"]) for r in latest(spark, out, ["room_id", "window_start"], HOURLY_SCHEMA).collect()}
     assert got == {
-        ("R1", "2024-07-01 09:00:00"): (3, 20.666667),
+        ("R1", "2024-07-01 09:00:00"): (3, 62 / 3),
         ("R2", "2024-07-02 10:00:00"): (1, 30.5),
         ("R1", "2024-06-01 00:00:00"): (1, 10.0),
     }

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from thermalake.functions.missing import null_if_missing
 
+# ``\z`` is the very end of the text; ``$`` would also accept a line break there.
 # A plain decimal number: optional sign, digits, optional fraction. Rejects 12d, 1,5, 0x1F, 1e5.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A day-first reading time d-m-yyyy H:m with one or two digits for day, month, hour and minute.
-DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
 # An ISO calendar day yyyy-mm-dd.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -41,6 +42,11 @@ def to_decimal(col: Column | str, precision: int = 38, scale: int = 18) -> Colum
     return F.when(v.rlike(DECIMAL_PATTERN), v.try_cast(f"decimal({precision},{scale})"))
 
 
+def decimal_fits(col: Column | str) -> Column:
+    """True for missing text or a decimal number that the target's DECIMAL(38,18) can hold."""
+    return null_if_missing(_c(col)).isNull() | to_decimal(col).isNotNull()
+
+
 def _fields(text: Column, separators: str, count: int) -> list[Column]:
     parts = F.split(text, separators, count)
     return [F.get(parts, i).try_cast("int") for i in range(count)]

@@ -3,8 +3,8 @@
 Every aggregate groups on compact keys (DATE, INT, label text), so Spark runs a partial hash aggregate
 before the shuffle: a day or room holding a third of all rows shrinks to one partial row per task.
 
-Means are exact DECIMAL averages of the temperatures as written (``temp_exact``); callers round and cast
-them for reporting. Counts, minima and maxima use the numeric values.
+Means are exact DECIMAL averages of the temperatures as written (``temp_exact``), unrounded; see ``mean_temp`` for
+temperatures beyond that type. Counts, minima and maxima use the numeric values.
 """
 
 from __future__ import annotations
@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 from thermalake.operators.readings import INDOOR, OUTDOOR, room_of
 
+def mean_temp(when=None):
+    """The mean temperature of a group, of the rows that meet ``when`` if given.
+
+    Exact as long as every value fits ``temp_exact``; a group with a larger value takes the mean of its doubles.
+    """
+    exact, value = (F.col(c) if when is None else F.when(when, F.col(c)) for c in ("temp_exact", "temp_value"))
+    return F.when(F.count(exact) == F.count(value), F.avg(exact).cast("double")).otherwise(F.avg(value))
+
+
 # Undated rows are grouped under a null day and dropped after the aggregate ("HAVING count(day) > 0"):
 # a filter on the parsed day before the aggregate would be pushed into the scan and parse every
 # reading time twice, once for the filter and once for the grouping key.
@@ -27,7 +36,7 @@ def _dated_only(df: DataFrame) -> DataFrame:
 
 def daily_mean(typed: DataFrame) -> DataFrame:
     """``date, temp, readings``: mean of each dated day's present temps, every label, repeats counted."""
-    daily = typed.groupBy("day").agg(F.avg("temp_exact").alias("temp"), F.count("temp_value").alias("readings"), _dated())
+    daily = typed.groupBy("day").agg(mean_temp().alias("temp"), F.count("temp_value").alias("readings"), _dated())
     return _dated_only(daily).select(F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
 
 
@@ -35,7 +44,7 @@ def room_daily_mean(typed: DataFrame) -> DataFrame:
     """``room_id, date, temp, readings`` per room text (exactly as sent) and day."""
     rooms = typed.select(room_of().alias("room_id"), "day", "temp_value", "temp_exact").where(F.col("room_id").isNotNull())
     daily = rooms.groupBy("room_id", "day").agg(
-        F.avg("temp_exact").alias("temp"), F.count("temp_value").alias("readings"), _dated()
+        mean_temp().alias("temp"), F.count("temp_value").alias("readings"), _dated()
     )
     return _dated_only(daily).select("room_id", F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings")
 
@@ -67,7 +76,7 @@ def hourly_profile(typed: DataFrame) -> DataFrame:
             F.col("label").isin(INDOOR, OUTDOOR) & F.col("noted_at").isNotNull() & F.col("temp_value").isNotNull()
         )
         .groupBy("label", F.hour("noted_at").alias("hour"))
-        .agg(F.count("temp_value").alias("readings"), F.avg("temp_exact").alias("temp"))
+        .agg(F.count("temp_value").alias("readings"), mean_temp().alias("temp"))
     )
 
 
@@ -80,7 +89,7 @@ def monthly_summary(typed: DataFrame) -> DataFrame:
         .groupBy(F.date_format("day", "yyyy-MM").alias("month"), "label")
         .agg(
             F.count("temp_value").alias("readings"),
-            F.avg("temp_exact").alias("mean"),
+            mean_temp().alias("mean"),
             F.min("temp_value").alias("min"),
             F.max("temp_value").alias("max"),
         )
@@ -95,8 +104,8 @@ def indoor_outdoor_daily_gap(typed: DataFrame) -> DataFrame:
         typed.where(F.col("label").isin(INDOOR, OUTDOOR))
         .groupBy("day")
         .agg(
-            F.avg(F.when(is_in, F.col("temp_exact"))).alias("indoor_mean"),
-            F.avg(F.when(is_out, F.col("temp_exact"))).alias("outdoor_mean"),
+            mean_temp(is_in).alias("indoor_mean"),
+            mean_temp(is_out).alias("outdoor_mean"),
             _dated(),
         )
     )
@@ -117,15 +126,15 @@ def rolling_daily_mean(typed: DataFrame, days: int = 7) -> DataFrame:
     daily = (
         typed.where(F.col("day").isNotNull() & F.col("temp_value").isNotNull())
         .groupBy("day")
-        .agg(F.sum("temp_exact").alias("s"), F.count("temp_value").alias("n"))
+        .agg(F.sum("temp_exact").alias("s"), F.sum("temp_value").alias("d"), F.count("temp_exact").alias("e"), F.count("temp_value").alias("n"))
     )
-    spread = daily.select("day", "s", "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("after"))
+    spread = daily.select("day", "s", "d", "e", "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("after"))
     rolled = spread.groupBy(F.date_add("day", F.col("after")).alias("day")).agg(
-        F.sum("s").alias("s"), F.sum("n").alias("n"), F.min("after").alias("nearest")
+        *[F.sum(c).alias(c) for c in ("s", "d", "e", "n")], F.min("after").alias("nearest")
     )
     # Days without readings of their own only received those of earlier days.
     return rolled.where("nearest = 0").select(
         F.date_format("day", "yyyy-MM-dd").alias("date"),
         F.col("n").alias("readings_7d"),
-        (F.col("s") / F.col("n")).alias("temp_7d"),
+        F.when(F.col("e") == F.col("n"), (F.col("s") / F.col("n")).cast("double")).otherwise(F.col("d") / F.col("n")).alias("temp_7d"),
     )

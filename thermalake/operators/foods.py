@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermalake.functions.let import let
+
 ENERGY_TAG = "calories"
 ENERGY_ATTRIBUTES = ("total", "fat")
 GROUP_TAGS = ("vitamins", "minerals")
@@ -39,13 +41,16 @@ def _cells_of(child: Column) -> Column:
     return F.when(tag == ENERGY_TAG, energy).when(is_group, group).otherwise(leaf)
 
 
+def _last_of_each_name(cells: Column) -> Column:
+    """The cells that no later cell of the same column replaces, last one first."""
+    found_last = lambda found, names: F.filter(found, lambda cell, i: F.array_position(names, cell["column"]) == i + 1)
+    return let(F.reverse(cells), lambda found: let(found["column"], lambda names: found_last(found, names)))
+
+
 def with_cells(records: DataFrame) -> DataFrame:
     """``doc_id, record_no, cells``: each record's cells (column, value, kind, grp), one for each column."""
-    every = records.select("doc_id", "record_no", F.flatten(F.transform("children", _cells_of)).alias("cells"))
-    # Counted from the end, the first cell of a name is the one that stays.
-    from_end = every.withColumn("cells", F.reverse("cells")).withColumn("names", F.col("cells.column"))
-    last = F.filter("cells", lambda cell, i: F.array_position("names", cell["column"]) == i + 1)
-    return from_end.select("doc_id", "record_no", last.alias("cells"))
+    every = F.flatten(F.transform("children", _cells_of))
+    return records.select("doc_id", "record_no", _last_of_each_name(every).alias("cells"))
 
 
 def food_cells(records: DataFrame) -> DataFrame:
@@ -66,21 +71,21 @@ def repeated_tags(records: DataFrame) -> DataFrame:
     return tags.select("doc_id", "record_no", "tag", occurrences.alias("occurrences")).where("occurrences > 1")
 
 
-def column_names(records: DataFrame) -> list[str]:
-    """All columns that the records set, sorted by code point: as many as the documents have kinds of tags."""
-    return sorted(r["column"] for r in food_cells(records).select("column").distinct().collect())
+def column_names(cells: DataFrame) -> list[str]:
+    """All columns that ``with_cells`` found, sorted by code point: as many as the documents have kinds of tags."""
+    return sorted(r["column"] for r in cells.select(F.explode("cells.column").alias("column")).distinct().collect())
 
 
-def wide_values(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def wide_values(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     """``values``: each record's texts under ``names``, in that order; "" where it sets none."""
     by_name = F.map_from_entries(F.transform("cells", lambda cell: F.struct(cell["column"], cell["value"])))
     header = F.array(*[F.lit(n) for n in names]).cast("array<string>")
-    return with_cells(records).select(by_name.alias("by_name")).select(
+    return cells.select(by_name.alias("by_name")).select(
         F.transform(header, lambda name: F.coalesce(F.col("by_name")[name], F.lit(""))).alias("values")
     )
 
 
-def wide_rows(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def wide_rows(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     """One text column for each of ``names``, which may hold dots or differ only by case."""
-    values = wide_values(records, names)
+    values = wide_values(cells, names)
     return values.select(*[F.col("values")[i].alias(name) for i, name in enumerate(names)])

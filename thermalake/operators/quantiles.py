@@ -53,6 +53,7 @@ def exact_percentiles(
     """
     if len(probs) != len(names):
         raise ValueError("one name per probability is required")
+    _require_range(range_values)
     counts = materialize(value_counts(df, value, by), "value-counts")
     return percentiles_of_counts(counts, probs, names, by, range_values, accuracy)
 
@@ -75,12 +76,18 @@ def percentiles_of_counts(
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Exact percentiles from a written ``*by, _v, _c`` table (see ``value_counts``)."""
+    _require_range(range_values)
     keys = list(by)
     counts = counts.select(*keys, "_v", "_c")
     widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     return _percentiles_by_range(counts, keys, probs, names, 2 + widest // range_values, accuracy)
 
 
+def _require_range(range_values: int) -> None:
+    if range_values < 1:
+        raise ValueError(f"range_values must be 1 or more, not {range_values}")
+
+
 def _percentiles_by_range(
     counts: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str], buckets: int, accuracy: int
 ) -> DataFrame:

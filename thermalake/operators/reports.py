@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermalake.functions.parse import day_first_time_ok, decimal_text_ok
-from thermalake.operators.aggregates import daily_mean
+from thermalake.operators.aggregates import daily_mean, mean_temp
 from thermalake.operators.topk import bottom_k, top_k
 from thermalake.operators.validate import raise_if_bad
 from thermalake.session import materialize
@@ -35,7 +35,7 @@ def checked_daily(typed: DataFrame) -> DataFrame:
     bad_date = ~day_first_time_ok("noted_date")
     per_day = materialize(
         typed.groupBy("day").agg(
-            F.avg("temp_exact").alias("temp"),
+            mean_temp().alias("temp"),
             F.count("temp_value").alias("readings"),
             F.count("day").alias("_dated"),
             F.count_if(bad_temp).alias("_bad_temp"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from thermalake.functions.parse import (
     day_first_time_ok,
+    decimal_fits,
     decimal_text_ok,
     iso_date_ok,
 )
@@ -52,12 +53,12 @@ def require_valid_batch(batch: DataFrame, columns=("id", "room_id", "noted_date"
     """Checks a clean batch before a load touches the target table.
 
     Every named column must exist; a present noted_date must be an ISO day and a present temp a decimal
-    number.
+    number that the target's type can hold (up to 20 integer digits).
     """
     missing_cols = [c for c in columns if c not in batch.columns]
     if missing_cols:
         raise InvalidValuesError(f"batch lacks column(s) {missing_cols}")
-    require_valid(batch, {"temp": ~decimal_text_ok("temp"), "noted_date": ~iso_date_ok("noted_date")})
+    require_valid(batch, {"temp": ~decimal_fits("temp"), "noted_date": ~iso_date_ok("noted_date")})
 
 
 def strict_column(value: Column, ok: Column, what: str, text: Column) -> Column:

@@ -21,11 +21,6 @@ from thermalake.operators.validate import require_valid, require_valid_readings
 from thermalake.plans.readings import checked_indoor_counts, percentile_bounds, raw_readings
 
 
-def as_doubles(df: DataFrame, *columns: str) -> DataFrame:
-    """The named exact means as DOUBLE."""
-    return df.withColumns({c: F.col(c).cast("double") for c in columns})
-
-
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_readings(spark, data_dir)
     require_valid_readings(raw)
@@ -70,33 +65,31 @@ def indoor_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per calendar day; the validation rides in the aggregate's single pass."""
-    return as_doubles(checked_daily(_typed(spark, data_dir)), "temp")
+    return checked_daily(_typed(spark, data_dir))
 
 
 def room_daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_doubles(agg.room_daily_mean(_checked(spark, data_dir)), "temp")
+    return agg.room_daily_mean(_checked(spark, data_dir))
 
 
 def room_daily_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    extremes = agg.room_daily_extremes(agg.room_daily_mean(_checked(spark, data_dir)))
-    return as_doubles(extremes, "hottest_temp", "coldest_temp")
+    return agg.room_daily_extremes(agg.room_daily_mean(_checked(spark, data_dir)))
 
 
 def hourly_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_doubles(agg.hourly_profile(_checked(spark, data_dir)), "temp")
+    return agg.hourly_profile(_checked(spark, data_dir))
 
 
 def monthly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_doubles(agg.monthly_summary(_checked(spark, data_dir)), "mean")
+    return agg.monthly_summary(_checked(spark, data_dir))
 
 
 def indoor_outdoor_daily_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    gap = agg.indoor_outdoor_daily_gap(_checked(spark, data_dir))
-    return as_doubles(gap, "indoor_mean", "outdoor_mean", "gap")
+    return agg.indoor_outdoor_daily_gap(_checked(spark, data_dir))
 
 
 def rolling_daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_doubles(agg.rolling_daily_mean(_checked(spark, data_dir)), "temp_7d")
+    return agg.rolling_daily_mean(_checked(spark, data_dir))
 
 
 def approx_distinct_ids_per_day_job(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

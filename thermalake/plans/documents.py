@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from thermalake.functions.csvtext import csv_header, csv_line_of
 from thermalake.operators.flatten import PET_CSV_COLUMNS, explode_fav_foods, flatten_pets, pet_records
-from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags, wide_rows, wide_values
+from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags, wide_rows, wide_values, with_cells
 from thermalake.operators.sinks import csv_lines, write_csv, write_csv_lines
 from thermalake.session import materialize, output_folder
 from thermalake.sources.json_documents import parse_pet_documents
-from thermalake.sources.tables import read_table
+from thermalake.sources.tables import read_table, spread_over_cores
 from thermalake.sources.xml_documents import food_records
 
 PETS_CSV = "pets_flat.csv"
@@ -52,17 +52,18 @@ def column_positions(records: DataFrame) -> DataFrame:
 
 def flatten_foods(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One text row per record, one column per discovered (or given) name in code-point order."""
-    return wide_rows(records, column_names(records) if columns is None else sorted(columns))
+    cells = with_cells(records)
+    return wide_rows(cells, column_names(cells) if columns is None else sorted(columns))
 
 
-def write_flat_foods(records: DataFrame, path: str, columns: Sequence[str]) -> int:
+def write_flat_foods(cells: DataFrame, path: str, columns: Sequence[str]) -> int:
     """Write the wide food CSV with the given header and return its number of rows."""
-    return write_csv_lines(wide_values(records, columns).select(csv_line_of(F.col("values"))), path, columns)
+    return write_csv_lines(wide_values(cells, columns).select(csv_line_of(F.col("values"))), path, columns, from_written=True)
 
 
-def parsed_food_records(docs: DataFrame) -> DataFrame:
-    """Parse once and cut the lineage, so later passes read the records instead of re-parsing."""
-    return materialize(food_records(docs), "food-records")
+def written_food_cells(docs: DataFrame) -> DataFrame:
+    """Every record's cells, written once: the header, the CSV and the wide rows all come from this table."""
+    return materialize(with_cells(food_records(docs)), "food-cells")
 
 
 def flatten_all(pet_docs: DataFrame, food_docs: DataFrame, out_dir: str) -> DataFrame:
@@ -73,8 +74,8 @@ def flatten_all(pet_docs: DataFrame, food_docs: DataFrame, out_dir: str) -> Data
         return write_flat_pets(parse_pet_documents(pet_docs), f"{out_dir}/{PETS_CSV}")
 
     def nutrition() -> int:
-        records = parsed_food_records(food_docs)
-        return write_flat_foods(records, f"{out_dir}/{NUTRITION_CSV}", column_names(records))
+        cells = written_food_cells(food_docs)
+        return write_flat_foods(cells, f"{out_dir}/{NUTRITION_CSV}", column_names(cells))
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         pets_rows, food_rows = pool.submit(pets), pool.submit(nutrition)
@@ -89,8 +90,12 @@ def _pets(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_pet_documents(read_table(spark, data_dir, "pet_documents"))
 
 
+def _food_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(read_table(spark, data_dir, "food_documents").select("doc_id", "body"))
+
+
 def _foods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return food_records(read_table(spark, data_dir, "food_documents"))
+    return food_records(_food_documents(spark, data_dir))
 
 
 def json_document_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,16 +156,16 @@ def food_repeated_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_food_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all nutrition documents and write the wide CSV; returns the wide rows."""
-    records = parsed_food_records(read_table(spark, data_dir, "food_documents"))
-    names = column_names(records)
-    write_flat_foods(records, f"{output_folder(spark, 'flatten_food_documents')}/{NUTRITION_CSV}", names)
-    return wide_rows(records, names)
+    cells = written_food_cells(_food_documents(spark, data_dir))
+    names = column_names(cells)
+    write_flat_foods(cells, f"{output_folder(spark, 'flatten_food_documents')}/{NUTRITION_CSV}", names)
+    return wide_rows(cells, names)
 
 
 def flatten_all_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_all(
         read_table(spark, data_dir, "pet_documents"),
-        read_table(spark, data_dir, "food_documents"),
+        _food_documents(spark, data_dir),
         output_folder(spark, "flatten_all_documents"),
     )
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.functions.parse import to_decimal
+from thermalake.functions.parse import decimal_fits, to_decimal
 from thermalake.operators.loads import (
     PARTITION_COLUMN,
     append_rows,
@@ -26,6 +26,7 @@ from thermalake.operators.loads import (
     replace_window,
     validated_batch,
 )
+from thermalake.operators.validate import require_valid
 from thermalake.plans.readings import run_clean_typed
 
 DEFAULT_TABLE = "iot_temp_clean"
@@ -77,7 +78,11 @@ def incremental_load_preview(spark: SparkSession, batch: DataFrame, table: str =
 
 
 def conform_clean(kept: DataFrame) -> DataFrame:
-    """Clean typed readings to the target types; temp keeps the digits of the raw text."""
+    """Clean typed readings to the target types; temp keeps the digits of the raw text.
+
+    Fails before a load changes the table when a temp is too large for it.
+    """
+    require_valid(kept, {"temp": ~decimal_fits("temp")})
     return kept.select(
         "id",
         "room_id",

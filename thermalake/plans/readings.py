@@ -108,15 +108,20 @@ def checked_clean_typed(typed: DataFrame, lower: float = 0.05, upper: float = 0.
     return inside.where(F.col("temp_value").between(F.lit(row["lo"]), F.lit(row["hi"])))
 
 
+def written_clean(kept: DataFrame) -> DataFrame:
+    """The kept typed readings, written once: the CSV and the returned rows both come from this table."""
+    return materialize(kept.select("id", "room_id", "day", "temp", "temp_value", "label"), "clean-readings")
+
+
 def write_clean(kept: DataFrame, out_dir: str) -> int:
-    """Write typed readings as ``clean.csv`` under ``out_dir``; returns their number."""
-    return write_csv(clean_columns(kept), f"{out_dir}/clean.csv", CLEAN_COLUMNS, CLEAN_HEADER, line_sep="\n")
+    """Write the table that ``written_clean`` gives as ``clean.csv`` under ``out_dir``; returns its number of rows."""
+    return write_csv(clean_columns(kept), f"{out_dir}/clean.csv", CLEAN_COLUMNS, CLEAN_HEADER, line_sep="\n", from_written=True)
 
 
 def run_clean_typed(raw: DataFrame, out_dir: str, lower: float = 0.05, upper: float = 0.95, validate: bool = True) -> DataFrame:
     """Validate, then write ``clean.csv`` under ``out_dir``; returns the kept typed rows."""
     typed = typed_readings(raw)
-    kept = checked_clean_typed(typed, lower, upper) if validate else clean_typed(typed, lower, upper)
+    kept = written_clean(checked_clean_typed(typed, lower, upper) if validate else clean_typed(typed, lower, upper))
     write_clean(kept, out_dir)
     return kept
 
@@ -134,7 +139,7 @@ def run_readings_job(raw: DataFrame, out_dir: str, k: int = 5, lower: float = 0.
     spark = raw.sparkSession
     # The one validation of all rows runs inside the daily aggregate, before anything is written.
     reports = run_daily_extremes(raw, out_dir, k, validate=True)
-    clean_rows = write_clean(clean_typed(typed_readings(raw), lower, upper), out_dir)
+    clean_rows = write_clean(written_clean(clean_typed(typed_readings(raw), lower, upper)), out_dir)
     counts = reports.groupBy("report").count().collect()
     by_report = {r["report"]: r["count"] for r in counts}
     rows = [

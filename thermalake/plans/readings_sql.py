@@ -1,10 +1,9 @@
 """Reference SQL (DuckDB dialect) for the readings queries, over tables registered under their names.
 
 These statements restate each query's result declaratively, straight from the raw text columns, so
-that tests can compare the Spark jobs with an independent engine. Means and percentiles are rounded
-to six places, as the jobs report them. Means are computed exactly, like the jobs' DECIMAL averages:
-each temperature becomes the 128-bit integer of its value times 10^18, and a ratio of such sums is
-rounded half away from zero with integer arithmetic, so summation order cannot change a digit.
+that tests can compare the Spark jobs with an independent engine. Means are unrounded quotients of exact
+sums, like the jobs' DECIMAL averages: each temperature becomes the 128-bit integer of its value times
+10^18, so summation order cannot change them. Compare them with a tolerance.
 """
 
 from thermalake.functions.missing import MISSING_TOKENS
@@ -66,10 +65,9 @@ def _bounds(where: str, group: str | None = None, lower: float = 0.05, upper: fl
 """
 
 
-def _mean6(units: str = "temp_units") -> str:
-    """The exact mean of ``units`` rounded to six places, as DOUBLE (null without values)."""
-    n = f"count({units})"
-    return f"CASE WHEN {n} = 0 THEN NULL ELSE CAST({_ratio(f'sum({units})', n, 6)} AS DOUBLE) / 1000000.0 END"
+def _mean(units: str = "temp_units") -> str:
+    """The mean of ``units`` as DOUBLE (null without values)."""
+    return f"CASE WHEN count({units}) > 0 THEN CAST(sum({units}) AS DOUBLE) / count({units}) / 1e18 END"
 
 
 def _mean_key(units: str = "temp_units") -> str:
@@ -79,13 +77,13 @@ def _mean_key(units: str = "temp_units") -> str:
 
 
 DAILY_MEAN_SQL = TYPED_READINGS_SQL + f"""
-SELECT strftime(day, '%Y-%m-%d') AS date, {_mean6()} AS temp, count(temp_value) AS readings
+SELECT strftime(day, '%Y-%m-%d') AS date, {_mean()} AS temp, count(temp_value) AS readings
 FROM typed WHERE day IS NOT NULL GROUP BY day
 """
 
 DAILY_EXTREMES_SQL = TYPED_READINGS_SQL + f"""
 , daily AS (
-  SELECT strftime(day, '%Y-%m-%d') AS date, {_mean_key()} AS k, {_mean6()} AS temp
+  SELECT strftime(day, '%Y-%m-%d') AS date, {_mean_key()} AS k, {_mean()} AS temp
   FROM typed WHERE day IS NOT NULL GROUP BY day
 ), ranked AS (
   SELECT 'hottest' AS report, row_number() OVER (ORDER BY k DESC NULLS LAST, date) AS rank, date, temp FROM daily
@@ -131,13 +129,13 @@ SELECT id, noted_date, noted_at, strftime(day, '%Y-%m-%d') AS day FROM typed
 """
 
 ROOM_DAILY_MEAN_SQL = TYPED_READINGS_SQL + f"""
-SELECT room_key AS room_id, strftime(day, '%Y-%m-%d') AS date, {_mean6()} AS temp, count(temp_value) AS readings
+SELECT room_key AS room_id, strftime(day, '%Y-%m-%d') AS date, {_mean()} AS temp, count(temp_value) AS readings
 FROM typed WHERE room_key IS NOT NULL AND day IS NOT NULL GROUP BY room_key, day
 """
 
 ROOM_DAILY_EXTREMES_SQL = TYPED_READINGS_SQL + f"""
 , rd AS (
-  SELECT room_key AS room_id, day, {_mean_key()} AS k, {_mean6()} AS temp
+  SELECT room_key AS room_id, day, {_mean_key()} AS k, {_mean()} AS temp
   FROM typed WHERE room_key IS NOT NULL AND day IS NOT NULL GROUP BY room_key, day HAVING count(temp_units) > 0
 ), h AS (
   SELECT room_id, day, temp, row_number() OVER (PARTITION BY room_id ORDER BY k DESC, day) AS rh,
@@ -159,19 +157,19 @@ WHERE t.label = 'in' AND t.temp_value BETWEEN b.lo AND b.hi
 """
 
 HOURLY_PROFILE_SQL = TYPED_READINGS_SQL + f"""
-SELECT label, CAST(hour(noted_at) AS INTEGER) AS hour, count(temp_value) AS readings, {_mean6()} AS temp
+SELECT label, CAST(hour(noted_at) AS INTEGER) AS hour, count(temp_value) AS readings, {_mean()} AS temp
 FROM typed WHERE label IN ('in', 'out') AND noted_at IS NOT NULL AND temp_value IS NOT NULL
 GROUP BY label, hour(noted_at)
 """
 
 MONTHLY_SUMMARY_SQL = TYPED_READINGS_SQL + f"""
-SELECT strftime(day, '%Y-%m') AS month, label, count(temp_value) AS readings, {_mean6()} AS mean,
+SELECT strftime(day, '%Y-%m') AS month, label, count(temp_value) AS readings, {_mean()} AS mean,
        min(temp_value) AS min, max(temp_value) AS max
 FROM typed WHERE label IN ('in', 'out') AND day IS NOT NULL AND temp_value IS NOT NULL
 GROUP BY strftime(day, '%Y-%m'), label
 """
 
-INDOOR_OUTDOOR_DAILY_GAP_SQL = TYPED_READINGS_SQL + f"""
+INDOOR_OUTDOOR_DAILY_GAP_SQL = TYPED_READINGS_SQL + """
 , d AS (
   SELECT day,
          sum(temp_units) FILTER (WHERE label = 'in') AS ui, count(temp_units) FILTER (WHERE label = 'in') AS ni,
@@ -179,15 +177,15 @@ INDOOR_OUTDOOR_DAILY_GAP_SQL = TYPED_READINGS_SQL + f"""
   FROM typed WHERE label IN ('in', 'out') AND day IS NOT NULL GROUP BY day
 )
 SELECT strftime(day, '%Y-%m-%d') AS date,
-       CASE WHEN ni > 0 THEN CAST({_ratio('ui', 'ni', 6)} AS DOUBLE) / 1000000.0 END AS indoor_mean,
-       CASE WHEN no > 0 THEN CAST({_ratio('uo', 'no', 6)} AS DOUBLE) / 1000000.0 END AS outdoor_mean,
-       CASE WHEN ni > 0 AND no > 0 THEN CAST({_ratio('(ui * no - uo * ni)', '(ni * no)', 6)} AS DOUBLE) / 1000000.0 END AS gap
+       CAST(ui AS DOUBLE) / nullif(ni, 0) / 1e18 AS indoor_mean,
+       CAST(uo AS DOUBLE) / nullif(no, 0) / 1e18 AS outdoor_mean,
+       (CAST(ui AS DOUBLE) / nullif(ni, 0) - CAST(uo AS DOUBLE) / nullif(no, 0)) / 1e18 AS gap
 FROM d
 """
 
 ROLLING_DAILY_MEAN_SQL = TYPED_READINGS_SQL + f"""
 , d AS (SELECT DISTINCT day FROM typed WHERE day IS NOT NULL AND temp_value IS NOT NULL)
-SELECT strftime(d.day, '%Y-%m-%d') AS date, count(t.temp_value) AS readings_7d, {_mean6('t.temp_units')} AS temp_7d
+SELECT strftime(d.day, '%Y-%m-%d') AS date, count(t.temp_value) AS readings_7d, {_mean('t.temp_units')} AS temp_7d
 FROM d JOIN typed t ON t.day BETWEEN d.day - INTERVAL 6 DAY AND d.day AND t.temp_value IS NOT NULL
 GROUP BY d.day
 """
@@ -222,7 +220,7 @@ SELECT id, room_id, noted_at, temp_value AS temp, label AS out_in FROM typed WHE
 """
 
 STREAM_ROOM_HOURLY_MEANS_SQL = TYPED_READINGS_SQL + f"""
-SELECT room_key AS room_id, date_trunc('hour', noted_at) AS window_start, count(temp_value) AS readings, {_mean6()} AS temp
+SELECT room_key AS room_id, date_trunc('hour', noted_at) AS window_start, count(temp_value) AS readings, {_mean()} AS temp
 FROM typed WHERE room_key IS NOT NULL AND noted_at IS NOT NULL AND temp_value IS NOT NULL
 GROUP BY room_key, date_trunc('hour', noted_at)
 """

@@ -3,7 +3,7 @@
 Raw readings arrive as Parquet files in a folder. Every job keeps its progress and state in a checkpoint
 folder, so after a stop it resumes without losing or double-counting a row:
 
-Means are exact DECIMAL averages, published rounded to six places, as the batch reports give them.
+Means are those of the batch reports.
 
 * ``stream_daily_means`` keeps per-day sums in state (no watermark: a reading noted weeks late still
   updates its day) and publishes the updated days after each micro-batch;
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermalake.functions.labels import normalize_label
 from thermalake.functions.missing import null_if_missing
 from thermalake.functions.parse import day_first_time, day_first_time_ok, decimal_text_ok, to_decimal, to_double
+from thermalake.operators.aggregates import mean_temp
 from thermalake.operators.readings import INDOOR
 from thermalake.operators.validate import strict_column
 
@@ -94,12 +95,12 @@ def stream_daily_means(raw: DataFrame, change_log: str, checkpoint: str, trigger
     """Per-day mean of present temps, every label; undated rows are not published."""
     typed = strict_typed(raw)
     daily = typed.groupBy(F.to_date("noted_at").alias("day")).agg(
-        F.avg("temp_exact").alias("temp"), F.count("temp_value").alias("readings")
+        mean_temp().alias("temp"), F.count("temp_value").alias("readings")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch.where(F.col("day").isNotNull()).select(
-            F.date_format("day", "yyyy-MM-dd").alias("date"), F.round("temp", 6).cast("double").alias("temp"), "readings"
+            F.date_format("day", "yyyy-MM-dd").alias("date"), "temp", "readings"
         )
         _publish_to(change_log)(out, batch_id)
 
@@ -132,11 +133,11 @@ def stream_room_hourly_means(raw: DataFrame, change_log: str, checkpoint: str, t
     hourly = timed.groupBy("room_id", F.window("event_time", "1 hour")).agg(
         F.min(_hour("noted_at")).alias("window_start"),
         F.count("temp_value").alias("readings"),
-        F.avg("temp_exact").alias("temp"),
+        mean_temp().alias("temp"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("room_id", "window_start", "readings", F.round("temp", 6).cast("double").alias("temp"))
+        out = batch.select("room_id", "window_start", "readings", "temp")
         _publish_to(change_log)(out, batch_id)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
