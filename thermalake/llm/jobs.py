@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalake.llm import decontamination, mixing, near_duplicates, personal_data, quality_rules, secret_scan, sharding, token_counts, token_files, toxicity
+from thermalake.llm import capture_index, decontamination, mixing, near_duplicates, periodic_runs, personal_data, quality_rules, secret_scan, sharding, token_alignment, token_counts, token_files, toxicity, warc
 from thermalake.llm.words import text_of, word_count
 from thermalake.session import checkpoint_dir
 
@@ -25,6 +26,11 @@ def byte_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_bpe_path() -> str:
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes, with its source's size and target."""
     docs = _table(spark, data_dir, "documents")
@@ -97,3 +103,36 @@ def written_tokens(docs: DataFrame) -> DataFrame:
     token_files.write_token_files(docs, path, byte_bpe_path(), END_ID)
     stored = token_files.read_token_files(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def align_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens under the byte-level BPE and the SentencePiece vocabulary align."""
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), byte_bpe_path(), piece_bpe_path())
+
+
+def archive_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to indexed WARC archives and look each of them up again: what its record says."""
+    pages = _table(spark, data_dir, "pages")
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex[:12]}"
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    capture_index.write_index(warc.write_archives(pages, f"{folder}/warc", now), f"{folder}/index")
+    found = capture_index.find_captures(pages.select(warc.url_key(F.col("url")).alias("key")), f"{folder}/index")
+    records = warc.read_records(found, f"{folder}/warc", payloads=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))
+
+
+def collapse_repeats(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words of every document in digests, and the one that repeats most often."""
+    found = periodic_runs.find_runs(docs)
+    oftener = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(oftener(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

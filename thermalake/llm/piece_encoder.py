@@ -33,18 +33,22 @@ class EncodedRun:
 
 
 class PieceEncoder:
-    """Encodes string columns with one tokenizer file; ``keep`` bounds the remembered pre-tokens."""
+    """Encodes string columns with one tokenizer file; ``keep`` bounds the remembered pre-tokens.
 
-    def __init__(self, path: str, keep: int = 1_000_000, run_bytes: int = 1 << 19):
+    With ``plain_specials`` the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, path: str, keep: int = 1_000_000, run_bytes: int = 1 << 19, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain_specials
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.added = [t["content"] for t in spec["added_tokens"]]
+        self.added = [t["content"] for t in spec["added_tokens"] if not (plain_specials and t["special"])]
         split = spec["pre_tokenizer"] or {}
         self.by_piece = (
             spec["normalizer"] is None
@@ -65,7 +69,7 @@ class PieceEncoder:
         """Encode new pre-tokens and merge them into the sorted arrays."""
         if len(self.keys) + len(keys) > self.keep:
             self._forget()
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        coded = self._encode_pieces(pieces)
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         begins = len(self.ids) + np.cumsum(lengths) - lengths
         flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum()))
@@ -75,6 +79,13 @@ class PieceEncoder:
         self.lengths = np.insert(self.lengths, at, lengths)
         self.ids = np.concatenate([self.ids, flat])
 
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _starts(self, points: np.ndarray, kind: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Where pieces start in texts laid end to end."""
+        return pretoken_starts(points, kind, text_starts)
+
     def _look_up(self, text: str, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The row of each pre-token in the sorted arrays, after encoding those not seen before."""
         distinct, sample, back = np.unique(hashes, return_index=True, return_inverse=True)
@@ -120,7 +131,7 @@ class PieceEncoder:
                 coded = [self._whole(text[a:b]) for a, b in zip(chars[:-1].tolist(), chars[1:].tolist())]
                 yield EncodedRun(first, last, np.fromiter(map(len, coded), np.int64, n), np.concatenate(coded) if with_ids else None)
                 continue
-            starts = pretoken_starts(points, kind, chars[:-1])
+            starts = self._starts(points, kind, chars[:-1])
             ends = np.append(starts[1:], len(points))
             rows = self._look_up(text, starts, ends, piece_hashes(points, starts, ends))
             lengths = self.lengths[rows]

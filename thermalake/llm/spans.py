@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -38,13 +39,20 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def piece_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``values[start:end]`` for every piece, equal for equal pieces wherever they lie."""
+def piece_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, short: int = 32) -> np.ndarray:
+    """A 64-bit hash of ``values[start:end]`` for every piece, equal for equal pieces wherever they lie.
+
+    A polynomial modulo 2**64 serves for pieces of up to ``short`` values. Longer ones can be built to collide in
+    it, so the few of them are hashed one by one.
+    """
     n = len(values)
     up, down = _power_tables(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(mix(values.astype(np.uint64) + np.uint64(0x1234567)) * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > short).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(values[starts[i] : ends[i]].tobytes())
+    return hashes
 
 
 def batches_of(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
