@@ -70,6 +70,7 @@ class TokenPair:
 
     def align(self, column: pa.Array) -> Iterator[AlignedRun]:
         """Align texts, each given with a space before it."""
+        column = column.cast(pa.large_string())
         data, offsets = utf8_buffer(column)
         for a, b in zip(self.a.encode(column, with_ids=True), self.b.encode(column, with_ids=True)):
             bounds = offsets[a.first : a.last + 1]
@@ -112,8 +113,8 @@ class TokenPair:
         line[place_a[last_a]], line[place_b[last_b]] = self.written["|"][link_a], self.written[";"][link_b]
         until = np.concatenate([[0], np.cumsum(counts[0] + counts[1])]).tolist()
         digests = [hashlib.sha256("".join(line[s:e].tolist())[:-1].encode()).hexdigest() if e > s else "" for s, e in zip(until, until[1:])]
-        split = lambda values, chosen: _lists(values[chosen], np.bincount(owner[chosen], minlength=n))
-        return AlignedRun(a.first, a.last, *counts, groups, digests, split(link_a, plain), split(pairs, ~plain))
+        split = lambda values, chosen, kind: packed(values[chosen], np.bincount(owner[chosen], minlength=n), kind)
+        return AlignedRun(a.first, a.last, *counts, groups, digests, split(link_a, plain, PLAIN), split(pairs, ~plain, PAIR))
 
 
 @dataclass
@@ -121,7 +122,7 @@ class AlignedRun:
     """Texts ``first`` to ``last`` (exclusive): tokens of both kinds, groups, their digest, and the links.
 
     ``plain`` holds the first id of each link whose group is two tokens of the same bytes, ``pairs`` the others as
-    one number.
+    one number; both are ``packed``.
     """
 
     first: int
@@ -134,8 +135,22 @@ class AlignedRun:
     pairs: pa.Array
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int64()))
+#: How links are stored: ids and pairs of ids.
+PLAIN, PAIR = np.dtype("<i4"), np.dtype("<i8")
+
+
+def packed(values: np.ndarray, sizes: np.ndarray, kind: np.dtype) -> pa.Array:
+    """Runs of numbers, one for each text, as binary values, which pass through Spark whole."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32) * kind.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(kind))])
+
+
+def unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a packed column in a row, and where each text's begin and end."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1] // kind.itemsize
+    data = column.buffers()[2]
+    values = np.frombuffer(data, kind, count=offsets[-1]) if data is not None and len(column) else np.zeros(0, kind)
+    return values[offsets[0] :], offsets - offsets[0]
 
 
 @functools.lru_cache(maxsize=1)
@@ -157,7 +172,7 @@ def align_texts(docs: DataFrame, byte_bpe: str, sentence_pieces: str) -> DataFra
                 numbers = [pa.array(x, pa.int64()) for x in (run.n_a, run.n_b, run.n_groups)]
                 yield pa.RecordBatch.from_arrays([ids, *numbers, pa.array(run.digests, pa.string()), run.plain, run.pairs], names)
 
-    schema = f"doc_id {id_kind.simpleString()}, n_a long, n_b long, n_groups long, groups_sha256 string, plain array<long>, pairs array<long>"
+    schema = f"doc_id {id_kind.simpleString()}, n_a long, n_b long, n_groups long, groups_sha256 string, plain binary, pairs binary"
     return materialize(docs.select("doc_id", F.concat(F.lit(" "), text_of()).alias("text")).mapInArrow(tidy(work), schema), "aligned-texts")
 
 
@@ -170,7 +185,7 @@ def plain_counts(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            here = np.bincount(batch["plain"].flatten().to_numpy(zero_copy_only=False))
+            here = np.bincount(unpacked(batch["plain"], PLAIN)[0])
             if len(here) > len(total):
                 here, total = total, here
             total[: len(here)] += here
@@ -180,6 +195,17 @@ def plain_counts(aligned: DataFrame) -> DataFrame:
     return aligned.select("plain").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """``pair``, ``n``: how often the tokens of each other link ended together; counted in each batch before the shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, n = np.unique(unpacked(batch["pairs"], PAIR)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    return aligned.select("pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
 @dataclass
 class LinkCounts:
     """Corpus-wide counts of links, and which of them are the highest of their second id."""
@@ -196,29 +222,27 @@ def link_counts(aligned: DataFrame, byte_bpe: str, sentence_pieces: str) -> Link
     both = token_pair(byte_bpe, sentence_pieces)
     columns = lambda table: [c.to_numpy() for c in table.toArrow().columns]
     ids, n = columns(plain_counts(aligned))
-    pairs, pair_counts = columns(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").count().orderBy("pair"))
+    pairs, often = columns(pair_counts(aligned).orderBy("pair"))
     plain = np.zeros(len(both.same), np.int64)
     plain[ids] = n
     # A pair can occur both ways: alone in its group, and at the end of a larger one.
     same_pairs = np.arange(len(both.same)) * both.size_b + both.same
     in_pairs = np.minimum(np.searchsorted(pairs, same_pairs), max(len(pairs) - 1, 0))
     shared = np.flatnonzero((pairs[in_pairs] == same_pairs) & (both.same >= 0)) if len(pairs) else np.zeros(0, np.int64)
-    plain[shared] += pair_counts[in_pairs[shared]]
-    pair_counts = pair_counts.copy()
-    pair_counts[in_pairs[shared]] = plain[shared]
+    plain[shared] += often[in_pairs[shared]]
+    often = often.copy()
+    often[in_pairs[shared]] = plain[shared]
 
     highest = np.zeros(both.size_b, np.int64)
     known = both.same >= 0
     np.maximum.at(highest, both.same[known], plain[known])
-    np.maximum.at(highest, pairs % both.size_b, pair_counts)
-    return LinkCounts(plain, known & (plain == highest[both.same]), pairs, pair_counts, pair_counts == highest[pairs % both.size_b])
+    np.maximum.at(highest, pairs % both.size_b, often)
+    return LinkCounts(plain, known & (plain == highest[both.same]), pairs, often, often == highest[pairs % both.size_b])
 
 
-def _sums(lists: pa.Array, values: np.ndarray) -> np.ndarray:
-    """The sum of ``values``, one for each list element, over every list."""
-    ends = np.concatenate([[0], np.cumsum(values)])
-    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    return np.diff(ends[offsets])
+def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` between each two offsets."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
 def align_tokens(docs: DataFrame, byte_bpe: str, sentence_pieces: str) -> DataFrame:
@@ -238,11 +262,10 @@ def align_tokens(docs: DataFrame, byte_bpe: str, sentence_pieces: str) -> DataFr
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = counts.value
         for batch in batches:
-            plain, pairs = batch["plain"], batch["pairs"]
-            ids = plain.flatten().to_numpy(zero_copy_only=False)
-            at = np.searchsorted(known.pairs, pairs.flatten().to_numpy(zero_copy_only=False))
-            best = _sums(plain, known.plain_best[ids]) + _sums(pairs, known.pair_best[at])
-            total = _sums(plain, known.plain[ids]) + _sums(pairs, known.pair_counts[at])
+            (ids, ends), (pairs, pair_ends) = unpacked(batch["plain"], PLAIN), unpacked(batch["pairs"], PAIR)
+            at = np.searchsorted(known.pairs, pairs)
+            best = _sums(known.plain_best[ids], ends) + _sums(known.pair_best[at], pair_ends)
+            total = _sums(known.plain[ids], ends) + _sums(known.pair_counts[at], pair_ends)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["n_a"], batch["n_b"], batch["n_groups"], batch["n_groups"], pa.array(best, pa.int64()), pa.array(total, pa.int64()), batch["groups_sha256"]],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
