@@ -1,11 +1,12 @@
 import glob
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from thermalake.operators.flatten import explode_fav_foods, flatten_pets, pet_records
-from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags, with_cells
+from thermalake.operators.flatten import explode_fav_foods, flatten_pets, pet_records, species_top_foods
+from thermalake.operators.foods import column_names, daily_value_percents, energy_attributes, food_cells, repeated_tags, with_cells
 from thermalake.plans.documents import (
     column_positions,
     flatten_foods,
@@ -226,3 +227,20 @@ def test_csv_files_bound_by_their_headers(spark, scratch_dir):
         f.write("out/in,noted_date,id,temp,room_id/id,fw\nout,2-7-2024 10:10,r2,NA,Room 2,v9\n")
     got = {(r["file_name"], r["line_no"]): (r["id"], r["room_id"], r["temp"]) for r in scan_reading_lines(read_csv_lines(spark, folder)).collect()}
     assert got == {("g1/a.csv", 2): ("r1", "Room 1, east", "20.5"), ("b.csv", 2): ("r2", "Room 2", None)}
+
+
+def test_top_foods_of_each_species(spark):
+    pets = [("Dog ", ["Bone", " bone\t", "Ham"]), ("dog", ["ham", "Äpfel", None, ""]), ("DOG", ["a", "b", "Z", "c"]), ("", ["x"]), (None, ["x"]), ("cat", None), ("cat", [])]
+    body = json.dumps({"pets": [{"species": s, "favFoods": f} for s, f in pets]})
+    docs = spark.createDataFrame([(1, "f", body), (2, "f", "{}")], "doc_id long, file_name string, body string")
+    got = [tuple(r) for r in species_top_foods(parse_pet_documents(docs)).orderBy("species", "rank").collect()]
+    assert got == [("dog", 1, "ham", 2), ("dog", 2, "a", 1), ("dog", 3, "b", 1), ("dog", 4, "bone", 1), ("dog", 5, "c", 1)]
+
+
+def test_daily_value_percents(spark):
+    body = """<nutrition><daily-values><fiber units="g">25</fiber><sodium> 2400 </sodium><carb>0</carb><fat>x</fat><fiber>50</fiber><a>10</a></daily-values>
+      <food><fiber> 007 </fiber><sodium>1.5g</sodium><carb>3</carb><fat>1</fat><Fiber>1</Fiber><vitamins><a>5</a></vitamins></food>
+      <section><food><fiber>1</fiber><fiber>2.5</fiber><sodium>-24</sodium></food><food/></section></nutrition>"""
+    docs = spark.createDataFrame([(1, body), (2, "<nutrition><food><fiber>1</fiber></food></nutrition>")], "doc_id long, body string")
+    got = sorted(tuple(r) for r in daily_value_percents(food_records(docs, with_daily_values=True)).collect())
+    assert got == [(1, 1, "fiber", 7.0, 50.0, "", 14.0), (1, 2, "fiber", 2.5, 50.0, "", 5.0), (1, 2, "sodium", -24.0, 2400.0, "", -1.0)]

@@ -2,6 +2,7 @@ import pytest
 
 from thermalake.plans import analytics as A
 from thermalake.plans import documents as D
+from thermalake.plans import history as H
 from thermalake.plans import ingest as I
 from thermalake.plans import readings as R
 from thermalake.plans import readings_sql as S
@@ -32,6 +33,9 @@ CASES = [
     ("pet_records", D.pet_records_job, D.PET_RECORDS_SQL),
     ("explode_fav_foods", D.explode_fav_foods_job, D.EXPLODE_FAV_FOODS_SQL),
     ("flatten_pet_documents", D.flatten_pet_documents_job, D.FLATTEN_PET_DOCUMENTS_SQL),
+    ("species_top_foods", D.species_top_foods_job, D.SPECIES_TOP_FOODS_SQL),
+    ("room_outages", A.room_outages_job, S.ROOM_OUTAGES_SQL),
+    ("reading_version_history", H.reading_version_history_job, H.READING_VERSION_HISTORY_SQL),
     ("csv_scan_readings", I.csv_scan_readings_job, I.CSV_SCAN_READINGS_SQL),
     ("reading_file_errors", I.reading_file_errors_job, I.READING_FILE_ERRORS_SQL),
     ("ingest_reading_files", I.ingest_reading_files_lines, I.INGEST_READING_FILES_SQL),

@@ -6,9 +6,10 @@ document is expanded where it is read, without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermalake.functions.labels import strip_unicode
 from thermalake.sources.json_documents import PET_FIELDS
 
 PET_CSV_COLUMNS = ("birthYear", "favFood", "name", "photo", "species")
@@ -53,6 +54,22 @@ def flatten_pets(parsed: DataFrame) -> DataFrame:
     return rows.select(*[_text(c).alias(c) for c in PET_CSV_COLUMNS])
 
 
+def species_top_foods(parsed: DataFrame, k: int = 5) -> DataFrame:
+    """``species, rank, food, pets``: the ``k`` foods that most pets of each species list, ties by code point.
+
+    Species and foods are compared in lower case without surrounding white space; empty ones are left out. A pet
+    counts once for a food that it lists repeatedly. Spark keeps only the first ``k`` of each task before it ranks.
+    """
+    plain = lambda text: F.lower(strip_unicode(F.coalesce(text, F.lit(""))))
+    pets = parsed.select(F.explode("pets").alias("p")).select(
+        plain(F.col("p.species")).alias("species"), F.array_distinct(F.transform("p.favFoods", plain)).alias("foods")
+    )
+    liked = pets.where(F.col("species") != "").select("species", F.explode("foods").alias("food")).where(F.col("food") != "")
+    counted = liked.groupBy("species", "food").agg(F.count(F.lit(1)).alias("pets"))
+    best_first = Window.partitionBy("species").orderBy(F.desc("pets"), "food")
+    return counted.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("species", "rank", "food", "pets")
+
+
 def align_columns(*frames: DataFrame, default: str = "") -> DataFrame:
     """Rows of all frames under the union of their columns, sorted by code point; gaps are ``default``.
 

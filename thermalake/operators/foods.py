@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermalake.functions.let import let
+from thermalake.functions.parse import to_double
 
 ENERGY_TAG = "calories"
 ENERGY_ATTRIBUTES = ("total", "fat")
@@ -47,10 +48,13 @@ def _last_of_each_name(cells: Column) -> Column:
     return let(F.reverse(cells), lambda found: let(found["column"], lambda names: found_last(found, names)))
 
 
-def with_cells(records: DataFrame) -> DataFrame:
-    """``doc_id, record_no, cells``: each record's cells (column, value, kind, grp), one for each column."""
+def with_cells(records: DataFrame, *more: str) -> DataFrame:
+    """``doc_id, record_no, cells``: each record's cells (column, value, kind, grp), one for each column.
+
+    Columns of ``records`` named in ``more`` stay.
+    """
     every = F.flatten(F.transform("children", _cells_of))
-    return records.select("doc_id", "record_no", _last_of_each_name(every).alias("cells"))
+    return records.select("doc_id", "record_no", *more, _last_of_each_name(every).alias("cells"))
 
 
 def food_cells(records: DataFrame) -> DataFrame:
@@ -71,6 +75,21 @@ def repeated_tags(records: DataFrame) -> DataFrame:
     return tags.select("doc_id", "record_no", "tag", occurrences.alias("occurrences")).where("occurrences > 1")
 
 
+def daily_value_percents(records: DataFrame) -> DataFrame:
+    """What percentage of its document's daily value each record supplies, a row for each nutrient that both state.
+
+    ``records`` come with their document's ``daily_values``, so the two branches of a document meet without a join.
+    Only decimal numbers count, and no daily value of 0.
+    """
+    cells = with_cells(records, "daily_values").select("doc_id", "record_no", "daily_values", F.explode("cells").alias("cell"))
+    stated = cells.where(F.col("cell.kind") == "leaf").select(
+        "doc_id", "record_no", F.col("cell.column").alias("nutrient"), to_double("cell.value").alias("amount"), F.col("daily_values")[F.col("cell.column")].alias("daily")
+    )
+    both = stated.select("doc_id", "record_no", "nutrient", "amount", to_double("daily.text").alias("daily_value"), F.col("daily.units").alias("units"))
+    valued = both.where(F.col("amount").isNotNull() & (F.col("daily_value") != 0))
+    return valued.withColumn("percent", 100 * F.col("amount") / F.col("daily_value"))
+
+
 def column_names(cells: DataFrame) -> list[str]:
     """All columns that ``with_cells`` found, sorted by code point: as many as the documents have kinds of tags."""
     return sorted(r["column"] for r in cells.select(F.explode("cells.column").alias("column")).distinct().collect())

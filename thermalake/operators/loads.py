@@ -36,14 +36,18 @@ def cutoff_date(as_of: dt.date | None = None, days_back: int = 3) -> dt.date:
     return (as_of or dt.date.today()) - dt.timedelta(days=days_back)
 
 
-def conform_batch(batch: DataFrame) -> DataFrame:
-    """Clean-batch text to the target types: id kept exactly, ISO day to DATE, decimal text to DECIMAL."""
+def conform_batch(batch: DataFrame, *more: str) -> DataFrame:
+    """Clean-batch text to the target types: id kept exactly, ISO day to DATE, decimal text to DECIMAL.
+
+    Columns named in ``more`` stay as they are.
+    """
     return batch.select(
         F.col("id").cast("string").alias("id"),
         null_if_missing("room_id").alias("room_id"),
         iso_date("noted_date").alias("noted_date"),
         to_decimal("temp").alias("temp"),
         null_if_missing("out_in").alias("out_in"),
+        *more,
     )
 
 

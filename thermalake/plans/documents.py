@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermalake.functions.csvtext import csv_header, csv_line_of
-from thermalake.operators.flatten import PET_CSV_COLUMNS, explode_fav_foods, flatten_pets, pet_records
-from thermalake.operators.foods import column_names, energy_attributes, food_cells, repeated_tags, wide_rows, wide_values, with_cells
+from thermalake.operators.flatten import PET_CSV_COLUMNS, explode_fav_foods, flatten_pets, pet_records, species_top_foods
+from thermalake.operators.foods import column_names, daily_value_percents, energy_attributes, food_cells, repeated_tags, wide_rows, wide_values, with_cells
 from thermalake.operators.sinks import csv_lines, write_csv, write_csv_lines
 from thermalake.session import materialize, output_folder
 from thermalake.sources.json_documents import parse_pet_documents
@@ -154,6 +154,16 @@ def food_repeated_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_tags(_foods(spark, data_dir))
 
 
+def species_top_foods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five favourite foods that most pets of each species share."""
+    return species_top_foods(_pets(spark, data_dir))
+
+
+def food_daily_value_percent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nutrition labels: the share of its document's daily values that each food record supplies, in percent."""
+    return daily_value_percents(food_records(_food_documents(spark, data_dir), with_daily_values=True))
+
+
 def flatten_food_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all nutrition documents and write the wide CSV; returns the wide rows."""
     cells = written_food_cells(_food_documents(spark, data_dir))
@@ -209,3 +219,16 @@ FLATTEN_PET_DOCUMENTS_SQL = PET_RECORDS_CTE + """
 )
 SELECT birthYear, coalesce(food ->> '$', '') AS favFood, name, photo, species FROM expanded
 """
+
+_PLAIN = r"lower(regexp_replace({}, '^[\s\p{{Z}}\x{{0b}}\x{{85}}\x{{1c}}-\x{{1f}}]+|[\s\p{{Z}}\x{{0b}}\x{{85}}\x{{1c}}-\x{{1f}}]+$', '', 'g'))"
+
+SPECIES_TOP_FOODS_SQL = PET_RECORDS_CTE + f"""
+, listed AS (
+  SELECT DISTINCT doc_id, record_no, {_PLAIN.format("species")} AS species, {_PLAIN.format("food ->> '$'")} AS food
+  FROM (SELECT doc_id, record_no, species, unnest(foods) AS food FROM fields)
+), ranked AS (
+  SELECT species, food, count(*) AS pets, row_number() OVER (PARTITION BY species ORDER BY count(*) DESC, encode(food)) AS rank
+  FROM listed WHERE species <> '' AND food <> '' GROUP BY species, food
+)
+SELECT species, CAST(rank AS INTEGER) AS rank, food, pets FROM ranked WHERE rank <= 5
+"""

@@ -27,6 +27,7 @@ from thermalake.operators.loads import (
     validated_batch,
 )
 from thermalake.operators.validate import require_valid
+from thermalake.operators.versions import load_version, versions_of
 from thermalake.plans.readings import run_clean_typed
 
 DEFAULT_TABLE = "iot_temp_clean"
@@ -112,6 +113,21 @@ def clean_then_incremental_load(raw: DataFrame, out_dir: str, table: str = DEFAU
     return read_target(spark, table)
 
 
+def load_deliveries(deliveries: DataFrame, view: str, days_back: int = 3) -> DataFrame:
+    """Reload the trailing window of each delivery in turn, every load as a new version of ``view``.
+
+    ``deliveries`` is a text batch with ``delivered_on``, the day from which each window counts back. A delivery is
+    validated before its load; an invalid one fails the run and leaves the version before it in place. Returns all
+    versions (see ``operators.versions``).
+    """
+    spark = deliveries.sparkSession
+    # One row for each delivery, whatever its size.
+    for day in sorted(r[0] for r in deliveries.select("delivered_on").distinct().collect()):
+        batch = deliveries.where(F.col("delivered_on") == F.lit(day))
+        load_version(validated_batch(batch), view, cutoff_date(day, days_back), day)
+    return versions_of(spark, view)
+
+
 # Loads from the clean CSV that the readings job writes -------------------------------------------------
 
 # Header names of the clean CSV and the table columns they carry.

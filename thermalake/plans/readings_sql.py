@@ -224,3 +224,12 @@ SELECT room_key AS room_id, date_trunc('hour', noted_at) AS window_start, count(
 FROM typed WHERE room_key IS NOT NULL AND noted_at IS NOT NULL AND temp_value IS NOT NULL
 GROUP BY room_key, date_trunc('hour', noted_at)
 """
+
+ROOM_OUTAGES_SQL = TYPED_READINGS_SQL + """
+, seen AS (SELECT DISTINCT room_key AS room_id, noted_at FROM typed WHERE room_key IS NOT NULL AND noted_at IS NOT NULL)
+, gaps AS (
+  SELECT room_id, noted_at AS last_seen, lead(noted_at) OVER (PARTITION BY room_id ORDER BY noted_at) AS next_seen FROM seen
+)
+SELECT room_id, last_seen, next_seen, date_diff('minute', last_seen, next_seen) AS minutes
+FROM gaps WHERE date_diff('minute', last_seen, next_seen) > 1440
+"""
