@@ -54,11 +54,34 @@ def test_mix_meets_targets(spark, docs, rows):
         assert len(r.mix.shards) <= 3
     assert sum(target.values()) == pytest.approx(sum(sizes.values()))
     # A source comes as near as its documents, which are taken whole, let it.
-    assert all(abs(got[s] - target[s]) <= max(0.1 * target[s], largest[s] / 2) for s in sizes)
+    for source in sizes:
+        own = [len(WORD.findall(r.text or "")) for r in taken if r.source == source]
+        sums = {0}
+        for n in own:
+            sums |= {s + n for s in sums}
+        part = target[source] % sizes[source]
+        assert abs(got[source] - target[source]) <= min(abs(s - part) for s in sums) + 1 + 0.001 * target[source]
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.mix.shards) for r in taken)
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, f"word {i}", "s", i, i, i, i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _n int, _at int, _block int, __shard int")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == set(rows)
+
+
+def test_sums_nearest_to_a_target():
+    rng = random.Random(8)
+    for _ in range(200):
+        sizes, wanted = [rng.randint(0, 50) for _ in range(8)], rng.randint(0, 300)
+        chosen = mixing.nearest_sum(sizes, wanted)
+        best = min(abs(wanted - sum(s for i, s in enumerate(sizes) if mask >> i & 1)) for mask in range(256))
+        assert len(set(chosen)) == len(chosen) and abs(wanted - sum(sizes[i] for i in chosen)) == best
+    assert abs(sum([10**9, 3 * 10**9, 5 * 10**9 + 7][i] for i in mixing.nearest_sum([10**9, 3 * 10**9, 5 * 10**9 + 7], 6 * 10**9)) - 6 * 10**9) < 10**6
+
+
 def test_targets_and_quotas():
     assert mixing.source_targets([10, 10, 1000], [1, 2, 3]) == [30, 30, 960]
     quotas = np.array([7, 0, 100])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermalake.llm.joins import small_side
 from thermalake.llm.words import text_of, word_count
 from thermalake.session import materialize
 
@@ -59,19 +60,40 @@ def split_quotas(quotas: np.ndarray, n_shards: int, rng: np.random.Generator) ->
     return np.vstack([split_quotas(taken, left, rng), split_quotas(quotas - taken, n_shards - left, rng)])
 
 
-def _partial_pass(sizes: np.ndarray, order: np.ndarray, wanted: float) -> list[int]:
-    """Blocks, in permuted order, whose sizes come closest to ``wanted`` without a search."""
-    if wanted < 1:
-        return []
+def nearest_sum(sizes: list[int], wanted: int, steps: int = 100_000) -> list[int]:
+    """Positions of the sizes whose sum comes nearest to ``wanted``; sizes are rounded to ``wanted / steps``.
+
+    Bit i of ``reached`` says whether some of the sizes so far add up to i.
+    """
+    unit = max(1, wanted // steps)
+    scaled, goal = [round(s / unit) for s in sizes], round(wanted / unit)
+    reached, before = 1, []
+    for s in scaled:
+        before.append(reached)
+        reached |= (reached << s) & ((1 << 2 * goal + 1) - 1)
+    below, above = (reached & ((1 << goal + 1) - 1)).bit_length() - 1, reached >> goal
+    more = (above & -above).bit_length() - 1  # -1 when nothing above is reached
+    at = goal + more if 0 <= more < goal - below else below
+    chosen = []
+    for i in range(len(scaled) - 1, -1, -1):
+        if not before[i] >> at & 1:
+            chosen.append(i)
+            at -= scaled[i]
+    return chosen
+
+
+def _partial_pass(sizes: np.ndarray, order: np.ndarray, wanted: float, last: int = 40) -> list[int]:
+    """Blocks that add up to ``wanted`` as nearly as they can.
+
+    They are taken in permuted order as long as they fit, but for the ``last`` ones, which are chosen by size.
+    """
     chosen, left = [], wanted
-    for b in order:
+    for b in order[:-last].tolist():
         if sizes[b] <= left:
-            chosen.append(int(b))
+            chosen.append(b)
             left -= sizes[b]
-    rest = set(map(int, order)) - set(chosen)
-    if rest and abs(sizes[best := min(rest, key=lambda b: (abs(left - sizes[b]), b))] - left) < left:
-        chosen.append(best)
-    return chosen
+    rest = order[-last:].tolist()
+    return chosen + [rest[i] for i in nearest_sum([int(sizes[b]) for b in rest], round(left))]
 
 
 def plan_mix(
@@ -86,8 +108,9 @@ def plan_mix(
     """One row for each block of each source: the shards that take it (once for each repeat).
 
     ``weights`` are given by source, or as a cycle over the sources in code-point order with null last. Blocks
-    go to sources by size, ``total_blocks`` in all besides ``least_blocks`` for each source; that table, not
-    the documents, is what the driver sees.
+    go to sources by size, ``total_blocks`` in all besides up to ``least_blocks`` for each source. Very many sources
+    share another ``total_blocks`` instead, with one each at least. That table, not the documents, is what the driver
+    sees.
     """
     spark = docs.sparkSession
     rows = materialize(
@@ -99,7 +122,8 @@ def plan_mix(
     shares = [weights[n] for n in names] if isinstance(weights, dict) else [weights[i % len(weights)] for i in range(len(names))]
     targets = source_targets(sizes, shares, max_repeats)
     total = max(1, sum(sizes))
-    n_blocks = [least_blocks + total_blocks * s // total for s in sizes]
+    least = min(least_blocks, max(1, total_blocks // max(1, len(sizes))))
+    n_blocks = [least + total_blocks * s // total for s in sizes]
 
     kinds = spark.createDataFrame([(i, n, b) for i, (n, b) in enumerate(zip(names, n_blocks))], "source_no int, name string, n_blocks long")
     blocks = (
@@ -134,19 +158,27 @@ def _pick(seed: int):
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
+def _own_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names`` with a prefix that no column of ``docs`` has."""
+    prefix = "_"
+    while any(c.lower().startswith(prefix) for c in docs.columns):
+        prefix += "_"
+    return [prefix + n for n in names]
+
+
 def assign_shards(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     """The documents with ``mix``: a struct of ``source_size``, ``target`` and ``shards``, one for each copy taken.
 
-    The plan is broadcast; ``plan_mix`` bounds its rows. A column of the documents named ``mix`` is replaced.
+    The plan is broadcast unless it is large; ``plan_mix`` bounds its rows. A column of the documents named ``mix`` is
+    replaced.
     """
-    plan = plan.select(
-        F.col("mix_source").alias("_source"), F.col("block").alias("_block"), F.col("n_blocks").alias("_n"), F.struct("source_size", "target", "shards").alias("mix")
-    )
-    counts = plan.groupBy("_source", "_n").agg(F.first(F.lit(1)).alias("_one")).drop("_one")
-    keyed = docs.drop("mix").join(F.broadcast(counts), docs["source"].eqNullSafe(counts["_source"])).drop("_source")
-    keyed = keyed.withColumn("_at", F.pmod(_pick(seed), "_n")).drop("_n")
-    joined = keyed.join(F.broadcast(plan.drop("_n")), keyed["source"].eqNullSafe(plan["_source"]) & (keyed["_at"] == plan["_block"]))
-    return joined.drop("_source", "_block", "_at")
+    source, block, n, at = _own_names(docs, "source", "block", "n", "at")
+    blocks = plan.select(F.col("mix_source").alias(source), F.col("block").alias(block), F.struct("source_size", "target", "shards").alias("mix"))
+    counts = plan.select(F.col("mix_source").alias(source), F.col("n_blocks").alias(n)).distinct()
+    keyed = docs.drop("mix").join(small_side(counts), docs["source"].eqNullSafe(counts[source])).drop(source)
+    keyed = keyed.withColumn(at, F.pmod(_pick(seed), n)).drop(n)
+    joined = keyed.join(small_side(blocks), keyed["source"].eqNullSafe(blocks[source]) & (keyed[at] == blocks[block]))
+    return joined.drop(source, block, at)
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17, shard_words: int = 20_000_000, **options) -> DataFrame:
@@ -158,10 +190,9 @@ def mixed_documents(docs: DataFrame, seed: int = 17, shard_words: int = 20_000_0
     words = docs.agg(F.sum(word_count(text_of()))).first()[0] or 0
     n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, -(-words // shard_words))
     columns = [F.col(f"`{c}`") for c in docs.columns]
+    copy, shard = _own_names(docs, "copy", "shard")
     taken = assign_shards(docs, plan_mix(docs, n_shards=n_shards, seed=seed, **options), seed)
-    copies = taken.select(*columns, F.posexplode("mix.shards").alias("_copy", "_shard"))
-    return (
-        copies.repartition(n_shards, "_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 1), "_copy", "doc_id", "text"))
-        .select(*columns)
-    )
+    copies = taken.select(*columns, F.posexplode("mix.shards").alias(copy, shard))
+    # Partition numbers are shard numbers; a hash of them would put several shards into one task and none into others.
+    in_shards = copies.repartitionById(n_shards, F.col(shard))
+    return in_shards.sortWithinPartitions(F.xxhash64(F.lit(seed + 1), copy, "doc_id", "text")).select(*columns)
