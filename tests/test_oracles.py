@@ -14,6 +14,7 @@ CASES = [
     ("clean_readings", R.clean_readings_job, S.CLEAN_READINGS_SQL),
     ("daily_mean", A.daily_mean_job, S.DAILY_MEAN_SQL),
     ("exact_quantiles", A.exact_quantiles_job, S.EXACT_QUANTILES_SQL),
+    ("percentiles_to_date", A.percentiles_to_date_job, S.PERCENTILES_TO_DATE_SQL),
     ("percentile_trim_all", A.percentile_trim_all_job, S.PERCENTILE_TRIM_ALL_SQL),
     ("label_variants", A.label_variants_job, S.LABEL_VARIANTS_SQL),
     ("indoor_readings", A.indoor_readings_job, S.INDOOR_READINGS_SQL),

@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermalake.operators.quantiles import approx_percentiles, exact_percentiles
+from thermalake.operators.running_quantiles import add_value_counts, percentiles_to_date
 
 
 # Every case runs both ways: the in-buffer percentile and the range-bucket plan for very many distinct values.
@@ -135,3 +137,24 @@ def test_room_trim_with_shuffle_join_and_a_hot_room(spark):
 def test_empty_value_ranges_are_refused(spark):
     with pytest.raises(ValueError, match="range_values"):
         exact_percentiles(spark.createDataFrame([(1.0,)], "v double"), "v", [0.5], ["p"], range_values=0)
+
+
+def test_percentiles_to_date_from_stored_counts(spark):
+    rnd, state = random.Random(11), f"counts_{random.randrange(10**9)}"
+    day = lambda n: dt.date(2024, 7, n)
+    table = lambda rows: spark.createDataFrame(rows, "day date, value double")
+
+    def check(rows, **options):
+        got = {r.day: (r.n, r.lo, r.hi) for r in percentiles_to_date(spark, state, [0.05, 0.95], ["lo", "hi"], ranges=7, **options).collect()}
+        seen = lambda d: [v for at, v in rows if at <= d]
+        days = {d for d, _ in rows if d >= options.get("since", d)}
+        assert got == {d: (len(seen(d)), pytest.approx(brute(seen(d), 0.05)), pytest.approx(brute(seen(d), 0.95))) for d in days}
+
+    first = [(day(n), rnd.randint(-40, 400) / 8) for n in (1, 2, 5, 9) for _ in range(rnd.randint(1, 90))]
+    add_value_counts(table([*first, (None, 3.0), (day(20), None)]), state, "first")
+    check(first)
+    late = [(day(2), 99.0), (day(3), -99.0), (day(12), 5.0)]
+    for _ in range(2):  # a repeated batch counts once
+        add_value_counts(table(late), state, "late")
+    check(first + late)
+    check(first + late, since=day(3))

@@ -65,7 +65,8 @@ def ensure_table(spark: SparkSession, table: str) -> None:
 
 
 @contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str):
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run inserts with the given partition overwrite mode (``static`` or ``dynamic``), whatever the session's."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, mode)
@@ -93,7 +94,7 @@ def append_rows(rows: DataFrame, table: str) -> None:
 def full_refresh(rows: DataFrame, table: str) -> None:
     """Replace all rows of ``table`` with ``rows`` (static overwrite, whatever the session's mode)."""
     spark = rows.sparkSession
-    with _overwrite_mode(spark, "static"):
+    with overwrite_mode(spark, "static"):
         _by_name(rows, spark, table).write.insertInto(table, overwrite=True)
 
 
@@ -132,7 +133,7 @@ def replace_window(rows: DataFrame, table: str, cutoff: dt.date) -> None:
     spark = rows.sparkSession
     window_rows = rows.where(F.col(PARTITION_COLUMN) >= F.lit(cutoff))
     batch_days = {r[0] for r in window_rows.select(PARTITION_COLUMN).distinct().collect()}
-    with _overwrite_mode(spark, "dynamic"):
+    with overwrite_mode(spark, "dynamic"):
         _by_name(window_rows, spark, table).write.insertInto(table, overwrite=True)
     stale = [d for d in table_days(spark, table) if d is not None and d >= cutoff and d not in batch_days]
     drop_days(spark, table, stale)

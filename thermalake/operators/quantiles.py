@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from thermalake.session import materialize
 
 
-def _ranks(n: Column, q: float) -> tuple[Column, Column, Column]:
+def ranks(n: Column, q: float) -> tuple[Column, Column, Column]:
     """1-based ranks of the lower and upper neighbour and the interpolation fraction for ``q``."""
     pos = (n - 1).cast("double") * F.lit(float(q))
     base = F.floor(pos)
@@ -113,7 +113,7 @@ def _percentiles_by_range(
 
     wanted = F.lit(False)
     for q in probs:
-        lower, upper, _ = _ranks(F.col("_n"), q)
+        lower, upper, _ = ranks(F.col("_n"), q)
         wanted = wanted | holds(lower, "_start", "_bc") | holds(upper, "_start", "_bc")
     needed = per_bucket.where(wanted).select(*keys, "_b", "_start")
 
@@ -126,14 +126,14 @@ def _percentiles_by_range(
     )
     picks = [F.first("_n").alias("_n")]
     for i, q in enumerate(probs):
-        lower, upper, _ = _ranks(F.col("_n"), q)
+        lower, upper, _ = ranks(F.col("_n"), q)
         picks.append(F.max(F.when(holds(lower, "_prev", "_c"), F.col("_v"))).alias(f"_lo{i}"))
         picks.append(F.max(F.when(holds(upper, "_prev", "_c"), F.col("_v"))).alias(f"_hi{i}"))
     neighbours = ranked.groupBy(*keys).agg(*picks)
 
     cols = []
     for i, (q, name) in enumerate(zip(probs, names)):
-        _, _, frac = _ranks(F.col("_n"), q)
+        _, _, frac = ranks(F.col("_n"), q)
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         cols.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(name))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n")

@@ -18,8 +18,10 @@ from thermalake.operators.quality import duplicate_rows, label_variants, quality
 from thermalake.operators.quantiles import approx_percentiles, exact_percentiles, percentiles_of_counts
 from thermalake.operators.reports import checked_daily
 from thermalake.operators.readings import clean_columns, indoor, room_of, typed_readings
+from thermalake.operators.running_quantiles import add_value_counts, percentiles_to_date
 from thermalake.operators.validate import require_valid, require_valid_readings
 from thermalake.plans.readings import checked_indoor_counts, percentile_bounds, raw_readings
+from thermalake.session import unique_table_name
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,15 @@ def percentile_trim_all_job(spark: SparkSession, data_dir: str, lower: float = 0
     return kept.select("id", "room_id", "noted_date", F.col("temp_value").alias("temp"), "out_in")
 
 
+def percentiles_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the indoor 5th and 95th percentiles of all readings noted up to it; the run keeps its own state."""
+    typed = _checked(spark, data_dir)
+    state = unique_table_name("indoor_value_counts")
+    add_value_counts(indoor(typed).select("day", F.col("temp_value").alias("value")), state, "all")
+    found = percentiles_to_date(spark, state, [0.05, 0.95], ["p05", "p95"])
+    return found.select(F.date_format("day", "yyyy-MM-dd").alias("date"), "n", "p05", "p95")
+
+
 def room_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``room_id, n, p05, p95`` of indoor temperatures per room, exact even for the busiest room."""
     inside = indoor(_typed(spark, data_dir)).withColumn("room_id", room_of())

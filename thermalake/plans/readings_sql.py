@@ -233,3 +233,9 @@ ROOM_OUTAGES_SQL = TYPED_READINGS_SQL + """
 SELECT room_id, last_seen, next_seen, date_diff('minute', last_seen, next_seen) AS minutes
 FROM gaps WHERE date_diff('minute', last_seen, next_seen) > 1440
 """
+
+PERCENTILES_TO_DATE_SQL = TYPED_READINGS_SQL + """
+, v AS (SELECT day, temp_value FROM typed WHERE label = 'in' AND day IS NOT NULL AND temp_value IS NOT NULL)
+SELECT strftime(d.day, '%Y-%m-%d') AS date, count(*) AS n, quantile_cont(v.temp_value, 0.05) AS p05, quantile_cont(v.temp_value, 0.95) AS p95
+FROM (SELECT DISTINCT day FROM v) d JOIN v ON v.day <= d.day GROUP BY d.day
+"""
