@@ -1,15 +1,29 @@
-"""Memory of Python workers, which stay alive between tasks."""
+"""Memory of Python workers, which stay alive between tasks, and of the batches they get."""
 
 from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000):
+    """Let jobs that run inside pass ``rows`` rows at once to Python; long texts in large batches take much memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system; allocators keep it otherwise."""
     pa.default_memory_pool().release_unused()

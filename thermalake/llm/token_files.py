@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from thermalake.llm.memory import tidy
+from thermalake.llm.memory import small_batches, tidy
 from thermalake.llm.piece_encoder import encoder
 from thermalake.llm.words import text_of
 from thermalake.session import materialize
@@ -100,7 +100,9 @@ def write_token_files(
 
     id_kind = docs.schema["doc_id"].dataType
     id_type, id_arrow = id_kind.simpleString(), to_arrow_type(id_kind)
-    frames = materialize(docs.select("doc_id", "text").mapInArrow(tidy(compress), f"doc_id {id_type}, n_tokens long, frame binary"), "token-frames")
+    compressed = docs.select("doc_id", "text").mapInArrow(tidy(compress), f"doc_id {id_type}, n_tokens long, frame binary")
+    with small_batches(spark):
+        frames = materialize(compressed, "token-frames")
     in_order = frames.withColumn("tie", F.xxhash64("frame")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
 
     lists = {"doc_ids": pa.list_(id_arrow), "starts": pa.list_(pa.int64()), "n_tokens": pa.list_(pa.int64()), "offsets": pa.list_(pa.int64())}
