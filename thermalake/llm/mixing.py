@@ -181,9 +181,10 @@ def assign_shards(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame
     return joined.drop(source, block, at)
 
 
-def mixed_documents(docs: DataFrame, seed: int = 17, shard_words: int = 20_000_000, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 17, shard_words: int = 8_000_000, **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each copy taken, one shuffled partition for each shard.
 
+    A shard gets about ``shard_words`` words; some 50 MB of text are read back in one piece without taking much memory.
     Null sources form a source of their own; documents without words are taken with their block. An empty
     table gives an empty mix.
     """

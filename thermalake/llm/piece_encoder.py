@@ -38,7 +38,7 @@ class PieceEncoder:
     With ``plain_specials`` the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, keep: int = 1_000_000, run_bytes: int = 1 << 19, plain_specials: bool = False):
+    def __init__(self, path: str, keep: int = 500_000, run_bytes: int = 1 << 18, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
