@@ -8,7 +8,7 @@ import uuid
 
 import pytest
 
-from thermalake.operators.history import version_history
+from thermalake.operators.history import missed_by_reloads, version_history
 from thermalake.operators.loads import conform_batch
 from thermalake.operators.outages import room_outages
 from thermalake.operators.readings import typed_readings
@@ -85,3 +85,17 @@ def test_a_failed_load_leaves_the_last_version(spark, versioned):
     with pytest.raises(Exception, match="made up"):
         load_version(broken, versioned, day(1))
     assert versions_of(spark, versioned).count() == 2 and ids(spark, versioned) == ["a", "old1", "old2", "undated"] != before
+
+
+def test_readings_that_came_too_late(spark):
+    rows = [
+        ("kept", "R", "2024-12-05", "1", "in", day(6)), ("kept", "R", "2024-12-05", "1.0", "in", day(20)),  # the late copy changes nothing
+        ("changed", "R", "2024-12-05", "1", "in", day(6)), ("changed", "R", "2024-12-05", "2", "in", day(20)),
+        ("late", "R", "2024-12-01", "1", "in", day(6)), ("late", "R", "2024-12-01", "1", "in", day(6)),
+        ("reloaded", "R", "2024-12-18", "1", "in", day(19)),  # the next window lacks it
+        ("undated", "R", None, None, "in", day(20)), ("future", "R", "2025-01-31", None, None, day(20)),
+    ]
+    missed = missed_by_reloads(conform_batch(spark.createDataFrame(rows, DELIVERED).repartition(4), "delivered_on"))
+    assert {(r.id, r.last_delivered.day, r.noted_date and r.noted_date.day, r.status) for r in missed.collect()} == {
+        ("changed", 20, 5, "outdated"), ("late", 6, 1, "missing"), ("reloaded", 19, 18, "missing"), ("undated", 20, None, "missing"),
+    }

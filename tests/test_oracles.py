@@ -36,6 +36,8 @@ CASES = [
     ("flatten_pet_documents", D.flatten_pet_documents_job, D.FLATTEN_PET_DOCUMENTS_SQL),
     ("species_top_foods", D.species_top_foods_job, D.SPECIES_TOP_FOODS_SQL),
     ("room_outages", A.room_outages_job, S.ROOM_OUTAGES_SQL),
+    ("fill_missing_temps", A.fill_missing_temps_job, S.FILL_MISSING_TEMPS_SQL),
+    ("reload_missed_readings", H.reload_missed_readings_job, H.RELOAD_MISSED_READINGS_SQL),
     ("reading_version_history", H.reading_version_history_job, H.READING_VERSION_HISTORY_SQL),
     ("csv_scan_readings", I.csv_scan_readings_job, I.CSV_SCAN_READINGS_SQL),
     ("reading_file_errors", I.reading_file_errors_job, I.READING_FILE_ERRORS_SQL),

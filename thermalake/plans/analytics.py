@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from thermalake.functions.parse import day_first_time, day_first_time_ok, decimal_text_ok, to_double
 from thermalake.operators import aggregates as agg
 from thermalake.operators.clip import sigma_clip_conditions, within_passes
+from thermalake.operators.fill import fill_missing_temps
 from thermalake.operators.outages import room_outages
 from thermalake.operators.quality import duplicate_rows, label_variants, quality_report
 from thermalake.operators.quantiles import approx_percentiles, exact_percentiles, percentiles_of_counts
@@ -84,6 +85,11 @@ def room_outages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return room_outages(_typed(spark, data_dir))
 
 
+def fill_missing_temps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw readings, with missing temperatures estimated from the nearest ones of the same room and placement."""
+    return fill_missing_temps(_typed(spark, data_dir))
+
+
 def hourly_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.hourly_profile(_checked(spark, data_dir))
 

@@ -20,6 +20,7 @@ from thermalake.session import materialize, output_folder
 from thermalake.sources.json_documents import parse_pet_documents
 from thermalake.sources.tables import read_table, spread_over_cores
 from thermalake.sources.xml_documents import food_records
+from thermalake.sources.xml_export import export_records
 
 PETS_CSV = "pets_flat.csv"
 NUTRITION_CSV = "nutrition_flat.csv"
@@ -83,6 +84,12 @@ def flatten_all(pet_docs: DataFrame, food_docs: DataFrame, out_dir: str) -> Data
     return spark.createDataFrame(rows, "output string, rows long")
 
 
+def flatten_food_export(spark: SparkSession, path: str) -> DataFrame:
+    """``record_no, depth, column, value``: what every record of one huge XML file sets."""
+    records = export_records(spark, path).withColumn("doc_id", F.lit(None))
+    return with_cells(records, "depth").select("record_no", "depth", F.inline("cells")).select("record_no", "depth", "column", "value")
+
+
 # Jobs over a folder of tables -------------------------------------------------------------------
 
 

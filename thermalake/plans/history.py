@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermalake.functions.missing import MISSING_TOKENS
-from thermalake.operators.history import version_history
+from thermalake.operators.history import missed_by_reloads, version_history
 from thermalake.operators.loads import conform_batch
 from thermalake.operators.validate import require_valid_batch
 from thermalake.sources.tables import read_table
@@ -23,6 +23,11 @@ def reading_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame
     return version_history(delivered_readings(spark, data_dir))
 
 
+def reload_missed_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered readings that came or changed too late for the reloads of the trailing window."""
+    return missed_by_reloads(delivered_readings(spark, data_dir))
+
+
 _T = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 # The deliveries with the target's types (DuckDB).
@@ -47,3 +52,14 @@ SELECT id, room_id, noted_date, temp, out_in, delivered_on AS valid_from,
        lead(delivered_on) OVER (PARTITION BY id ORDER BY delivered_on) AS valid_to
 FROM compared WHERE starts
 """
+
+# A row is in the target if its delivery is the last one whose window reaches back to it.
+RELOAD_MISSED_READINGS_SQL = DELIVERED_CTE + """
+, loaded AS (
+  SELECT * FROM delivered d
+  WHERE delivered_on = (SELECT max(o.delivered_on) FROM (SELECT DISTINCT delivered_on FROM delivered) o WHERE o.delivered_on - 3 <= d.noted_date)
+), latest AS (SELECT * FROM delivered QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_on DESC) = 1)
+SELECT id, delivered_on AS last_delivered, noted_date, temp, CASE WHEN id IN (SELECT id FROM loaded) THEN 'outdated' ELSE 'missing' END AS status
+FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM loaded o WHERE o.id = l.id AND row(o.room_id, o.noted_date, o.temp, o.out_in) IS NOT DISTINCT FROM row(l.room_id, l.noted_date, l.temp, l.out_in))
+"""

@@ -239,3 +239,22 @@ PERCENTILES_TO_DATE_SQL = TYPED_READINGS_SQL + """
 SELECT strftime(d.day, '%Y-%m-%d') AS date, count(*) AS n, quantile_cont(v.temp_value, 0.05) AS p05, quantile_cont(v.temp_value, 0.95) AS p95
 FROM (SELECT DISTINCT day FROM v) d JOIN v ON v.day <= d.day GROUP BY d.day
 """
+
+FILL_MISSING_TEMPS_SQL = TYPED_READINGS_SQL + """
+, points AS (
+  SELECT room_key, label, noted_at, avg(temp_value) AS v FROM typed
+  WHERE temp_value IS NOT NULL AND room_key IS NOT NULL AND label IS NOT NULL AND noted_at IS NOT NULL GROUP BY ALL
+), wanted AS (
+  SELECT DISTINCT room_key, label, noted_at FROM typed
+  WHERE temp_value IS NULL AND room_key IS NOT NULL AND label IS NOT NULL AND noted_at IS NOT NULL
+), estimated AS (
+  SELECT w.room_key, w.label, w.noted_at,
+         CASE WHEN b.noted_at < a.noted_at THEN b.v + (a.v - b.v) * date_diff('second', b.noted_at, w.noted_at) / date_diff('second', b.noted_at, a.noted_at)
+              ELSE coalesce(b.v, a.v) END AS v
+  FROM wanted w
+  ASOF LEFT JOIN points b ON w.room_key = b.room_key AND w.label = b.label AND w.noted_at >= b.noted_at
+  ASOF LEFT JOIN points a ON w.room_key = a.room_key AND w.label = a.label AND w.noted_at <= a.noted_at
+)
+SELECT id, room_id, t.noted_at, t.label, coalesce(temp_value, v) AS temp, temp_value IS NULL AND v IS NOT NULL AS filled
+FROM typed t LEFT JOIN estimated e ON temp_value IS NULL AND t.room_key = e.room_key AND t.label = e.label AND t.noted_at = e.noted_at
+"""
