@@ -192,6 +192,9 @@ def test_secrets_and_ledger(spark, scratch_dir):
         assert got[2] == [("access", 0, 22), ("hex", 23, 51)]
         assert got[1] == got[3] == got[4] == got[5] == []
         assert spark.read.parquet(ledger).count() == 6  # the second run adds nothing
+    more = spark.createDataFrame([(1, texts[0]), (1, "token=abcdefg"), (1, "token=abcdefg"), (None, "token=abcdefg"), (None, "new"), (None, "new")], "doc_id long, text string")
+    assert sorted(len(r.findings) for r in secret_scan.scan_secrets(more, ledger).collect()) == [0, 0, 1, 1, 1, 1]
+    assert spark.read.parquet(ledger).count() == 8  # copies are scanned once, also rows that are equal in all columns
 
 
 def test_quality_counts_against_brute_force(docs, rows):

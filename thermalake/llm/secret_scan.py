@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermalake.llm.joins import small_side
 from thermalake.llm.words import text_of
 from thermalake.session import materialize
 
@@ -39,7 +40,8 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 
-LEDGER = "blob string, rules string, findings array<struct<start:long,kind_no:int,end:long>>"
+FINDINGS = "array<struct<start:long,kind_no:int,end:long>>"
+LEDGER = f"blob string, rules string, findings {FINDINGS}"
 
 
 def rules_version(rules: tuple[Rule, ...]) -> str:
@@ -86,7 +88,29 @@ def scan_texts(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     found = spans.groupBy("blob").agg(
         F.sort_array(F.collect_list(F.struct((F.col("end") - F.col("part.match")).alias("start"), "kind_no", "end"))).alias("findings")
     )
-    return raw.select("blob").join(found, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast("array<struct<start:long,kind_no:int,end:long>>")))
+    return raw.select("blob").join(found, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
+
+
+def _unseen_texts(docs: DataFrame, known: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``blob, text`` of every text that ``known`` lacks, once each.
+
+    Ids and hashes alone tell which texts have copies or are known. Only those are looked up; all others are scanned
+    where they lie. Texts move between tasks if the list has over ``most_rows`` rows, and otherwise only one of each
+    group of copies does.
+    """
+    hashes = docs.groupBy("blob").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"))
+    hashes = hashes.join(known.select("blob", F.lit(True).alias("seen")), "blob", "left")
+    listed = materialize(hashes.where("copies > 1 OR seen").select("blob", "first_id", F.coalesce("seen", F.lit(False)).alias("seen")), "known-secrets")
+    placed = docs.join(small_side(listed, most_rows), "blob", "left")
+    chosen = placed.where(~F.col("seen") & docs["doc_id"].eqNullSafe(F.col("first_id"))).select("blob", "text").distinct()
+    return placed.where("seen IS NULL").select("blob", "text").unionByName(chosen)
+
+
+def _findings(known: DataFrame, most_spans: int = 1_000_000) -> DataFrame:
+    """The texts in which something was found, marked for broadcast if they have few spans."""
+    found = known.where(F.size("findings") > 0)
+    spans = found.agg(F.sum(F.size("findings"))).first()[0] or 0
+    return F.broadcast(found) if spans <= most_spans else found
 
 
 def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -96,12 +120,15 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     rows keep a row each; null texts are scanned as empty ones and find nothing.
     """
     spark, version = docs.sparkSession, rules_version(rules)
+
+    def known() -> DataFrame:
+        return read_ledger(spark, ledger).where(F.col("rules") == version).select("blob", "findings").dropDuplicates(["blob"])
+
     addressed = docs.select("doc_id", F.sha2(text_of(), 256).alias("blob"), text_of().alias("text"))
-    known = read_ledger(spark, ledger).where(F.col("rules") == version)
-    unseen = addressed.select("blob", "text").join(known.select("blob"), "blob", "left_anti").distinct()
+    unseen = _unseen_texts(addressed, known())
     scan_texts(unseen, rules).select("blob", F.lit(version).alias("rules"), "findings").write.mode("append").parquet(ledger)
-    known = read_ledger(spark, ledger).where(F.col("rules") == version).select("blob", "findings").dropDuplicates(["blob"])
-    return addressed.select("doc_id", "blob").join(known, "blob").select("doc_id", "findings")
+    found = addressed.select("doc_id", "blob").join(_findings(known()), "blob", "left")
+    return found.select("doc_id", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 
 def span_text(findings: Column, rules: tuple[Rule, ...]) -> Column:
