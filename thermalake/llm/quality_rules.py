@@ -41,28 +41,21 @@ def text_features(text: Column, words: Column) -> dict[str, Column]:
 def repeated_words(words: Column, width: int = 3) -> Column:
     """Words inside a window of ``width`` words that the text holds at least twice.
 
-    Each window becomes one long: its hash rounded down to a multiple of the text's length, plus its position.
-    Sorting them brings equal windows together without comparing structs.
+    Sorting the windows' 64-bit hashes, each with its place, brings equal windows together.
     """
 
     def windows(w: Column) -> Column:
-        n = F.size(w).cast("long")
+        window = lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(width)]).alias("hash"), i.alias("at"))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - width), window))
 
-        def key(i: Column) -> Column:
-            half = F.shiftright(F.xxhash64(*[F.get(w, i + k) for k in range(width)]), 1)
-            return half - F.pmod(half, n) + i
-
-        return F.struct(n.alias("n"), F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - width), key)).alias("keys"))
-
-    def covered(hit: Column) -> Column:
-        n, keys = hit["n"], hit["keys"]
-        near = lambda x, other: F.coalesce(x - F.pmod(x, n) == other - F.pmod(other, n), F.lit(False))
-        repeated = F.filter(keys, lambda x, j: near(x, F.get(keys, j + 1)) | near(x, F.get(keys, j - 1)))
-        return let(F.sort_array(F.transform(repeated, lambda x: F.pmod(x, n))), lengths)
+    def covered(found: Column) -> Column:
+        same = lambda x, other: F.coalesce(x["hash"] == other["hash"], F.lit(False))
+        repeated = F.filter(found, lambda x, j: same(x, F.get(found, j + 1)) | same(x, F.get(found, j - 1)))
+        return let(F.sort_array(repeated["at"]), lengths)
 
     def lengths(places: Column) -> Column:
-        to_next = F.transform(places, lambda x, j: F.least(F.lit(width).cast("long"), F.get(places, j + 1) - x))
-        return F.aggregate(to_next, F.lit(0).cast("long"), lambda a, b: a + b)
+        to_next = F.transform(places, lambda x, j: F.least(F.lit(width), F.get(places, j + 1) - x))
+        return F.aggregate(to_next, F.lit(0), lambda a, b: a + b)
 
     return F.when(F.size(words) >= width, let(windows(words), covered)).otherwise(F.lit(0))
 
