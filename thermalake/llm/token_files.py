@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from thermalake.llm.memory import small_batches, tidy
+from thermalake.llm.memory import give_back_memory, small_batches, tidy
 from thermalake.llm.piece_encoder import encoder
 from thermalake.llm.words import text_of
 from thermalake.session import materialize
@@ -69,7 +69,7 @@ def write_token_files(
     sample_docs: int = 2000,
     sample_chars: int = 4000,
     dictionary_bytes: int = 65_536,
-    segment_bytes: int = 1 << 20,
+    segment_bytes: int = 1 << 18,
 ) -> None:
     """Write the dataset of ``docs`` to ``path``, which must not exist.
 
@@ -133,7 +133,7 @@ def write_token_files(
             yield flush()
 
     columns = f"part int, first_id {id_type}, last_id {id_type}, dictionary string, doc_ids array<{id_type}>, starts array<long>, n_tokens array<long>, offsets array<long>, frames binary"
-    in_order.mapInArrow(segment, columns).write.parquet(f"{path}/segments")
+    in_order.mapInArrow(tidy(segment), columns).write.parquet(f"{path}/segments")
 
     # One row for each part: as many as the write had tasks.
     totals = spark.read.parquet(f"{path}/segments").groupBy("part").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
@@ -164,6 +164,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     wanted = None if doc_ids is None else set(doc_ids)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # reading needs no tokenizer, which takes most of a worker's memory
+        give_back_memory()
         unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(trained.bytes))
         for batch in batches:
             for row in range(len(batch)):
@@ -180,4 +182,4 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     schema = pa.schema([("doc_id", to_arrow_type(id_kind)), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
     placed = segments.join(F.broadcast(spark.read.parquet(f"{path}/parts")), "part")
     columns = ["before", "dictionary", "doc_ids", "starts", "n_tokens", "offsets", "frames"]
-    return placed.select(*columns).mapInArrow(unpack, f"doc_id {id_kind.simpleString()}, start long, n_tokens long, ids binary")
+    return placed.select(*columns).mapInArrow(tidy(unpack), f"doc_id {id_kind.simpleString()}, start long, n_tokens long, ids binary")
