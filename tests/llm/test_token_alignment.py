@@ -60,6 +60,12 @@ def test_alignment_against_a_plain_loop(spark, files):
     assert [r[0] for r in got if not r[1]] == [0, 1, 7]
 
 
+def test_more_text_than_is_encoded_at_once(spark, files):
+    texts = [f"text {i} of many words " * 4000 for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert sorted(tuple(r) for r in align_tokens(docs, *files).collect()) == [(i, *row) for i, row in enumerate(brute(texts, files))]
+
+
 def test_no_documents(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).collect() == []
 

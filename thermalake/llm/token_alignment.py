@@ -43,11 +43,16 @@ def objects(values: list) -> np.ndarray:
     return found
 
 
+#: Bytes of text that both encoders take at once, so that their runs hold the same texts.
+RUN_BYTES = 1 << 18
+
+
 class TokenPair:
     """Two encoders with the bytes of their tokens, and the identity map from the first's ids to the second's."""
 
     def __init__(self, byte_bpe: str, sentence_pieces: str):
-        self.a, self.b = PieceEncoder(byte_bpe, plain_specials=True), SentencePieceEncoder(sentence_pieces)
+        self.a = PieceEncoder(byte_bpe, run_bytes=RUN_BYTES, plain_specials=True)
+        self.b = SentencePieceEncoder(sentence_pieces, run_bytes=RUN_BYTES)
         signs, vocabulary = byte_level_signs(), self.a.tokenizer.get_vocab()
         bytes_a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
