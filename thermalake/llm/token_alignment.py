@@ -77,7 +77,7 @@ class TokenPair:
         """Align texts, each given with a space before it."""
         column = column.cast(pa.large_string())
         data, offsets = utf8_buffer(column)
-        for a, b in zip(self.a.encode(column, with_ids=True), self.b.encode(column, with_ids=True)):
+        for a, b in zip(self.a.encode(column, with_ids=True), self.b.encode(column, with_ids=True), strict=True):
             bounds = offsets[a.first : a.last + 1]
             text = data[bounds[0] : bounds[-1]].tobytes()
             whole = self._spell(text, bounds - bounds[0], a, 0) & self._spell(text, bounds - bounds[0], b, 1) & (np.diff(bounds) > 1)
