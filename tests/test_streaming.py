@@ -1,17 +1,20 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from thermalake.operators.aggregates import daily_mean
 from thermalake.operators.readings import typed_readings
 from thermalake.streaming.readings import (
     DAILY_SCHEMA,
     HOURLY_SCHEMA,
+    event_time,
     latest,
     read_raw_stream,
     stream_daily_means,
     stream_indoor_readings,
     stream_room_hourly_means,
+    strict_typed,
 )
 
 RAW = "id string, room_id string, noted_date string, temp string, out_in string"
@@ -106,3 +109,9 @@ def test_reading_files_stream_matches_batch_ingest(spark, scratch_dir):
     assert as_set(ingested_readings(spark, out)) == as_set(typed_lines(scanned))
     assert as_set(quarantined_fields(spark, out)) == as_set(line_errors(scanned))
     assert ingested_readings(spark, out).count() == 2
+
+
+def test_a_streamed_reading_is_parsed_once(spark):
+    typed = strict_typed(batch_rows(spark, PARTS)).where("noted_at IS NOT NULL")
+    plan = typed.select("noted_at", event_time(F.col("noted_at")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_timestamp_ntz(") == 1

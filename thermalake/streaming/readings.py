@@ -44,10 +44,14 @@ def read_raw_stream(spark: SparkSession, folder: str, file_glob: str | None = No
 
 
 def strict_typed(raw: DataFrame) -> DataFrame:
-    """Typed readings whose parse fails the stream on an invalid temp or reading time."""
+    """Typed readings whose parse fails the stream on an invalid temp or reading time.
+
+    Each row is parsed once: unpacked from a struct, its values stand apart from filters and expressions that use them
+    later. Otherwise Spark would put the whole parse in the place of every use.
+    """
     temp = strict_column(to_double("temp"), decimal_text_ok("temp"), "temp", F.col("temp"))
     noted_at = strict_column(day_first_time("noted_date"), day_first_time_ok("noted_date"), "noted_date", F.col("noted_date"))
-    return raw.select(
+    parsed = F.struct(
         "id",
         "room_id",
         temp.alias("temp_value"),
@@ -55,6 +59,7 @@ def strict_typed(raw: DataFrame) -> DataFrame:
         noted_at.alias("noted_at"),
         normalize_label("out_in").alias("label"),
     )
+    return raw.select(parsed.alias("reading")).select(F.inline(F.array("reading")))
 
 
 def event_time(noted_at: Column) -> Column:
