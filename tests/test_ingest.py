@@ -58,3 +58,10 @@ def test_rerun_adds_nothing(spark):
     ingest_files(lines_df(spark), readings, errors)
     ingest_files(lines_df(spark), readings, errors)
     assert spark.table(readings).count() == 2 and spark.table(errors).count() == 6
+
+
+def test_a_line_is_parsed_once_for_all_its_fields(spark):
+    from thermalake.sources.csv_lines import split_fields
+
+    fields = lines_df(spark).select(split_fields("line", 5).alias("fields"))
+    assert fields._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1

@@ -111,6 +111,22 @@ def test_reading_files_stream_matches_batch_ingest(spark, scratch_dir):
     assert ingested_readings(spark, out).count() == 2
 
 
+def test_a_landed_file_is_read_for_its_width_and_its_lines_only(spark, scratch_dir):
+    from thermalake.streaming.files import ingested_readings, quarantined_fields, read_landed_files, stream_reading_files
+
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    # Made-up uploads; each is wider than the one before.
+    for i, (head, rest) in enumerate([("", ""), ("a,", "x,"), ('"a, b",c,', "x,x,")]):
+        with open(os.path.join(landing, f"{i}.csv"), "w") as f:
+            f.write(f"{head}id,temp\n{rest}r{i},{i}\n{rest}bad,1d\n")
+    query = stream_reading_files(read_landed_files(spark, landing, files_per_batch=1), out, ckpt)
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [2, 2, 2]
+    assert {(r.file_name, r.id, r.temp) for r in ingested_readings(spark, out).collect()} == {(f"{i}.csv", f"r{i}", float(i)) for i in range(3)}
+    assert {(r.file_name, r.line_no, r.value) for r in quarantined_fields(spark, out).collect()} == {(f"{i}.csv", 3, "1d") for i in range(3)}
+
+
 def test_a_streamed_reading_is_parsed_once(spark):
     typed = strict_typed(batch_rows(spark, PARTS)).where("noted_at IS NOT NULL")
     plan = typed.select("noted_at", event_time(F.col("noted_at")))._jdf.queryExecution().optimizedPlan().toString()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermalake.functions.parse import day_first_time, day_first_time_ok, decimal_text_ok, to_double
@@ -26,8 +26,8 @@ def scan_reading_lines(lines: DataFrame) -> DataFrame:
     return reading_columns(bind_by_header(lines))
 
 
-def line_errors(scanned: DataFrame) -> DataFrame:
-    """``file_name, line_no, field, value``: one row per invalid temp or noted_date."""
+def invalid_fields() -> Column:
+    """The ``field`` and ``value`` of a line's invalid temp and noted_date; an empty array for a valid line."""
     checks = F.array(
         F.when(~decimal_text_ok("temp"), F.struct(F.lit("temp").alias("field"), F.col("temp").alias("value"))),
         F.when(
@@ -35,22 +35,29 @@ def line_errors(scanned: DataFrame) -> DataFrame:
             F.struct(F.lit("noted_date").alias("field"), F.col("noted_date").alias("value")),
         ),
     )
-    bad = scanned.select("file_name", "line_no", F.explode(F.array_compact(checks)).alias("e"))
+    return F.array_compact(checks)
+
+
+def line_errors(scanned: DataFrame) -> DataFrame:
+    """``file_name, line_no, field, value``: one row per invalid temp or noted_date."""
+    bad = scanned.select("file_name", "line_no", F.explode(invalid_fields()).alias("e"))
     return bad.select("file_name", "line_no", "e.field", "e.value")
 
 
+def valid_line() -> Column:
+    return decimal_text_ok("temp") & day_first_time_ok("noted_date")
+
+
+def typed_columns() -> list[Column]:
+    """The columns of the readings table, from those of a scanned line."""
+    typed = {"noted_at": day_first_time("noted_date"), "temp": to_double("temp")}
+    names = [column.split()[0] for column in READINGS_DDL.split(", ")]
+    return [typed.get(name, F.col(name)).alias(name) for name in names]
+
+
 def typed_lines(scanned: DataFrame) -> DataFrame:
     """Valid lines only, typed: ``noted_at`` TIMESTAMP_NTZ and ``temp`` DOUBLE."""
-    valid = scanned.where(decimal_text_ok("temp") & day_first_time_ok("noted_date"))
-    return valid.select(
-        "file_name",
-        "line_no",
-        "id",
-        "room_id",
-        day_first_time("noted_date").alias("noted_at"),
-        to_double("temp").alias("temp"),
-        "out_in",
-    )
+    return scanned.where(valid_line()).select(*typed_columns())
 
 
 def ensure_ingest_tables(spark: SparkSession, readings_table: str, errors_table: str) -> None:

@@ -9,17 +9,23 @@ rows into one folder per micro-batch, overwritten on replay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermalake.plans.ingest import ERRORS_DDL, READINGS_DDL, line_errors, scan_reading_lines, typed_lines
+from thermalake.plans.ingest import ERRORS_DDL, READINGS_DDL, invalid_fields, typed_columns, valid_line
 from thermalake.sources.csv_files import decoded_path
+from thermalake.sources.csv_lines import bound_fields, header_width, reading_texts, split_fields
 
 
 def read_landed_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_name, line_no, line`` of every file landing under ``folder`` (names relative to it)."""
+    """``file_name, line_no, line, header`` of every file landing under ``folder`` (names relative to it).
+
+    ``header`` is the file's first line.
+    """
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -27,11 +33,11 @@ def read_landed_files(spark: SparkSession, folder: str, files_per_batch: int | N
     root = _local(folder).rstrip("/") + "/"
     path = F.regexp_replace("path", "^file:(//)?", "")
     relative = F.when(F.col("path_").startswith(root), F.expr(f"substring(path_, {len(root) + 1})")).otherwise(F.col("path_"))
-    lines = files.withColumn("path_", path).select(
-        relative.alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("pos", "line"),
+    texts = files.withColumn("path_", path).select(
+        relative.alias("file_name"), F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n").alias("lines")
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = texts.select("file_name", F.posexplode("lines").alias("pos", "line"), F.col("lines")[0].alias("header"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header")
 
 
 def _local(folder: str) -> str:
@@ -42,11 +48,40 @@ def _local(folder: str) -> str:
     return folder
 
 
+def batch_scan() -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the lines of a micro-batch as ``READINGS_DDL`` with their ``invalid`` fields (null for none).
+
+    It keeps its expressions from one micro-batch to the next: for small files, Python takes longer to build them
+    than Spark to run them.
+    """
+    first, data = F.col("line_no") == 1, F.col("line_no") > 1
+    fields, texts, typed = bound_fields().alias("fields"), reading_texts(), typed_columns()
+    invalid = F.when(~valid_line(), invalid_fields()).alias("invalid")
+    split: dict[int, list[Column]] = {}
+
+    def scan(batch: DataFrame) -> DataFrame:
+        width = header_width(batch.where(first))
+        if width not in split:
+            split[width] = [split_fields("header", width).alias("names"), split_fields("line", width).alias("values")]
+        bound = batch.where(data).select("file_name", "line_no", *split[width]).select("file_name", "line_no", fields)
+        return bound.select("file_name", "line_no", *texts).select(*typed, invalid)
+
+    return scan
+
+
 def stream_reading_files(lines: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Ingest ``lines`` as ``read_landed_files`` gives them."""
+    scan = batch_scan()
+    valid, error = F.col("invalid").isNull(), F.explode("invalid").alias("e")
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        scanned = scan_reading_lines(batch)
-        typed_lines(scanned).write.mode("overwrite").parquet(f"{output}/readings/batch={batch_id}")
-        line_errors(scanned).write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+        scanned = scan(batch).persist()
+        try:
+            scanned.where(valid).drop("invalid").write.mode("overwrite").parquet(f"{output}/readings/batch={batch_id}")
+            errors = scanned.select("file_name", "line_no", error).select("file_name", "line_no", "e.field", "e.value")
+            errors.write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+        finally:
+            scanned.unpersist()
 
     writer = lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     if trigger_once:
