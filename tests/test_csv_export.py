@@ -4,9 +4,10 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 import pytest
 
-from thermalake.sources.csv_export import read_csv_export
+from thermalake.sources.csv_export import joined_lines, read_csv_export
 
 
 def written(rows):
@@ -47,3 +48,15 @@ def test_open_quotes_and_empty_files(spark, scratch_dir):
         read_csv_export(spark, f"{scratch_dir}/open.csv")
     open(f"{scratch_dir}/empty.csv", "w").close()
     assert read_csv_export(spark, f"{scratch_dir}/empty.csv").collect() == []
+
+
+@pytest.mark.parametrize("rows", [1, 3, 4, 100])
+def test_only_records_at_the_edges_of_a_task_are_left_to_group(rows):
+    starts = [3, 3, 6, 7, 7, 7, 7, 7, 12, 13, 13]  # lines 4 to 14; then 20 to 22, from another place
+    lines = [(4 + i, f"l{4 + i}", s) for i, s in enumerate(starts)] + [(20, "l20", 20), (21, "", 21), (22, "l22", 22)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("line_no", "value", "start"), x)) for x in lines[i : i + rows]]) for i in range(0, len(lines), rows)]
+    got = [tuple(r.values()) for b in joined_lines(iter(batches)) for r in b.to_pylist()]
+    assert got == [
+        (3, 4, 5, False, "l4\nl5"), (6, 6, 6, True, "l6"), (7, 7, 11, True, "l7\nl8\nl9\nl10\nl11"), (12, 12, 12, True, "l12"),
+        (13, 13, 14, False, "l13\nl14"), (20, 20, 20, True, "l20"), (21, 21, 21, True, ""), (22, 22, 22, False, "l22"),
+    ]

@@ -3,6 +3,7 @@
 Spark's CSV reader gives such a file to one task, as only a reader from the start knows whether a line break is inside
 a field. Here all tasks read lines. Each part of the file counts its quotes; running sums over the parts then tell
 which lines begin a record (an even number of quotes lies before them), and a record's lines are put together again.
+They follow each other, so a task joins them as it reads; only records that lie in several tasks' lines are shuffled.
 """
 
 from __future__ import annotations
@@ -64,6 +65,44 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines, quotes, last = lines + b - a, int(until[-1]), [int(x[-1]) for x in starts]
 
 
+_PIECE = "start long, first long, last long, whole boolean, text string"
+
+
+def joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines (``line_no, value, start``) that follow each other in one record as one text, from line ``first`` to ``last``.
+
+    It is the ``whole`` record if its first line is there and the next record's first line comes right after it. A task
+    holds a batch of lines and the record that is still open.
+    """
+    names = [c.split()[0] for c in _PIECE.split(", ")]
+    start, first, last, texts = -1, -1, -1, []
+
+    def piece_batch(starts, firsts, lasts, whole, text):
+        return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (starts, firsts, lasts)), pa.array(whole, pa.bool_()), text], names)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        starts, numbers = batch["start"].to_numpy(), batch["line_no"].to_numpy()
+        new = np.flatnonzero((starts[1:] != starts[:-1]) | (numbers[1:] != numbers[:-1] + 1)) + 1
+        cuts = np.concatenate([[0], new, [len(starts)]])
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), batch["value"]), "\n")
+        starts, firsts, lasts = starts[cuts[:-1]], numbers[cuts[:-1]], numbers[cuts[1:] - 1]
+        if texts and starts[0] == start and firsts[0] == last + 1:
+            last = int(lasts[0])
+            texts.append(text[0].as_py())
+            starts, firsts, lasts, text = starts[1:], firsts[1:], lasts[1:], text[1:]
+            if not len(starts):
+                continue
+        if texts:
+            whole = first == start and firsts[0] == last + 1
+            yield piece_batch([start], [first], [last], [whole], pa.array(["\n".join(texts)], text.type))
+        yield piece_batch(starts[:-1], firsts[:-1], lasts[:-1], (firsts[:-1] == starts[:-1]) & (firsts[1:] == lasts[:-1] + 1), text[:-1])
+        start, first, last, texts = int(starts[-1]), int(firsts[-1]), int(lasts[-1]), [text[-1].as_py()]
+    if texts:
+        yield piece_batch([start], [first], [last], [False], pa.array(["\n".join(texts)], pa.string()))
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """``record, first_line, last_line`` of a CSV file, header included; lines end at LF only and count from 1.
 
@@ -87,9 +126,11 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     if last and last.still_open:
         raise ValueError(f"a quote in {path} is never closed")
 
-    owned = lines.join(placed, "part").select((F.col("before") + F.col("number")).alias("line_no"), "value", F.coalesce(start, "carried").alias("start"))
-    records = owned.groupBy("start").agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines"))
-    return records.select(F.array_join("lines.value", "\n").alias("record"), (F.col("start") + 1).alias("first_line"), (F.col("start") + F.size("lines")).alias("last_line"))
+    owned = lines.join(F.broadcast(placed), "part").select((F.col("before") + F.col("number")).alias("line_no"), "value", F.coalesce(start, "carried").alias("start"))
+    pieces = materialize(owned.mapInArrow(joined_lines, _PIECE), "csv-records")
+    cut = pieces.where(~F.col("whole")).groupBy("start").agg(F.sort_array(F.collect_list(F.struct("first", "text"))).alias("pieces"), F.max("last").alias("last"))
+    records = pieces.where("whole").select("text", "start", "last").unionByName(cut.select(F.array_join("pieces.text", "\n").alias("text"), "start", "last"))
+    return records.select(F.col("text").alias("record"), (F.col("start") + 1).alias("first_line"), (F.col("last") + 1).alias("last_line"))
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
